@@ -56,3 +56,15 @@ def as_integer(c: Column | str, bits: int = 64) -> Column:
     c = _col(c)
     target = {64: "bigint", 32: "int"}[bits]
     return F.when(is_integer(c, bits), c.try_cast(target))
+
+
+
+def split_once(df, text: Column, sep: str, name: str = "_f", keep=()):
+    """Select ``keep`` plus the Split of ``text`` as ``name``, computed once per row.
+
+    Filters on the fields would otherwise be pushed below the projection with
+    every field reference replaced by the full split expression (one split of
+    the line per field test). Producing the array through a one-element
+    ``explode`` keeps those filters above it, so each line is split once.
+    """
+    return df.select(*[F.col(c) for c in keep], F.explode(F.array(split_fields(text, sep))).alias(name))

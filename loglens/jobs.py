@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.plans import ads, categories, dwell, funnel, numbers, sessions, words
+from loglens.plans import ads, categories, dwell, funnel, numbers, quality, reports, sessions, words
 from loglens.sources import actions as action_source
 from loglens.sources import ads as ad_source
 from loglens.sources import dwell as dwell_source
@@ -282,3 +282,59 @@ def top_ads_per_city_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_city_ad_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impressions per UTC day, city key and ad."""
     return ads.daily_city_ad_hits(_lines(spark, tables_dir, "ad_lines"))
+
+
+# Reports
+
+
+def report_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every report line."""
+    return reports.report_triage(_lines(spark, tables_dir, "report_lines"))
+
+
+def load_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members of every report line that is a JSON object."""
+    return reports.load_reports(_lines(spark, tables_dir, "report_lines"))
+
+
+def report_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and scans of every usable report."""
+    return reports.report_fingerprints(_lines(spark, tables_dir, "report_lines"))
+
+
+def duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints shared by several report lines."""
+    return reports.duplicate_reports(_lines(spark, tables_dir, "report_lines"))
+
+
+def report_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engines and detections per usable report."""
+    return reports.report_detections(_lines(spark, tables_dir, "report_lines"))
+
+
+def engine_detection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports and detections per scan engine."""
+    return reports.engine_detection_counts(_lines(spark, tables_dir, "report_lines"))
+
+
+# Data quality
+
+
+def late_action_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines that arrived after the day they record."""
+    return quality.late_action_lines(_lines(spark, tables_dir, "action_lines"))
+
+
+def duplicate_action_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line texts occurring more than once."""
+    return quality.duplicate_action_lines(_lines(spark, tables_dir, "action_lines"))
+
+
+def dedup_hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot categories counting each distinct line text once."""
+    return quality.dedup_hot_categories(_lines(spark, tables_dir, "action_lines"), k=10)
+
+
+def action_log_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file quality report of the action log."""
+    return quality.action_log_quality_by_file(_lines(spark, tables_dir, "action_lines"))

@@ -293,3 +293,21 @@ DEDUP_HOT_CATEGORIES = ACTION_ROWS.replace(
     "FROM chk WHERE valid QUALIFY row_number() OVER (PARTITION BY t ORDER BY line_id) = 1\n)",
 ) + _EXCLUSIVE_EVENTS + _COUNTS + _HOT + """
 SELECT * FROM hot"""
+
+ACTION_LOG_QUALITY_BY_FILE = ACTION_ROWS + """
+, late AS (
+  SELECT line_id FROM actions
+  WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(date AS DATE) IS NOT NULL
+    AND TRY_CAST(regexp_extract(file_name, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE)
+        > TRY_CAST(date AS DATE)
+), marked AS (
+  SELECT chk.line_id, chk.file_name, chk.t, chk.valid, late.line_id IS NOT NULL AS is_late,
+    t <> '' AND row_number() OVER (PARTITION BY t ORDER BY chk.line_id) > 1 AS is_repeat
+  FROM chk LEFT JOIN late ON late.line_id = chk.line_id
+)
+SELECT file_name, count(*)::BIGINT AS lines,
+  count(*) FILTER (WHERE NOT valid)::BIGINT AS invalid,
+  count(*) FILTER (WHERE t = '')::BIGINT AS blank,
+  count(*) FILTER (WHERE is_late)::BIGINT AS late,
+  count(*) FILTER (WHERE is_repeat)::BIGINT AS repeated
+FROM marked GROUP BY 1"""

@@ -22,7 +22,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.text import as_integer, is_integer, split_fields, strip_cr
+from loglens.functions.text import as_integer, is_integer, split_fields, split_once, strip_cr
 
 ACTION_FIELDS = 13
 INTEGER_FIELDS = (1, 3, 6, 7, 12)
@@ -91,8 +91,9 @@ def _reason() -> Column:
     )
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    return lines.select("*", split_fields(strip_cr("value"), "_").alias("_f"))
+def _split(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    cols = ["line_id", *[c for c in keep if c != "line_id"]]
+    return split_once(lines, strip_cr("value"), "_", keep=cols)
 
 
 def parse_actions(
@@ -105,7 +106,8 @@ def parse_actions(
     (for instance product ids, which are counted as written).
     """
     extra = [_field(i).alias(name) for name, i in (raw_fields or {}).items()]
-    return _split(lines).filter(_valid()).select(*_typed_columns(), *[F.col(c) for c in keep], *extra)
+    kept = [F.col(c) for c in keep if c != "line_id"]
+    return _split(lines, keep).filter(_valid()).select(*_typed_columns(), *kept, *extra)
 
 
 def quarantine_actions(lines: DataFrame) -> DataFrame:
@@ -114,18 +116,14 @@ def quarantine_actions(lines: DataFrame) -> DataFrame:
     ``value`` is returned unchanged (a trailing CR is kept). Together with
     :func:`parse_actions` this covers every ``line_id`` exactly once.
     """
-    return (
-        _split(lines)
-        .filter(~_valid())
-        .select("line_id", "file_name", "value", _reason().alias("reason"))
-    )
+    split = _split(lines, keep=["file_name", "value"])
+    return split.filter(~_valid()).select("line_id", "file_name", "value", _reason().alias("reason"))
 
 
 def parse_actions_permissive(lines: DataFrame) -> DataFrame:
     """Every non-empty line, with missing or unreadable fields as NULL and a ``valid`` flag."""
-    split = lines.select("line_id", strip_cr("value").alias("_t")).filter(F.col("_t") != F.lit(""))
-    split = split.select("line_id", split_fields(F.col("_t"), "_").alias("_f"))
-    return split.select(*_typed_columns(), _valid().alias("valid"))
+    filled = lines.filter(strip_cr("value") != F.lit(""))
+    return _split(filled).select(*_typed_columns(), _valid().alias("valid"))
 
 
 def parse_actions_strict(lines: DataFrame) -> DataFrame:
@@ -134,9 +132,6 @@ def parse_actions_strict(lines: DataFrame) -> DataFrame:
     The check is a filter, which the optimizer never prunes, so any action on
     the result (count, collect, write) raises when the log holds an invalid line.
     """
-    checked = _split(lines).filter(
-        F.when(_valid(), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("invalid action line: line_id="), F.col("line_id").cast("string")))
-        )
-    )
+    failure = F.raise_error(F.concat(F.lit("invalid action line: line_id="), F.col("line_id").cast("string")))
+    checked = _split(lines).filter(F.when(_valid(), F.lit(True)).otherwise(failure))
     return checked.select(*_typed_columns())

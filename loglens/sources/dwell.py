@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.text import as_integer, is_integer, split_fields, strip_cr
+from loglens.functions.text import as_integer, is_integer, split_once, strip_cr
 
 
 def _valid() -> Column:
@@ -18,7 +18,7 @@ def _valid() -> Column:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    return lines.select("*", split_fields(strip_cr("value"), ",").alias("_f"))
+    return split_once(lines, strip_cr("value"), ",", keep=lines.columns)
 
 
 def parse_dwell(lines: DataFrame) -> DataFrame:

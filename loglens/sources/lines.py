@@ -31,9 +31,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet line table (``line_id, file_name, value``)."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+def read_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Read a Parquet line table (``line_id, file_name, value``).
+
+    With ``spread``, a table that scans into fewer splits than the session has
+    cores is spread over all cores first (see :func:`spread_small_input`).
+    """
+    lines = spark.read.parquet(path).select(*LINE_COLUMNS)
+    return spread_small_input(lines) if spread else lines
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the scan has fewer splits than cores.
+
+    Parsing is CPU-bound, and a small table stored as one file with few row
+    groups would otherwise be parsed by one or two tasks. A large input already
+    scans into many more splits than cores, so it is returned untouched and
+    never pays for this extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:

@@ -39,6 +39,10 @@ CASES = {
     "search_click_through": (jobs.search_click_through, sql.SEARCH_CLICK_THROUGH),
     "hourly_kind_counts": (jobs.hourly_kind_counts, sql.HOURLY_KIND_COUNTS),
     "top_search_keywords": (jobs.top_search_keywords, sql.TOP_SEARCH_KEYWORDS),
+    "late_action_lines": (jobs.late_action_lines, sql.LATE_ACTION_LINES),
+    "duplicate_action_lines": (jobs.duplicate_action_lines, sql.DUPLICATE_ACTION_LINES),
+    "dedup_hot_categories": (jobs.dedup_hot_categories, sql.DEDUP_HOT_CATEGORIES),
+    "action_log_quality_by_file": (jobs.action_log_quality_by_file, sql.ACTION_LOG_QUALITY_BY_FILE),
 }
 
 
