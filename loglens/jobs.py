@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.plans import ads, categories, dwell, funnel, numbers, quality, reports, sessions, words
+from loglens.plans import ads, categories, dwell, funnel, numbers, pagerank, quality, reports, sessions, words
 from loglens.sources import actions as action_source
 from loglens.sources import ads as ad_source
 from loglens.sources import dwell as dwell_source
@@ -338,3 +338,8 @@ def dedup_hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def action_log_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file quality report of the action log."""
     return quality.action_log_quality_by_file(_lines(spark, tables_dir, "action_lines"))
+
+
+def page_rank_of_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Damped PageRank of pages under the in-session transition graph."""
+    return pagerank.page_rank(_actions(spark, tables_dir))
