@@ -1,0 +1,102 @@
+"""Run-based stored tables on any Hadoop-compatible file system.
+
+A stored table is a folder of runs. A run writes its outputs under
+``<root>/<part>/run=<n>`` and then commits by writing ``<root>/commits/run=<n>``
+last; Spark writes ``_SUCCESS`` into a folder only when its write job has
+committed. Readers see committed runs only, so a run stopped part-way leaves
+nothing visible: the next run takes the same number and overwrites whatever
+the stopped one left behind.
+
+Listing uses the Hadoop ``FileSystem`` of the path (HDFS, object stores or the
+local disk); only folder names travel to the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+COMMITS = "commits"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def committed_runs(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the committed runs of ``root``, ascending."""
+    folder = f"{root.rstrip('/')}/{COMMITS}"
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    runs = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("run=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            runs.append(int(name[4:]))
+    return sorted(runs)
+
+
+def run_path(root: str, part: str, run: int) -> str:
+    return f"{root.rstrip('/')}/{part}/run={run}"
+
+
+def next_run(spark: SparkSession, root: str) -> int:
+    runs = committed_runs(spark, root)
+    return (runs[-1] + 1) if runs else 1
+
+
+def write_run(df: DataFrame, root: str, part: str, run: int) -> DataFrame:
+    """Write one part of a run (replacing leftovers of a stopped run) and read it back."""
+    path = run_path(root, part, run)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def commit_run(df: DataFrame, root: str, run: int) -> None:
+    """Commit ``run`` by writing its commit record (``df``) last."""
+    df.write.mode("overwrite").parquet(run_path(root, COMMITS, run))
+
+
+def read_committed(spark: SparkSession, root: str, part: str, schema: str | None = None) -> DataFrame | None:
+    """Union of ``part`` over all committed runs, or None when nothing is committed."""
+    runs = committed_runs(spark, root)
+    if not runs:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*[run_path(root, part, r) for r in runs])
+
+
+def read_commits(spark: SparkSession, root: str) -> DataFrame | None:
+    """Union of the commit records of all committed runs."""
+    return read_committed(spark, root, COMMITS)
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` only if the whole write succeeds; fail if ``path`` exists.
+
+    The data goes to a sibling staging folder made by this call and is renamed
+    into place after the write job has committed. On failure the staging folder
+    (and only it) is removed, so no partial output is left behind.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
+    _, staged = _fs(spark, staging)
+    try:
+        df.write.mode("errorifexists").parquet(staging)
+        if not fs.rename(staged, target):
+            raise OSError(f"could not move {staging} to {path}")
+    finally:
+        if fs.exists(staged):
+            fs.delete(staged, True)
