@@ -21,6 +21,18 @@ THRESHOLD = 120
 QUANTILES = (0.5, 0.9, 0.99)
 
 
+def _contains(needle: str):
+    """Needle test on the line after the CR rule.
+
+    Dropping a final carriage return cannot create or remove an occurrence of a
+    needle without one, so the raw value is tested and the filter reaches the
+    Parquet scan as a pushed ``StringContains``.
+    """
+    if "\r" in needle:
+        return strip_cr("value").contains(needle)
+    return F.col("value").contains(needle)
+
+
 def lines_containing(lines: DataFrame, needle: str = NEEDLE) -> DataFrame:
     """Raw lines whose value contains ``needle``: ``line_id, value``."""
     return lines.filter(F.col("value").contains(needle)).select("line_id", "value")
@@ -35,7 +47,7 @@ def dwell_totals(lines: DataFrame) -> DataFrame:
 
 def dwell_over_threshold(lines: DataFrame, needle: str = NEEDLE, threshold: int = THRESHOLD) -> DataFrame:
     """Totals strictly above ``threshold`` over valid lines containing ``needle`` anywhere."""
-    kept = lines.filter(strip_cr("value").contains(needle))
+    kept = lines.filter(_contains(needle))
     totals = parse_dwell(kept).groupBy("name").agg(F.sum(F.col("minutes").cast("bigint")).alias("total"))
     return totals.filter(F.col("total") > F.lit(threshold))
 
