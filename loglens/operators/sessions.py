@@ -14,7 +14,8 @@ task would have to sort it alone. Instead the order is split in two levels:
    span here, however many lines it holds.
 
 The last row of a bucket takes its successor from level 2, every other row
-from level 1. Rows keep their order ties through ``tie`` columns (a unique
+from level 1. Both levels read the same windowed rows (bucket heads are found
+with ``lag``, not a row-number filter), so the shuffle of the lines is shared. Rows keep their order ties through ``tie`` columns (a unique
 column such as ``line_id`` makes the order total).
 """
 
@@ -43,25 +44,27 @@ def with_successor(
     ``has_next`` false and NULL ``next_<c>``.
     """
     bucket = F.coalesce(F.substring(F.col(time), 1, bucket_chars), F.lit(""))
-    rows = df.withColumn("_bucket", bucket)
+    columns = list(dict.fromkeys([*df.columns, session, time, *tie, *carry]))
+    rows = df.select(*columns, bucket.alias("_bucket")).repartition(session, "_bucket")
     within = Window.partitionBy(session, "_bucket").orderBy(F.col(time), *[F.col(c) for c in tie])
     rows = rows.select(
         "*",
         *[F.lead(F.col(c)).over(within).alias(f"_in_{c}") for c in carry],
         F.lead(F.lit(True)).over(within).isNotNull().alias("_has_in"),
-        F.row_number().over(within).alias("_pos"),
+        F.lag(F.lit(True)).over(within).isNull().alias("_head"),
     )
     across = Window.partitionBy(session).orderBy("_bucket")
-    firsts = rows.filter(F.col("_pos") == 1).select(session, "_bucket", *[F.col(c).alias(f"_first_{c}") for c in carry])
+    firsts = rows.filter(F.col("_head")).select(session, "_bucket", *[F.col(c).alias(f"_first_{c}") for c in carry])
     following = firsts.select(
-        session,
-        "_bucket",
+        F.col(session).alias("_s"),
+        F.col("_bucket").alias("_b"),
         *[F.lead(F.col(f"_first_{c}")).over(across).alias(f"_after_{c}") for c in carry],
         F.lead(F.lit(True)).over(across).isNotNull().alias("_has_after"),
-    ).repartition(session, "_bucket")
-    joined = rows.join(following, [session, "_bucket"], "left")
+    ).repartition("_s", "_b")
+    same_bucket = F.col(session).eqNullSafe(F.col("_s")) & F.col("_bucket").eqNullSafe(F.col("_b"))
+    joined = rows.join(following, same_bucket, "left")
     has_after = F.coalesce(F.col("_has_after"), F.lit(False))
-    out = [c for c in df.columns]
+    out = list(df.columns)
     nexts = [
         F.when(F.col("_has_in"), F.col(f"_in_{c}")).when(has_after, F.col(f"_after_{c}")).alias(f"next_{c}")
         for c in carry

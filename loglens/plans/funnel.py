@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.sessions import with_successor
@@ -77,19 +77,27 @@ def conversion_from_successors(
 
     Returns ``keys..., from_page, to_page, transitions, visits, rate``.
     """
-    pairs = page_pair_counts(successors, keys)
-    visits = pairs.groupBy(*keys, "page_id").agg(F.sum("n").alias("visits"))
-    transitions = pairs.filter(is_funnel_pair(F.col("page_id"), F.col("next_page_id"), funnel)).select(
-        *keys, "page_id", F.col("next_page_id").alias("to_page"), F.col("n").alias("transitions")
-    )
-    joined = transitions.join(visits, [*keys, "page_id"], "left")
-    return joined.select(
+    return conversion_from_pair_counts(page_pair_counts(successors, keys), funnel, keys)
+
+
+def conversion_from_pair_counts(
+    pairs: DataFrame, funnel: Sequence[int] = FUNNEL, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Conversion rows from ``keys..., page_id, next_page_id, n`` counts (NULL next page at session ends).
+
+    Visits of a page are the sum of its counts over all next pages, taken with a
+    window over the small count table, so the counts are computed once.
+    """
+    visits = F.sum("n").over(Window.partitionBy(*keys, "page_id"))
+    with_visits = pairs.select("*", visits.alias("visits"))
+    transitions = with_visits.filter(is_funnel_pair(F.col("page_id"), F.col("next_page_id"), funnel))
+    return transitions.select(
         *keys,
         F.col("page_id").alias("from_page"),
-        "to_page",
-        "transitions",
-        F.coalesce(F.col("visits"), F.lit(0)).cast("bigint").alias("visits"),
-        F.try_divide(F.col("transitions").cast("double"), F.col("visits").cast("double")).alias("rate"),
+        F.col("next_page_id").alias("to_page"),
+        F.col("n").cast("bigint").alias("transitions"),
+        F.col("visits").cast("bigint").alias("visits"),
+        F.try_divide(F.col("n").cast("double"), F.col("visits").cast("double")).alias("rate"),
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators.counting import kind_events, sum_kinds
 from loglens.operators.ranking import top_k, top_n_per_group
-from loglens.plans.funnel import FUNNEL, is_funnel_pair, page_pair_counts, page_successors
+from loglens.plans.funnel import FUNNEL, conversion_from_pair_counts, page_pair_counts, page_successors
 from loglens.sources.actions import parse_actions, quarantine_actions
 from loglens.sources.ads import parse_ads
 from loglens.sources.dwell import parse_dwell
@@ -236,19 +236,3 @@ def conversion_result(spark: SparkSession, out_root: str, funnel: Sequence[int]
         return None
     totals = deltas.groupBy("page_id", "next_page_id").agg(F.sum("n").alias("n")).filter(F.col("n") != 0)
     return conversion_from_pair_counts(totals, funnel)
-
-
-def conversion_from_pair_counts(pairs: DataFrame, funnel: Sequence[int] = FUNNEL) -> DataFrame:
-    """Conversion rows from (page, next page, n) counts with NULL next page at session ends."""
-    visits = pairs.groupBy("page_id").agg(F.sum("n").alias("visits"))
-    transitions = pairs.filter(is_funnel_pair(F.col("page_id"), F.col("next_page_id"), funnel)).select(
-        "page_id", F.col("next_page_id").alias("to_page"), F.col("n").alias("transitions")
-    )
-    joined = transitions.join(visits, "page_id", "left")
-    return joined.select(
-        F.col("page_id").alias("from_page"),
-        "to_page",
-        F.col("transitions").cast("bigint"),
-        F.col("visits").cast("bigint"),
-        F.try_divide(F.col("transitions").cast("double"), F.col("visits").cast("double")).alias("rate"),
-    )
