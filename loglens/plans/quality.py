@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.text import strip_cr
 from loglens.plans.categories import hot_categories
-from loglens.sources.actions import parse_actions, parse_actions_permissive
+from loglens.sources.actions import classify_action_lines, parse_actions
 
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -70,25 +70,26 @@ def dedup_hot_categories(lines: DataFrame, k: int = 10) -> DataFrame:
 def action_log_quality_by_file(lines: DataFrame) -> DataFrame:
     """Per file: lines, invalid, blank, late and repeated lines.
 
-    A line is repeated when a line with a smaller ``line_id`` anywhere has the
-    same non-empty text. Per file that is its non-empty lines minus the texts
-    whose first occurrence lies in the file, so two aggregates suffice and no
-    line is joined to its copies.
+    One pass classifies every line (valid, blank, late) and sums the flags per
+    file. A line is repeated when a line with a smaller ``line_id`` anywhere has
+    the same non-empty text; per file that is its non-empty lines minus the
+    texts whose first occurrence lies in the file, which a second aggregate
+    (keyed by text, partial on the map side) provides. No line is joined to
+    anything.
     """
-    text = strip_cr("value")
-    parsed = parse_actions_permissive(lines).select("line_id", "valid")
-    per_line = lines.select("line_id", "file_name", text.alias("text")).join(parsed, "line_id", "left")
-    late_ids = _late(parse_actions(lines, keep=["file_name"])).select("line_id", F.lit(True).alias("late"))
-    per_line = per_line.join(late_ids, "line_id", "left")
-    counts = per_line.groupBy("file_name").agg(
+    classified = classify_action_lines(lines)
+    event = _calendar_date(F.col("date"))
+    arrival = _calendar_date(arrival_date(F.col("file_name")))
+    late = F.col("valid") & event.isNotNull() & arrival.isNotNull() & (event < arrival)
+    counts = classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(~F.coalesce(F.col("valid"), F.lit(False))).alias("invalid"),
+        F.count_if(~F.col("valid")).alias("invalid"),
         F.count_if(F.col("text") == F.lit("")).alias("blank"),
-        F.count_if(F.coalesce(F.col("late"), F.lit(False))).alias("late"),
+        F.count_if(late).alias("late"),
         F.count_if(F.col("text") != F.lit("")).alias("_filled"),
     )
     firsts = (
-        lines.select("line_id", "file_name", text.alias("text"))
+        lines.select("line_id", "file_name", strip_cr("value").alias("text"))
         .filter(F.col("text") != F.lit(""))
         .groupBy("text")
         .agg(F.min_by("file_name", F.col("line_id")).alias("file_name"))

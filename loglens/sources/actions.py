@@ -126,6 +126,35 @@ def parse_actions_permissive(lines: DataFrame) -> DataFrame:
     return _split(filled).select(*_typed_columns(), _valid().alias("valid"))
 
 
+MODES = ("DROPMALFORMED", "PERMISSIVE", "FAILFAST")
+
+
+def load_actions(lines: DataFrame, mode: str = "DROPMALFORMED") -> DataFrame:
+    """The action table under a read mode.
+
+    ``DROPMALFORMED`` keeps valid lines only; ``PERMISSIVE`` keeps every
+    non-empty line with unreadable fields as NULL (plus ``valid``); ``FAILFAST``
+    fails on the first invalid line.
+    """
+    if mode == "DROPMALFORMED":
+        return parse_actions(lines)
+    if mode == "PERMISSIVE":
+        return parse_actions_permissive(lines)
+    if mode == "FAILFAST":
+        return parse_actions_strict(lines)
+    raise ValueError(f"mode must be one of {MODES}")
+
+
+def classify_action_lines(lines: DataFrame) -> DataFrame:
+    """Every line with ``line_id, file_name, text`` (after the CR rule), ``valid`` and ``date`` (field 0).
+
+    One split per line; the basis of per-file quality reports.
+    """
+    split = lines.select("line_id", "file_name", strip_cr("value").alias("text"))
+    split = split_once(split, F.col("text"), "_", keep=["line_id", "file_name", "text"])
+    return split.select("line_id", "file_name", "text", _valid().alias("valid"), _field(0).alias("date"))
+
+
 def parse_actions_strict(lines: DataFrame) -> DataFrame:
     """The typed table, or a job failure naming the first invalid ``line_id`` met.
 

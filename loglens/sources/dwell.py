@@ -35,6 +35,26 @@ def parse_dwell(lines: DataFrame) -> DataFrame:
     )
 
 
+def load_dwell(lines: DataFrame, mode: str = "DROPMALFORMED") -> DataFrame:
+    """Dwell rows under a read mode: drop invalid lines, keep them with NULL
+    fields and a ``valid`` flag (``PERMISSIVE``), or fail on the first one (``FAILFAST``)."""
+    if mode == "DROPMALFORMED":
+        return parse_dwell(lines)
+    split = _split(lines)
+    columns = [
+        "line_id",
+        F.get(F.col("_f"), 0).alias("name"),
+        F.get(F.col("_f"), 1).alias("gender"),
+        as_integer(F.get(F.col("_f"), 2), bits=32).alias("minutes"),
+    ]
+    if mode == "PERMISSIVE":
+        return split.select(*columns, _valid().alias("valid"))
+    if mode == "FAILFAST":
+        failure = F.raise_error(F.concat(F.lit("invalid dwell line: line_id="), F.col("line_id").cast("string")))
+        return split.filter(F.when(_valid(), F.lit(True)).otherwise(failure)).select(*columns)
+    raise ValueError("mode must be DROPMALFORMED, PERMISSIVE or FAILFAST")
+
+
 def quarantine_dwell(lines: DataFrame) -> DataFrame:
     """Invalid dwell lines with ``line_id, file_name, value, reason``."""
     reason = F.when(F.size("_f") < F.lit(3), F.lit("too_few_fields")).otherwise(F.lit("bad_integer"))
