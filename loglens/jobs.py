@@ -161,6 +161,11 @@ def daily_page_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.daily_page_conversion(_actions(spark, tables_dir))
 
 
+def city_page_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel conversion per city."""
+    return funnel.city_page_conversion(_actions(spark, tables_dir))
+
+
 def conversion_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The conversion result as one text line per funnel pair."""
     return funnel.conversion_report_lines(funnel.page_conversion(_actions(spark, tables_dir)))
@@ -206,6 +211,11 @@ def search_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.search_click_through(_actions(spark, tables_dir))
 
 
+def search_next_click_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories clicked right after each search keyword."""
+    return sessions.search_next_click_categories(_actions(spark, tables_dir))
+
+
 def hourly_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per recorded hour by kind."""
     return sessions.hourly_kind_counts(_actions(spark, tables_dir))

@@ -80,7 +80,7 @@ _HOT = """, hot AS (
 )"""
 
 _STEPS = """, steps AS (
-  SELECT line_id, session_id, page_id, date, search_keyword,
+  SELECT line_id, session_id, page_id, date, city_id, search_keyword,
     lead(page_id) OVER w AS next_page,
     lead(click_category_id) OVER w AS next_click,
     lead(line_id) OVER w AS next_line
@@ -311,3 +311,16 @@ SELECT file_name, count(*)::BIGINT AS lines,
   count(*) FILTER (WHERE is_late)::BIGINT AS late,
   count(*) FILTER (WHERE is_repeat)::BIGINT AS repeated
 FROM marked GROUP BY 1"""
+
+CITY_PAGE_CONVERSION = ACTION_ROWS + _STEPS + """
+, tr AS (
+  SELECT city_id, page_id AS from_page, next_page AS to_page, count(*)::BIGINT AS transitions
+  FROM steps WHERE """ + _FUNNEL + """ GROUP BY 1, 2, 3
+), vi AS (SELECT city_id, page_id, count(*)::BIGINT AS visits FROM actions GROUP BY 1, 2)
+SELECT tr.city_id, from_page, to_page, transitions, visits, transitions / visits AS rate
+FROM tr JOIN vi ON vi.page_id = tr.from_page AND vi.city_id = tr.city_id"""
+
+SEARCH_NEXT_CLICK_CATEGORIES = ACTION_ROWS + _STEPS + """
+SELECT search_keyword AS keyword, next_click AS category_id, count(*)::BIGINT AS clicks
+FROM steps WHERE search_keyword IS NOT NULL AND next_line IS NOT NULL AND next_click IS NOT NULL
+GROUP BY 1, 2"""

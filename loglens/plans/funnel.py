@@ -112,6 +112,12 @@ def daily_page_conversion(actions: DataFrame, funnel: Sequence[int] = FUNNEL) ->
     return conversion_from_successors(successors, funnel, keys=["date"])
 
 
+def city_page_conversion(actions: DataFrame, funnel: Sequence[int] = FUNNEL) -> DataFrame:
+    """Conversion per city of the line a step starts from (regional funnel performance)."""
+    successors = page_successors(actions, keep=["city_id"])
+    return conversion_from_successors(successors, funnel, keys=["city_id"])
+
+
 def funnel_source_actions(actions: DataFrame, funnel: Sequence[int] = FUNNEL) -> DataFrame:
     """Lines on any funnel page but the last: ``line_id, session_id, page_id``."""
     sources = [int(p) for p in funnel[:-1]]

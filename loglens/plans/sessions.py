@@ -56,6 +56,20 @@ def search_click_through(actions: DataFrame) -> DataFrame:
     return counts.withColumn("rate", F.col("clicked").cast("double") / F.col("searches").cast("double"))
 
 
+def search_next_click_categories(actions: DataFrame) -> DataFrame:
+    """For each keyword, the categories clicked right after searching it, with counts.
+
+    ``keyword, category_id, clicks``: a search line followed in its session by
+    a click line counts once for that click's category.
+    """
+    cols = actions.select("line_id", "session_id", "action_time", "search_keyword", "click_category_id")
+    steps = with_successor(cols, "session_id", "action_time", ["line_id"], ["click_category_id"])
+    followed = steps.filter(F.col("search_keyword").isNotNull() & F.col("next_click_category_id").isNotNull())
+    return followed.groupBy(
+        F.col("search_keyword").alias("keyword"), F.col("next_click_category_id").alias("category_id")
+    ).agg(F.count(F.lit(1)).alias("clicks"))
+
+
 def hourly_kind_counts(actions: DataFrame) -> DataFrame:
     """Lines per recorded hour (first 13 characters of action_time), with kind counts."""
     timed = actions.filter(F.length("action_time") >= 13)

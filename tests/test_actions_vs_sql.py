@@ -40,6 +40,8 @@ CASES = {
     "hourly_kind_counts": (jobs.hourly_kind_counts, sql.HOURLY_KIND_COUNTS),
     "top_search_keywords": (jobs.top_search_keywords, sql.TOP_SEARCH_KEYWORDS),
     "late_action_lines": (jobs.late_action_lines, sql.LATE_ACTION_LINES),
+    "city_page_conversion": (jobs.city_page_conversion, sql.CITY_PAGE_CONVERSION),
+    "search_next_click_categories": (jobs.search_next_click_categories, sql.SEARCH_NEXT_CLICK_CATEGORIES),
     "duplicate_action_lines": (jobs.duplicate_action_lines, sql.DUPLICATE_ACTION_LINES),
     "dedup_hot_categories": (jobs.dedup_hot_categories, sql.DEDUP_HOT_CATEGORIES),
     "action_log_quality_by_file": (jobs.action_log_quality_by_file, sql.ACTION_LOG_QUALITY_BY_FILE),
