@@ -39,12 +39,13 @@ def page_rank(
     actions: DataFrame,
     damping: float = DAMPING,
     relative_error: float = 1e-4,
-    steps_per_table: int = 6,
+    steps_per_table: int = 8,
     max_tables: int = 100,
 ) -> DataFrame:
     """``page_id, score``: the damped PageRank of every page, scores summing to 1.
 
-    Dangling pages (no outgoing step) hand their score to a virtual hub node,
+    The walk starts from the share of lines on each page, which is already
+    close to the fixed point. Dangling pages (no outgoing step) hand their score to a virtual hub node,
     which hands it back to every page with weight 1/N one step later. At the
     fixed point the hub holds exactly the dangling mass, so the fixed point is
     the one above, and each step is a plain join + aggregate with no scalar
@@ -89,7 +90,11 @@ def page_rank(
         score = F.when(nodes.page_id.isNull(), inflow).otherwise(F.lit(base) + F.lit(damping) * inflow)
         return nodes.join(flow, nodes.page_id.eqNullSafe(flow._to), "left").select(nodes.page_id, score.alias("score"))
 
-    start = nodes.select("page_id", F.when(F.col("page_id").isNull(), F.lit(0.0)).otherwise(F.lit(1.0 / n)).alias("score"))
+    visits = pairs.groupBy("page_id").agg(F.sum("n").alias("visits"))
+    total = visits.agg(F.sum("visits")).first()[0]
+    start = nodes.join(visits, nodes.page_id.eqNullSafe(visits.page_id), "left").select(
+        nodes.page_id, (F.coalesce(F.col("visits"), F.lit(0)) / F.lit(float(total))).alias("score")
+    )
     scores = materialize(start, "scores-0")
     bound = relative_error * base * (1.0 - damping)
     for table in range(1, max_tables + 1):

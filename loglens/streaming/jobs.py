@@ -92,9 +92,13 @@ def append_parts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = batch_id + 1
-        for name, build in parts.items():
-            write_run(build(batch), out_root, name, run)
-        commit_run(_marker(batch, run), out_root, run)
+        batch.persist()
+        try:
+            for name, build in parts.items():
+                write_run(build(batch), out_root, name, run)
+            commit_run(_marker(batch, run), out_root, run)
+        finally:
+            batch.unpersist()
 
     return _start(lines, handle, checkpoint, "append", trigger)
 
