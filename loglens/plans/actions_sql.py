@@ -324,3 +324,27 @@ SEARCH_NEXT_CLICK_CATEGORIES = ACTION_ROWS + _STEPS + """
 SELECT search_keyword AS keyword, next_click AS category_id, count(*)::BIGINT AS clicks
 FROM steps WHERE search_keyword IS NOT NULL AND next_line IS NOT NULL AND next_click IS NOT NULL
 GROUP BY 1, 2"""
+
+ACTION_LOG_PERMISSIVE = ACTION_ROWS + """
+, ints AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS i1,
+    CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS i3,
+    CASE WHEN regexp_full_match(f[8], '[+-]?[0-9]+') THEN TRY_CAST(f[8] AS BIGINT) END AS i7,
+    CASE WHEN regexp_full_match(f[13], '[+-]?[0-9]+') THEN TRY_CAST(f[13] AS BIGINT) END AS i12
+  FROM chk WHERE t <> ''
+)
+SELECT line_id, f[1] AS date, i1 AS user_id, f[3] AS session_id, i3 AS page_id, f[5] AS action_time,
+  CASE WHEN f[6] <> 'null' THEN f[6] END AS search_keyword,
+  CASE WHEN f[7] <> '-1' THEN f[7] END AS click_category_id,
+  CASE WHEN f[8] <> '-1' THEN i7 END AS click_product_id,
+  CASE WHEN f[9] = 'null' THEN NULL WHEN f[9] <> '' AND rtrim(f[9], ',') = '' THEN []::VARCHAR[]
+       ELSE string_split(rtrim(f[9], ','), ',') END AS order_category_ids,
+  CASE WHEN f[10] = 'null' THEN NULL WHEN f[10] <> '' AND rtrim(f[10], ',') = '' THEN []::VARCHAR[]
+       ELSE string_split(rtrim(f[10], ','), ',') END AS order_product_ids,
+  CASE WHEN f[11] = 'null' THEN NULL WHEN f[11] <> '' AND rtrim(f[11], ',') = '' THEN []::VARCHAR[]
+       ELSE string_split(rtrim(f[11], ','), ',') END AS pay_category_ids,
+  CASE WHEN f[12] = 'null' THEN NULL WHEN f[12] <> '' AND rtrim(f[12], ',') = '' THEN []::VARCHAR[]
+       ELSE string_split(rtrim(f[12], ','), ',') END AS pay_product_ids,
+  i12 AS city_id, valid
+FROM ints"""

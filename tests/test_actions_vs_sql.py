@@ -11,6 +11,7 @@ from tests.conftest import duck, duck_rows, spark_rows, tables_dir
 CASES = {
     "load_action_log": (jobs.load_action_log, sql.LOAD_ACTION_LOG),
     "action_log_quarantine": (jobs.action_log_quarantine, sql.ACTION_LOG_QUARANTINE),
+    "action_log_permissive": (jobs.action_log_permissive, sql.ACTION_LOG_PERMISSIVE),
     "category_counts_exclusive": (jobs.category_counts_exclusive, sql.CATEGORY_COUNTS_EXCLUSIVE),
     "category_counts_independent": (jobs.category_counts_independent, sql.CATEGORY_COUNTS_INDEPENDENT),
     "hot_categories": (jobs.hot_categories, sql.HOT_CATEGORIES),
