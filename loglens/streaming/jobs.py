@@ -201,29 +201,42 @@ def daily_category_counts(
 
 
 def page_conversion(
-    lines: DataFrame, out_root: str, checkpoint: str, funnel: Sequence[int] = FUNNEL, trigger: dict | None = None
+    lines: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    funnel: Sequence[int] = FUNNEL,
+    session_buckets: int = 32,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Funnel conversion kept exact while sessions span batches and lines arrive late.
 
-    Per batch: store its parsed lines; take the sessions it touches; compute
-    their page-pair counts from the stored lines before and after adding the
-    batch (with the skew-safe successor operator); append the difference and
-    the batch's page visits. The result is the sum of all committed deltas.
+    Per batch: store its parsed lines, partitioned by a hash bucket of the
+    session id; take the sessions it touches; compute their page-pair counts
+    from the stored lines before and after adding the batch (with the
+    skew-safe successor operator); append the difference. Only the buckets of
+    touched sessions are read back (partition pruning), so a batch touching few
+    sessions reads little history. The result is the sum of all committed deltas.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = batch_id + 1
         spark = batch.sparkSession
         done = [r for r in committed_runs(spark, out_root) if r < run]
-        new = write_run(
-            parse_actions(batch).select("session_id", "action_time", "line_id", "page_id"), out_root, "lines", run
-        )
+        parsed = parse_actions(batch).select("session_id", "action_time", "line_id", "page_id")
+        bucket = F.pmod(F.xxhash64("session_id"), F.lit(session_buckets)).cast("int")
+        stored = f"{out_root}/lines"
+        bucketed = parsed.withColumn("_b", bucket).repartition("_b")
+        bucketed.write.mode("overwrite").partitionBy("_b").parquet(run_path(out_root, "lines", run))
+        table = spark.read.parquet(stored)
+        new = table.filter(F.col("run") == F.lit(run))
+        touched = [r[0] for r in new.select("_b").distinct().collect()]
         sessions = new.select("session_id").distinct()
-        if done:
-            old = spark.read.parquet(*[run_path(out_root, "lines", r) for r in done])
+        if done and touched:
+            old = table.filter(F.col("run").isin(done) & F.col("_b").isin(touched))
             old = old.join(sessions, "session_id", "left_semi")
         else:
             old = new.limit(0)
+        old, new = old.drop("_b", "run"), new.drop("_b", "run")
         before = page_pair_counts(page_successors(old)).withColumn("n", -F.col("n"))
         after = page_pair_counts(page_successors(old.unionByName(new)))
         delta = before.unionByName(after).groupBy("page_id", "next_page_id").agg(F.sum("n").alias("n"))
