@@ -51,9 +51,10 @@ def page_rank(
     the one above, and each step is a plain join + aggregate with no scalar
     sent back to the driver. ``steps_per_table`` steps are chained in one plan
     and written to the shared folder, which cuts the lineage. After each table
-    one small aggregate returns the L1 change over those steps; the loop stops
-    once change / (1 - d) is below ``relative_error`` times the smallest
-    possible score, (1 - d) / N.
+    one small aggregate returns the L1 change over those k steps. The k-step
+    map contracts by c = d^k, so the remaining error is at most
+    change * c / (1 - c); the loop stops once that is below ``relative_error``
+    times the smallest possible score, (1 - d) / N.
     """
     spark = actions.sparkSession
     work = new_state_dir(spark, "page-rank")
@@ -95,8 +96,9 @@ def page_rank(
     start = nodes.join(visits, nodes.page_id.eqNullSafe(visits.page_id), "left").select(
         nodes.page_id, (F.coalesce(F.col("visits"), F.lit(0)) / F.lit(float(total))).alias("score")
     )
-    scores = materialize(start, "scores-0")
-    bound = relative_error * base * (1.0 - damping)
+    scores = start
+    contraction = damping**steps_per_table
+    bound = relative_error * base * (1.0 - contraction) / contraction
     for table in range(1, max_tables + 1):
         current = scores
         for _ in range(steps_per_table):
