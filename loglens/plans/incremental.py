@@ -5,7 +5,7 @@ files that have arrived so far - and a state folder on shared storage. A run
 finds the files not yet recorded, processes only those, and commits (see
 :mod:`loglens.sources.store`). Runs can stop at any point and be repeated:
 nothing is visible before the commit, and a repeated run redoes the same
-files under the same run number.
+files under the same run number in fresh folders.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from loglens.sources.actions import parse_actions, quarantine_actions
 from loglens.sources.reports import fingerprint, parse_reports
 from loglens.sources.store import (
     commit_run,
-    committed_runs,
+    new_attempt,
     next_run,
     read_commits,
     read_committed,
-    run_path,
-    write_run,
+    read_last_committed,
+    write_part,
 )
 
 TYPED = "typed"
@@ -43,13 +43,13 @@ def _new_files(lines: DataFrame, root: str) -> DataFrame:
     return arrived.join(done.select("file_name"), "file_name", "left_anti")
 
 
-def _claim(lines: DataFrame, root: str) -> tuple[int, DataFrame, DataFrame] | None:
-    """Fix the new files of this run (written first, so every part sees the same set)."""
-    run = next_run(lines.sparkSession, root)
-    files = write_run(_new_files(lines, root), root, PENDING, run)
+def _claim(lines: DataFrame, root: str) -> tuple[int, str, DataFrame, DataFrame] | None:
+    """Fix the new files of this attempt (written first, so every part sees the same set)."""
+    run, attempt = next_run(lines.sparkSession, root), new_attempt()
+    files = write_part(_new_files(lines, root), root, PENDING, run, attempt)
     if files.isEmpty():
         return None
-    return run, files, lines.join(files, "file_name", "left_semi")
+    return run, attempt, files, lines.join(files, "file_name", "left_semi")
 
 
 def load_new_action_files(lines: DataFrame, root: str) -> int | None:
@@ -61,10 +61,10 @@ def load_new_action_files(lines: DataFrame, root: str) -> int | None:
     claimed = _claim(lines, root)
     if claimed is None:
         return None
-    run, files, batch = claimed
-    write_run(parse_actions(batch), root, TYPED, run)
-    write_run(quarantine_actions(batch), root, QUARANTINE, run)
-    commit_run(files, root, run)
+    run, attempt, files, batch = claimed
+    write_part(parse_actions(batch), root, TYPED, run, attempt)
+    write_part(quarantine_actions(batch), root, QUARANTINE, run, attempt)
+    commit_run(files, root, run, attempt)
     return run
 
 
@@ -89,25 +89,21 @@ def upsert_new_daily_counts(lines: DataFrame, root: str) -> int | None:
     claimed = _claim(lines, root)
     if claimed is None:
         return None
-    run, files, batch = claimed
+    run, attempt, files, batch = claimed
     delta = daily_category_counts(parse_actions(batch))
     previous = current_daily_counts(spark, root)
     merged = delta if previous is None else previous.unionByName(delta)
     combined = merged.groupBy("date", "category_id").agg(
         F.sum("clicks").alias("clicks"), F.sum("orders").alias("orders"), F.sum("pays").alias("pays")
     )
-    write_run(combined, root, COUNTS, run)
-    commit_run(files, root, run)
+    write_part(combined, root, COUNTS, run, attempt)
+    commit_run(files, root, run, attempt)
     return run
 
 
 def current_daily_counts(spark: SparkSession, root: str) -> DataFrame | None:
     """The stored daily counts as of the last committed run."""
-    done = read_commits(spark, root)
-    if done is None:
-        return None
-
-    return spark.read.parquet(run_path(root, COUNTS, committed_runs(spark, root)[-1]))
+    return read_last_committed(spark, root, COUNTS)
 
 
 def merge_report_lines(lines: DataFrame, root: str) -> int:
@@ -117,22 +113,19 @@ def merge_report_lines(lines: DataFrame, root: str) -> int:
     the same lines again gives the same table, so reruns are harmless.
     """
     spark = lines.sparkSession
-
-    runs = committed_runs(spark, root)
     usable = parse_reports(lines).filter((F.col("status") == F.lit("ok")) & F.col("md5_is_text"))
     prints = usable.select(
         "md5", "line_id", fingerprint(F.col("md5"), F.col("sha1"), F.col("sha256")).alias("fingerprint")
     )
-    if runs:
-        prints = prints.unionByName(spark.read.parquet(run_path(root, LATEST, runs[-1])))
-    run = (runs[-1] + 1) if runs else 1
-    written = write_run(latest_per_md5(prints), root, LATEST, run)
-    commit_run(written.select(F.lit(run).alias("run")).limit(1), root, run)
+    previous = latest_reports_table(spark, root)
+    if previous is not None:
+        prints = prints.unionByName(previous)
+    run, attempt = next_run(spark, root), new_attempt()
+    written = write_part(latest_per_md5(prints), root, LATEST, run, attempt)
+    commit_run(written.select(F.lit(run).alias("run")).limit(1), root, run, attempt)
     return run
 
 
 def latest_reports_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The stored latest reports as of the last committed run."""
-
-    runs = committed_runs(spark, root)
-    return spark.read.parquet(run_path(root, LATEST, runs[-1])) if runs else None
+    return read_last_committed(spark, root, LATEST)

@@ -61,7 +61,7 @@ def page_rank(
 
     def materialize(df: DataFrame, name: str) -> DataFrame:
         path = f"{work}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
 
     pairs = materialize(page_pair_counts(page_successors(actions)), "pairs")

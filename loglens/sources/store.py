@@ -1,11 +1,12 @@
 """Run-based stored tables on any Hadoop-compatible file system.
 
-A stored table is a folder of runs. A run writes its outputs under
-``<root>/<part>/run=<n>`` and then commits by writing ``<root>/commits/run=<n>``
-last; Spark writes ``_SUCCESS`` into a folder only when its write job has
-committed. Readers see committed runs only, so a run stopped part-way leaves
-nothing visible: the next run takes the same number and overwrites whatever
-the stopped one left behind.
+A stored table is a folder of runs. Each attempt at run ``n`` writes its parts
+to ``<root>/<part>/run=<n>/attempt=<id>`` (a fresh folder, never overwritten)
+and then commits by writing ``<root>/commits/run=<n>/attempt=<id>`` last;
+Spark writes ``_SUCCESS`` into a folder only when its write job has committed.
+Readers use the committed attempt of each run only, so an attempt stopped
+part-way leaves nothing visible and nothing is ever deleted: the next attempt
+at the same run simply writes new folders.
 
 Listing uses the Hadoop ``FileSystem`` of the path (HDFS, object stores or the
 local disk); only folder names travel to the driver.
@@ -13,6 +14,8 @@ local disk); only folder names travel to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "commits"
@@ -29,22 +32,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_runs(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the committed runs of ``root``, ascending."""
-    folder = f"{root.rstrip('/')}/{COMMITS}"
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
+def _children(fs, path, prefix: str) -> list:
+    if not fs.exists(path):
         return []
-    runs = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("run=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            runs.append(int(name[4:]))
-    return sorted(runs)
+    return [s.getPath() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith(prefix)]
 
 
-def run_path(root: str, part: str, run: int) -> str:
-    return f"{root.rstrip('/')}/{part}/run={run}"
+def committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed runs of ``root`` and the attempt that committed each."""
+    fs, folder = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
+    runs: dict[int, str] = {}
+    for run_dir in _children(fs, folder, "run="):
+        done = sorted(
+            a.getName()[len("attempt="):]
+            for a in _children(fs, run_dir, "attempt=")
+            if fs.exists(a.suffix("/_SUCCESS"))
+        )
+        if done:
+            runs[int(run_dir.getName()[len("run="):])] = done[0]
+    return dict(sorted(runs.items()))
+
+
+def committed_runs(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the committed runs of ``root``, ascending."""
+    return list(committed(spark, root))
 
 
 def next_run(spark: SparkSession, root: str) -> int:
@@ -52,25 +63,41 @@ def next_run(spark: SparkSession, root: str) -> int:
     return (runs[-1] + 1) if runs else 1
 
 
-def write_run(df: DataFrame, root: str, part: str, run: int) -> DataFrame:
-    """Write one part of a run (replacing leftovers of a stopped run) and read it back."""
-    path = run_path(root, part, run)
-    df.write.mode("overwrite").parquet(path)
+def new_attempt() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def part_path(root: str, part: str, run: int, attempt: str) -> str:
+    return f"{root.rstrip('/')}/{part}/run={run}/attempt={attempt}"
+
+
+def write_part(df: DataFrame, root: str, part: str, run: int, attempt: str) -> DataFrame:
+    """Write one part of an attempt into its own new folder and read it back."""
+    path = part_path(root, part, run, attempt)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def commit_run(df: DataFrame, root: str, run: int) -> None:
-    """Commit ``run`` by writing its commit record (``df``) last."""
-    df.write.mode("overwrite").parquet(run_path(root, COMMITS, run))
+def commit_run(df: DataFrame, root: str, run: int, attempt: str) -> None:
+    """Commit ``attempt`` as run ``run`` by writing its commit record (``df``) last."""
+    df.write.mode("errorifexists").parquet(part_path(root, COMMITS, run, attempt))
+
+
+def committed_paths(spark: SparkSession, root: str, part: str) -> list[str]:
+    """Folders of ``part`` written by the committed attempts, in run order."""
+    return [part_path(root, part, r, a) for r, a in committed(spark, root).items()]
 
 
-def read_committed(spark: SparkSession, root: str, part: str, schema: str | None = None) -> DataFrame | None:
+def read_committed(spark: SparkSession, root: str, part: str) -> DataFrame | None:
     """Union of ``part`` over all committed runs, or None when nothing is committed."""
-    runs = committed_runs(spark, root)
-    if not runs:
-        return None
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*[run_path(root, part, r) for r in runs])
+    paths = committed_paths(spark, root, part)
+    return spark.read.parquet(*paths) if paths else None
+
+
+def read_last_committed(spark: SparkSession, root: str, part: str) -> DataFrame | None:
+    """``part`` as written by the last committed run, or None."""
+    paths = committed_paths(spark, root, part)
+    return spark.read.parquet(paths[-1]) if paths else None
 
 
 def read_commits(spark: SparkSession, root: str) -> DataFrame | None:
@@ -85,10 +112,8 @@ def write_once(df: DataFrame, path: str) -> None:
     into place after the write job has committed. On failure the staging folder
     (and only it) is removed, so no partial output is left behind.
     """
-    import uuid
-
     spark = df.sparkSession
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    staging = f"{path.rstrip('/')}.staging-{new_attempt()}"
     fs, target = _fs(spark, path)
     if fs.exists(target):
         raise FileExistsError(path)

@@ -30,7 +30,16 @@ from loglens.sources.actions import parse_actions, quarantine_actions
 from loglens.sources.ads import parse_ads
 from loglens.sources.dwell import parse_dwell
 from loglens.sources.reports import triage
-from loglens.sources.store import commit_run, committed_runs, read_committed, run_path, write_run
+from loglens.sources.store import (
+    commit_run,
+    committed,
+    committed_paths,
+    new_attempt,
+    part_path,
+    read_committed,
+    read_last_committed,
+    write_part,
+)
 from loglens.sources.text import words
 
 LINE_SCHEMA = "line_id bigint, file_name string, value string"
@@ -68,17 +77,18 @@ def publish_snapshots(
     """Run a streaming aggregate in complete mode; publish ``finish(result)`` after every batch."""
 
     def handle(result: DataFrame, batch_id: int) -> None:
-        run = batch_id + 1
-        write_run(finish(result) if finish else result, out_root, SNAPSHOT, run)
-        commit_run(_marker(result, run), out_root, run)
+        run, attempt = batch_id + 1, new_attempt()
+        if run in committed(result.sparkSession, out_root):
+            return
+        write_part(finish(result) if finish else result, out_root, SNAPSHOT, run, attempt)
+        commit_run(_marker(result, run), out_root, run, attempt)
 
     return _start(aggregate, handle, checkpoint, "complete", trigger)
 
 
 def latest_snapshot(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The most recently published result of :func:`publish_snapshots`."""
-    runs = committed_runs(spark, out_root)
-    return spark.read.parquet(run_path(out_root, SNAPSHOT, runs[-1])) if runs else None
+    return read_last_committed(spark, out_root, SNAPSHOT)
 
 
 def append_parts(
@@ -91,12 +101,14 @@ def append_parts(
     """Append ``part(batch)`` for each named part per micro-batch, then commit the batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run = batch_id + 1
+        run, attempt = batch_id + 1, new_attempt()
+        if run in committed(batch.sparkSession, out_root):
+            return
         batch.persist()
         try:
             for name, build in parts.items():
-                write_run(build(batch), out_root, name, run)
-            commit_run(_marker(batch, run), out_root, run)
+                write_part(build(batch), out_root, name, run, attempt)
+            commit_run(_marker(batch, run), out_root, run, attempt)
         finally:
             batch.unpersist()
 
@@ -187,15 +199,16 @@ def daily_category_counts(
     counts = sum_kinds(events.withWatermark("_day", f"{late_days + 1} days"), ["_day", "date", "category_id"])
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        run = batch_id + 1
+        run, attempt = batch_id + 1, new_attempt()
         spark = updates.sparkSession
+        if run in committed(spark, out_root):
+            return
         changed = updates.select("date", "category_id", "clicks", "orders", "pays")
-        done = [r for r in committed_runs(spark, out_root) if r < run]
-        if done:
-            previous = spark.read.parquet(run_path(out_root, SNAPSHOT, done[-1]))
+        previous = read_last_committed(spark, out_root, SNAPSHOT)
+        if previous is not None:
             changed = previous.join(changed, ["date", "category_id"], "left_anti").unionByName(changed)
-        write_run(changed, out_root, SNAPSHOT, run)
-        commit_run(_marker(updates, run), out_root, run)
+        write_part(changed, out_root, SNAPSHOT, run, attempt)
+        commit_run(_marker(updates, run), out_root, run, attempt)
 
     return _start(counts, handle, checkpoint, "update", trigger)
 
@@ -219,29 +232,30 @@ def page_conversion(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run = batch_id + 1
+        run, attempt = batch_id + 1, new_attempt()
         spark = batch.sparkSession
-        done = [r for r in committed_runs(spark, out_root) if r < run]
+        if run in committed(spark, out_root):
+            return
+        stored = f"{out_root}/lines"
+        done = committed_paths(spark, out_root, "lines")
         parsed = parse_actions(batch).select("session_id", "action_time", "line_id", "page_id")
         bucket = F.pmod(F.xxhash64("session_id"), F.lit(session_buckets)).cast("int")
-        stored = f"{out_root}/lines"
-        bucketed = parsed.withColumn("_b", bucket).repartition("_b")
-        bucketed.write.mode("overwrite").partitionBy("_b").parquet(run_path(out_root, "lines", run))
-        table = spark.read.parquet(stored)
-        new = table.filter(F.col("run") == F.lit(run))
+        path = part_path(out_root, "lines", run, attempt)
+        parsed.withColumn("_b", bucket).repartition("_b").write.mode("errorifexists").partitionBy("_b").parquet(path)
+        new = spark.read.parquet(path)
         touched = [r[0] for r in new.select("_b").distinct().collect()]
         sessions = new.select("session_id").distinct()
         if done and touched:
-            old = table.filter(F.col("run").isin(done) & F.col("_b").isin(touched))
-            old = old.join(sessions, "session_id", "left_semi")
+            old = spark.read.option("basePath", stored).parquet(*done).filter(F.col("_b").isin(touched))
+            old = old.select("session_id", "action_time", "line_id", "page_id").join(sessions, "session_id", "left_semi")
         else:
-            old = new.limit(0)
-        old, new = old.drop("_b", "run"), new.drop("_b", "run")
+            old = new.select("session_id", "action_time", "line_id", "page_id").limit(0)
+        new = new.select("session_id", "action_time", "line_id", "page_id")
         before = page_pair_counts(page_successors(old)).withColumn("n", -F.col("n"))
         after = page_pair_counts(page_successors(old.unionByName(new)))
         delta = before.unionByName(after).groupBy("page_id", "next_page_id").agg(F.sum("n").alias("n"))
-        write_run(delta.filter(F.col("n") != 0), out_root, "pairs", run)
-        commit_run(_marker(batch, run), out_root, run)
+        write_part(delta.filter(F.col("n") != 0), out_root, "pairs", run, attempt)
+        commit_run(_marker(batch, run), out_root, run, attempt)
 
     return _start(lines, handle, checkpoint, "append", trigger)
 

@@ -47,7 +47,7 @@ def test_incremental_load_survives_a_stopped_run(spark, monkeypatch):
     calls = {"n": 0}
     original = incremental.commit_run
 
-    def failing_commit(df, r, run):
+    def failing_commit(df, r, run, attempt):
         calls["n"] += 1
         raise RuntimeError("stopped before commit")
 
@@ -89,9 +89,30 @@ def test_write_once_leaves_nothing_on_failure(spark):
 
 def test_committed_runs_ignore_uncommitted_parts(spark):
     root = _fresh_root()
-    store.write_run(spark.range(2), root, "part", 1)
+    store.write_part(spark.range(2), root, "part", 1, "first")
     assert store.committed_runs(spark, root) == []
     assert store.read_committed(spark, root, "part") is None
-    store.commit_run(spark.range(1), root, 1)
-    assert store.committed_runs(spark, root) == [1]
-    assert store.read_committed(spark, root, "part").count() == 2
+    store.write_part(spark.range(3), root, "part", 1, "second")
+    store.commit_run(spark.range(1), root, 1, "second")
+    assert store.committed(spark, root) == {1: "second"}
+    assert store.read_committed(spark, root, "part").count() == 3
+    with pytest.raises(Exception):
+        store.write_part(spark.range(3), root, "part", 1, "second")
+
+
+def test_stopped_attempt_leaves_its_files(spark, monkeypatch):
+    root = _fresh_root()
+    lines = _lines(spark, [("2025-03-01", DAY1)])
+
+    def failing_commit(df, r, run, attempt):
+        raise RuntimeError("stopped before commit")
+
+    original = incremental.commit_run
+    monkeypatch.setattr(incremental, "commit_run", failing_commit)
+    with pytest.raises(RuntimeError):
+        incremental.load_new_action_files(lines, root)
+    monkeypatch.setattr(incremental, "commit_run", original)
+    incremental.load_new_action_files(lines, root)
+    attempts = os.listdir(os.path.join(root, "typed", "run=1"))
+    assert len(attempts) == 2
+    assert rows(incremental.loaded_actions(spark, root)) == rows(parse_actions(lines))
