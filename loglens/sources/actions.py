@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +59,22 @@ def _id_list(i: int) -> Column:
     return F.when(raw != F.lit("null"), split_fields(raw, ","))
 
 
+_EXPRESSIONS: dict[tuple[int, str], object] = {}
+
+
+def _once(name: str, build):
+    """Build a column expression once per SparkContext; expressions are immutable trees."""
+    key = (id(SparkContext._active_spark_context), name)
+    if key not in _EXPRESSIONS:
+        _EXPRESSIONS[key] = build()
+    return _EXPRESSIONS[key]
+
+
 def _typed_columns() -> list[Column]:
+    return list(_once("typed", _build_typed_columns))
+
+
+def _build_typed_columns() -> list[Column]:
     return [
         F.col("line_id"),
         _field(0).alias("date"),
@@ -78,6 +94,10 @@ def _typed_columns() -> list[Column]:
 
 
 def _valid() -> Column:
+    return _once("valid", _build_valid)
+
+
+def _build_valid() -> Column:
     ok = F.size("_f") >= F.lit(ACTION_FIELDS)
     for i in INTEGER_FIELDS:
         ok = ok & is_integer(_field(i))
