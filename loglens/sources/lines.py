@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.text import strip_cr
 
 LINE_COLUMNS = ("line_id", "file_name", "value")
 
@@ -68,7 +67,3 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
         F.col("value"),
     )
 
-
-def with_text(lines: DataFrame) -> DataFrame:
-    """Add ``text``: the value after the CR rule."""
-    return lines.withColumn("text", strip_cr("value"))
