@@ -49,7 +49,12 @@ def dwell_over_threshold(lines: DataFrame, needle: str = NEEDLE, threshold: int
     """Totals strictly above ``threshold`` over valid lines containing ``needle`` anywhere."""
     kept = lines.filter(_contains(needle))
     totals = parse_dwell(kept).groupBy("name").agg(F.sum(F.col("minutes").cast("bigint")).alias("total"))
-    return totals.filter(F.col("total") > F.lit(threshold))
+    return filter_above(totals, "total", threshold)
+
+
+def filter_above(df: DataFrame, column: str, threshold: int) -> DataFrame:
+    """Rows whose aggregate ``column`` is strictly greater than ``threshold`` (a HAVING clause)."""
+    return df.filter(F.col(column) > F.lit(threshold))
 
 
 def total_quantiles(lines: DataFrame, quantiles: Sequence[float] = QUANTILES, accuracy: int = 10000) -> DataFrame:

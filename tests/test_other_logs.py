@@ -103,3 +103,10 @@ def test_latest_reports_keep_largest_line(spark):
     lines = line_table(spark, REPORTS + ['{"md5":"a","sha1":"z","sha256":"c","scans":{}}'])
     got = rows(reports.latest_reports(lines))
     assert got == [("a", 11, hashlib.md5(b"a+z+c").hexdigest()), ("y", 9, hashlib.md5(b"y+b+c").hexdigest())]
+
+
+def test_remainder_groups_on_any_dataframe(spark):
+    from loglens.plans.numbers import remainder_groups
+
+    df = spark.createDataFrame([(1,), (2,), (3,), (4,)], "n bigint")
+    assert rows(remainder_groups(df, "n", 2)) == [(0, [2, 4]), (1, [1, 3])]
