@@ -5,7 +5,7 @@ for; callers on a cluster usually pass their own session instead.
 ``shared_dir`` returns a folder for job state (checkpoints, stored tables):
 it is taken from ``spark.checkpoint.dir`` so it lies on the cluster's shared
 storage; only when that is unset (a local run or a test) a fresh local folder
-is made and set.
+is made and set (local mode only).
 """
 
 from __future__ import annotations
@@ -36,10 +36,17 @@ def build_session(master: str | None = None, app_name: str = "loglens", shuffle_
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one is made only when none is set."""
+    """The session's checkpoint folder.
+
+    When none is set, a local-mode session (one machine) gets a fresh local
+    folder; any other session fails, since state on one machine's disk would
+    not survive the loss of that machine.
+    """
     current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="loglens-")
     spark.conf.set(CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)
