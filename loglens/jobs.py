@@ -196,6 +196,11 @@ def session_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.session_paths(_actions(spark, tables_dir))
 
 
+def session_path_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages of each session per minute, in session order."""
+    return sessions.session_path_segments(_actions(spark, tables_dir))
+
+
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per session."""
     return sessions.session_summary(_actions(spark, tables_dir))

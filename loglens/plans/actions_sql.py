@@ -348,3 +348,8 @@ SELECT line_id, f[1] AS date, i1 AS user_id, f[3] AS session_id, i3 AS page_id,
        ELSE string_split(rtrim(f[12], ','), ',') END AS pay_product_ids,
   i12 AS city_id, valid
 FROM ints"""
+
+SESSION_PATH_SEGMENTS = ACTION_ROWS + """
+SELECT session_id, coalesce(left(action_time, 16), '') AS segment,
+  list(page_id ORDER BY action_time, line_id) AS pages
+FROM actions GROUP BY 1, 2"""

@@ -43,6 +43,22 @@ def session_paths(actions: DataFrame) -> DataFrame:
     return ordered_list(actions, "session_id", "action_time", ["line_id"], "page_id", "pages")
 
 
+def session_path_segments(actions: DataFrame, bucket_chars: int = 16) -> DataFrame:
+    """The session paths cut into one row per session and minute of ``action_time``.
+
+    ``session_id, segment, pages``: ``segment`` is the time prefix (default
+    ``yyyy-MM-dd HH:mm``); the pages of a segment are in session order, and
+    concatenating a session's segments in ``segment`` order gives its whole
+    path. No row grows with the length of a session, so a crawler session is
+    spread over many rows and tasks.
+    """
+    segmented = actions.withColumn("segment", F.coalesce(F.substring("action_time", 1, bucket_chars), F.lit("")))
+    entries = F.sort_array(F.collect_list(F.struct("action_time", "line_id", "page_id")))
+    return segmented.groupBy("session_id", "segment").agg(entries.alias("_e")).select(
+        "session_id", "segment", F.transform(F.col("_e"), lambda x: x["page_id"]).alias("pages")
+    )
+
+
 def search_click_through(actions: DataFrame) -> DataFrame:
     """Per keyword: searches, those immediately followed by a click in the session, and the rate."""
     cols = actions.select("line_id", "session_id", "action_time", "search_keyword", "click_category_id")

@@ -37,6 +37,7 @@ CASES = {
     "session_summary": (jobs.session_summary, sql.SESSION_SUMMARY),
     "session_length_distribution": (jobs.session_length_distribution, sql.SESSION_LENGTH_DISTRIBUTION),
     "session_paths": (jobs.session_paths, sql.SESSION_PATHS),
+    "session_path_segments": (jobs.session_path_segments, sql.SESSION_PATH_SEGMENTS),
     "search_click_through": (jobs.search_click_through, sql.SEARCH_CLICK_THROUGH),
     "hourly_kind_counts": (jobs.hourly_kind_counts, sql.HOURLY_KIND_COUNTS),
     "top_search_keywords": (jobs.top_search_keywords, sql.TOP_SEARCH_KEYWORDS),

@@ -86,3 +86,13 @@ def test_read_modes(spark):
         load_dwell(dwell_lines, "FAILFAST").collect()
     with pytest.raises(ValueError):
         load_actions(lines, "LENIENT")
+
+
+def test_path_segments_concatenate_to_session_paths(actions):
+    from loglens.plans import sessions
+
+    whole = {r.session_id: r.pages for r in sessions.session_paths(actions).collect()}
+    pieces: dict[str, list] = {}
+    for r in sorted(sessions.session_path_segments(actions).collect(), key=lambda r: (r.session_id, r.segment)):
+        pieces.setdefault(r.session_id, []).extend(r.pages)
+    assert pieces == whole
