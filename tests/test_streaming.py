@@ -51,3 +51,57 @@ def test_streams_restart_and_match_batch_results(spark):
     assert rows(jobs.latest_snapshot(spark, f"{root}/out-counts")) == rows(categories.category_counts(actions))
     assert rows(jobs.read_parts(spark, f"{root}/out-load", "typed")) == rows(actions)
     assert rows(jobs.latest_snapshot(spark, f"{root}/out-daily")) == rows(categories.daily_category_counts(actions))
+
+
+def _arrive(spark, folder, name, start_id, values):
+    data = [(start_id + i, "logs/part-0.log", v) for i, v in enumerate(values)]
+    spark.createDataFrame(data, jobs.LINE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, name))
+
+
+def _run_twice(spark, root, landing, start, first, second):
+    out, checkpoint = f"{root}/out", f"{root}/ck"
+    _arrive(spark, landing, "a", 1, first)
+    start(jobs.line_stream(spark, landing, 1), out, checkpoint, trigger=ONCE).awaitTermination()
+    _arrive(spark, landing, "b", 1000, second)
+    start(jobs.line_stream(spark, landing, 1), out, checkpoint, trigger=ONCE).awaitTermination()
+    return out
+
+
+def test_text_dwell_ad_and_report_streams(spark):
+    from loglens.plans import ads, dwell, reports, words
+
+    cases = [
+        (jobs.word_count, ["a b", "b  c"], ["a", ""], words.word_count, jobs.latest_snapshot),
+        # Made-up names and visit minutes.
+        (jobs.dwell_over_threshold, ["ann,female,100", "bob,male,200"], ["ann,female,30", "femaleish,male,121"],
+         dwell.dwell_over_threshold, jobs.latest_snapshot),
+        (jobs.top_ads_per_city, ["t p c u 1", "t p c u 2"], ["t p c u 2", "t p d u 9"], ads.top_ads_per_city,
+         jobs.latest_snapshot),
+        # Made-up report lines.
+        (jobs.report_triage, ['{"md5":"a","sha1":"b","sha256":"c","scans":{}}', "[1]"], ["{bad", ""],
+         reports.report_triage, lambda s, out: jobs.read_parts(s, out, "status")),
+    ]
+    for start, first, second, batch_job, read in cases:
+        root = tempfile.mkdtemp(prefix="stream-case-")
+        out = _run_twice(spark, root, os.path.join(root, "landing"), start, first, second)
+        everything = spark.createDataFrame(
+            [(1 + i, "logs/part-0.log", v) for i, v in enumerate(first)]
+            + [(1000 + i, "logs/part-0.log", v) for i, v in enumerate(second)],
+            jobs.LINE_SCHEMA,
+        )
+        assert rows(read(spark, out)) == rows(batch_job(everything))
+
+
+def test_hot_categories_and_page_visits_streams(spark):
+    for start, batch_job in (
+        (jobs.hot_categories, lambda a: categories.hot_categories(a)),
+        (jobs.page_visits, lambda a: funnel.page_visits(a)),
+    ):
+        root = tempfile.mkdtemp(prefix="stream-case-")
+        out = _run_twice(spark, root, os.path.join(root, "landing"), start, LOG[:5], LOG[5:])
+        everything = spark.createDataFrame(
+            [(1 + i, "logs/part-0.log", v) for i, v in enumerate(LOG[:5])]
+            + [(1000 + i, "logs/part-0.log", v) for i, v in enumerate(LOG[5:])],
+            jobs.LINE_SCHEMA,
+        )
+        assert rows(jobs.latest_snapshot(spark, out)) == rows(batch_job(parse_actions(everything)))
