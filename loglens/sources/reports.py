@@ -119,8 +119,12 @@ def triage(lines: DataFrame) -> DataFrame:
 
 
 def parse_reports(lines: DataFrame) -> DataFrame:
-    """Every line with its status and members: the input of all report analyses."""
-    parsed = lines.select("line_id", inspect_report(F.col("value")).alias("_r"))
+    """Every line with its status and members: the input of all report analyses.
+
+    The parsed struct is produced through a one-element ``explode``, so a later
+    filter on the status stays above it and each line is parsed exactly once.
+    """
+    parsed = lines.select("line_id", F.explode(F.array(inspect_report(F.col("value")))).alias("_r"))
     return parsed.select("line_id", "_r.*")
 
 

@@ -57,6 +57,8 @@ def test_needle_filter_reaches_the_scan(spark, data_root):
 
 
 def test_reports_use_one_arrow_udf(spark, data_root):
-    text = plan(jobs.report_fingerprints(spark, _dir(data_root)))
-    assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
+    for job in (jobs.report_fingerprints, jobs.engine_detection_counts, jobs.duplicate_reports):
+        text = plan(job(spark, _dir(data_root)))
+        assert len(re.findall(r"^\(\d+\) ArrowEvalPython", text, re.M)) == 1
+        assert "BatchEvalPython" not in text
     assert os.path.basename(_dir(data_root)) == "sf0.001"
