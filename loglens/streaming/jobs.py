@@ -190,29 +190,55 @@ def daily_category_counts(
 ) -> StreamingQuery:
     """Per-day category counts, each day kept open for lines up to ``late_days`` late.
 
-    The event time is the start of the recorded day, so the watermark delay is
-    ``late_days + 1`` days: a line recorded on day D arriving on day D + late_days
-    is still counted. Updated rows are merged into the published snapshot.
+    The event time is the start of the recorded day, but never later than the
+    day of the folder the line arrived in (``dt=`` in its file name): a damaged
+    future date cannot push the watermark ahead and make later lines look late.
+    The watermark delay is ``late_days + 1`` days, so a line recorded on day D
+    and arriving on day D + late_days is still counted. Updated rows are merged
+    into the published snapshot, read back with :func:`daily_counts_result`.
     """
-    actions = parse_actions(lines).withColumn("_day", F.to_timestamp(F.col("date"), "yyyy-MM-dd"))
+    arrival = F.to_timestamp(F.regexp_extract(F.col("file_name"), r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")
+    actions = parse_actions(lines, keep=["file_name"]).withColumn(
+        "_day", F.least(F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd")), arrival)
+    )
     events = kind_events(actions, exclusive=True, keep=["_day", "date"])
     counts = sum_kinds(events.withWatermark("_day", f"{late_days + 1} days"), ["_day", "date", "category_id"])
+    keys = ["_day", "date", "category_id"]
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         run, attempt = batch_id + 1, new_attempt()
         spark = updates.sparkSession
         if run in committed(spark, out_root):
             return
-        changed = updates.select("date", "category_id", "clicks", "orders", "pays")
+        changed = updates.select(*keys, "clicks", "orders", "pays")
         previous = read_last_committed(spark, out_root, SNAPSHOT)
         if previous is not None:
-            changed = previous.join(changed, ["date", "category_id"], "left_anti").unionByName(changed)
+            changed = _merge(previous, changed, keys)
         write_part(changed, out_root, SNAPSHOT, run, attempt)
         commit_run(_marker(updates, run), out_root, run, attempt)
 
     return _start(counts, handle, checkpoint, "update", trigger)
 
 
+def _merge(previous: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
+    """``previous`` rows whose key was not updated, plus the updated rows (NULL-safe keys)."""
+    condition = None
+    for k in keys:
+        test = previous[k].eqNullSafe(changed[k])
+        condition = test if condition is None else condition & test
+    return previous.join(changed, condition, "left_anti").unionByName(changed)
+
+
+def daily_counts_result(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """The published daily category counts, summed per (date, category)."""
+    snapshot = read_last_committed(spark, out_root, SNAPSHOT)
+    if snapshot is None:
+        return None
+    return snapshot.groupBy("date", "category_id").agg(
+        F.sum("clicks").alias("clicks"), F.sum("orders").alias("orders"), F.sum("pays").alias("pays")
+    )
+
+
 def page_conversion(
     lines: DataFrame,
     out_root: str,

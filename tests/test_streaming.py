@@ -50,7 +50,7 @@ def test_streams_restart_and_match_batch_results(spark):
     assert rows(jobs.conversion_result(spark, f"{root}/out-conversion")) == rows(funnel.page_conversion(actions))
     assert rows(jobs.latest_snapshot(spark, f"{root}/out-counts")) == rows(categories.category_counts(actions))
     assert rows(jobs.read_parts(spark, f"{root}/out-load", "typed")) == rows(actions)
-    assert rows(jobs.latest_snapshot(spark, f"{root}/out-daily")) == rows(categories.daily_category_counts(actions))
+    assert rows(jobs.daily_counts_result(spark, f"{root}/out-daily")) == rows(categories.daily_category_counts(actions))
 
 
 def _arrive(spark, folder, name, start_id, values):
@@ -105,3 +105,18 @@ def test_hot_categories_and_page_visits_streams(spark):
             jobs.LINE_SCHEMA,
         )
         assert rows(jobs.latest_snapshot(spark, out)) == rows(batch_job(parse_actions(everything)))
+
+
+def test_future_date_does_not_close_earlier_days(spark):
+    root = tempfile.mkdtemp(prefix="stream-future-")
+    landing = os.path.join(root, "landing")
+    # Made-up lines: a damaged far-future date arrives first, an on-time line later.
+    future = "2099-01-01_1_s1_1_2099-01-01 10:00:00_null_7_70_null_null_null_null_3"
+    normal = "2025-03-01_1_s2_1_2025-03-01 10:00:00_null_8_80_null_null_null_null_3"
+    for name, start_id, value in (("a", 1, future), ("b", 2, normal)):
+        data = [(start_id, "actions/dt=2025-03-01/part-0.log", value)]
+        spark.createDataFrame(data, jobs.LINE_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
+        q = jobs.daily_category_counts(jobs.line_stream(spark, landing, 1), f"{root}/out", f"{root}/ck", trigger=ONCE)
+        q.awaitTermination()
+    got = rows(jobs.daily_counts_result(spark, f"{root}/out"))
+    assert got == [("2025-03-01", "8", 1, 0, 0), ("2099-01-01", "7", 1, 0, 0)]
