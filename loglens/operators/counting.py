@@ -50,15 +50,17 @@ def kind_events(
 
     ``click``/``order``/``pay`` decide the kinds of a line; ``click_id``,
     ``order_ids`` and ``pay_ids`` name the ids that are counted and default to
-    the same columns (products are counted by category-decided kinds).
+    the same columns (products are counted by category-decided kinds). An
+    absent (NULL) id counts nothing.
     """
     click_id = click_id or click
     order_ids = order_ids or order
     pay_ids = pay_ids or pay
     keep_cols = [F.col(c) for c in keep]
+    clicked = F.filter(F.array(F.col(click_id).cast("string")), lambda x: x.isNotNull())
     if exclusive:
         ids = (
-            F.when(F.col(click).isNotNull(), F.array(F.col(click_id).cast("string")))
+            F.when(F.col(click).isNotNull(), clicked)
             .when(F.col(order).isNotNull(), F.col(order_ids))
             .when(F.col(pay).isNotNull(), F.col(pay_ids))
         )
@@ -77,7 +79,7 @@ def kind_events(
         )
 
     events = F.concat(
-        tagged(F.array(F.col(click_id).cast("string")), F.col(click).isNotNull(), CLICK),
+        tagged(clicked, F.col(click).isNotNull(), CLICK),
         tagged(F.col(order_ids), F.col(order).isNotNull(), ORDER),
         tagged(F.col(pay_ids), F.col(pay).isNotNull(), PAY),
     )

@@ -149,7 +149,8 @@ FROM cc QUALIFY rank <= 10"""
 
 HOT_PRODUCTS = ACTION_ROWS + """
 , ev AS (
-  SELECT click_product_text AS product_id, 0 AS kind FROM actions WHERE click_category_id IS NOT NULL
+  SELECT click_product_text AS product_id, 0 AS kind FROM actions
+  WHERE click_category_id IS NOT NULL AND click_product_text <> '-1'
   UNION ALL
   SELECT unnest(order_product_ids), 1 FROM actions
   WHERE click_category_id IS NULL AND order_category_ids IS NOT NULL AND order_product_ids IS NOT NULL

@@ -81,7 +81,12 @@ def city_hot_categories(actions: DataFrame, k: int = 10) -> DataFrame:
 
 
 def hot_products(actions: DataFrame, k: int = 10, click_product: str = "click_product_text") -> DataFrame:
-    """Top k products, kinds decided by the category fields, ids counted as written text."""
+    """Top k products, kinds decided by the category fields, ids counted as written text.
+
+    A click whose product field holds the absent marker ``-1`` counts no product.
+    """
+    raw = F.col(click_product)
+    actions = actions.withColumn(click_product, F.when(raw != F.lit("-1"), raw))
     events = kind_events(
         actions,
         exclusive=True,

@@ -145,3 +145,14 @@ def test_empty_input_gives_empty_results_with_schema(spark):
     assert categories.hot_categories(acts).count() == 0
     assert funnel.page_conversion(acts).columns == ["from_page", "to_page", "transitions", "visits", "rate"]
     assert funnel.page_conversion(acts).count() == 0
+
+
+def test_absent_click_product_counts_no_product(spark):
+    from loglens.sources.actions import parse_actions as parse
+
+    log = [
+        "2024-01-01_1_s1_1_2024-01-01 10:00:00_null_7_-1_null_null_null_null_3",
+        "2024-01-01_1_s1_1_2024-01-01 10:00:01_null_7_070_null_null_null_null_3",
+    ]
+    acts = parse(line_table(spark, log), raw_fields={"click_product_text": 7})
+    assert rows(categories.hot_products(acts)) == [("070", 1, 0, 0, 1)]
