@@ -19,12 +19,18 @@ engine lists and every aggregate are Spark expressions downstream.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The UDFs below travel to the Python workers by value, so the workers need
+# only pandas and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REQUIRED_KEYS = ("md5", "sha1", "sha256", "scans")
 _JSON_SPACE = " \t\n\r"
 
