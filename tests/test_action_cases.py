@@ -13,6 +13,7 @@ from loglens.plans import categories, funnel, sessions
 from loglens.sources.actions import parse_actions, parse_actions_permissive, parse_actions_strict, quarantine_actions
 from tests.helpers import line_table, rows
 
+# A small action log made up for the test.
 LOG = [
     "2024-01-01_1_s1_1_2024-01-01 10:00:00_null_7_70_null_null_null_null_3",
     "2024-01-01_1_s1_3_2024-01-01 10:00:20_null_-1_-1_7,9,9_70,90,91_null_null_3",

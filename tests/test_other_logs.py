@@ -10,6 +10,9 @@ from loglens.sources.dwell import parse_dwell, quarantine_dwell
 from tests.helpers import line_table, rows
 
 
+# The dwell, number, ad and text lines below are made up for the tests.
+
+
 def test_needle_filter_runs_before_parsing(spark):
     lines = line_table(spark, ["ann,female,120", "bea,female,121", "cal,male,500", "femalefan,male,200", "junk"])
     assert rows(dwell.dwell_over_threshold(lines)) == [("bea", 121), ("femalefan", 200)]

@@ -13,6 +13,7 @@ from loglens.sources import store
 from loglens.sources.actions import parse_actions
 from tests.helpers import rows
 
+# Action lines made up for the test, one day per arrival folder.
 DAY1 = [
     "2025-03-01_1_s1_1_2025-03-01 10:00:00_null_7_70_null_null_null_null_3",
     "2025-03-01_1_s1_2_2025-03-01 10:00:10_null_-1_-1_7,9_70,90_null_null_3",
