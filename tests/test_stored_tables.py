@@ -117,3 +117,15 @@ def test_stopped_attempt_leaves_its_files(spark, monkeypatch):
     attempts = os.listdir(os.path.join(root, "typed", "run=1"))
     assert len(attempts) == 2
     assert rows(incremental.loaded_actions(spark, root)) == rows(parse_actions(lines))
+
+
+def test_late_files_are_loaded_once_and_counted_on_their_day(spark):
+    root_load, root_counts = _fresh_root(), _fresh_root()
+    later_first = _lines(spark, [("2025-03-02", DAY2)])
+    both = _lines(spark, [("2025-03-02", DAY2), ("2025-03-01", DAY1)])
+    for arrived in (later_first, both, both):
+        incremental.load_new_action_files(arrived, root_load)
+        incremental.upsert_new_daily_counts(arrived, root_counts)
+    assert rows(incremental.loaded_actions(spark, root_load)) == rows(parse_actions(both))
+    expected = rows(categories.daily_category_counts(parse_actions(both)))
+    assert rows(incremental.current_daily_counts(spark, root_counts)) == expected
