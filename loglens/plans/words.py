@@ -30,12 +30,29 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     return top_k(word_count(lines), [F.desc("n"), F.asc("word")], k).select("word", "n", "rank")
 
 
-def heavy_hitters(lines: DataFrame, share: float = 0.001) -> DataFrame:
-    """Words making up at least ``share`` of all tokens, with their counts as ``estimate``.
+def heavy_hitters(lines: DataFrame, share: float = 0.001, buckets: int | None = None) -> DataFrame:
+    """Words making up at least ``share`` of all tokens, with their exact counts as ``estimate``.
 
-    Counts are exact (the same partial aggregate as :func:`word_count`); the
-    token total is a scalar subquery, evaluated once and used as a literal.
+    Two passes, neither shuffling the whole vocabulary:
+
+    1. Tokens are counted per hash bucket of the word (``buckets`` rows, by
+       default 20 / share). A word with n >= share * T lies in a bucket whose
+       total is >= share * T, and at most 1 / share buckets can reach that,
+       so the heavy-bucket list is small by construction and is broadcast.
+    2. Only tokens in heavy buckets are counted per word (partial aggregate),
+       and words below share * T are dropped.
+
+    The result is exact; only the amount of data counted in pass 2 depends on
+    how light words collide with heavy ones. T is a scalar subquery.
     """
-    counts = word_count(lines)
-    total = counts.select(F.sum("n")).scalar()
-    return counts.filter(F.col("n") >= F.lit(share) * total).select("word", F.col("n").alias("estimate"))
+    n_buckets = buckets or int(round(20 / share))
+    tokens = words(lines).withColumn("_h", F.pmod(F.xxhash64("word"), F.lit(n_buckets)))
+    totals = tokens.groupBy("_h").agg(F.count(F.lit(1)).alias("_c"))
+    cut = F.lit(share) * totals.select(F.sum("_c")).scalar()
+    heavy = totals.filter(F.col("_c") >= cut).select("_h")
+    counts = (
+        tokens.join(F.broadcast(heavy), "_h", "left_semi")
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return counts.filter(F.col("n") >= cut).select("word", F.col("n").alias("estimate"))
