@@ -113,3 +113,16 @@ def test_remainder_groups_on_any_dataframe(spark):
 
     df = spark.createDataFrame([(1,), (2,), (3,), (4,)], "n bigint")
     assert rows(remainder_groups(df, "n", 2)) == [(0, [2, 4]), (1, [1, 3])]
+
+
+def test_heavy_hitters_exact_under_bucket_collisions(spark):
+    from collections import Counter
+
+    text = ["a a a a b c", "a b d e f g", "h i j k a b", "l m n o p q"]
+    lines = line_table(spark, text)
+    counts = Counter(w for line in text for w in line.split(" "))
+    total = sum(counts.values())
+    for share in (0.05, 0.1, 0.2):
+        expected = sorted((w, n) for w, n in counts.items() if n >= share * total)
+        for buckets in (1, 3, 1000):
+            assert rows(words.heavy_hitters(lines, share, buckets)) == expected
