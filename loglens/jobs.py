@@ -284,6 +284,11 @@ def group_by_remainder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbers.group_by_remainder(_lines(spark, tables_dir, "number_lines"), divisor=2)
 
 
+def remainder_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integers of the number log with their signed remainder modulo 2 and copy counts."""
+    return numbers.remainder_value_counts(_lines(spark, tables_dir, "number_lines"), divisor=2)
+
+
 def top_ads_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 3 ads of each city key."""
     return ads.top_ads_per_city(_lines(spark, tables_dir, "ad_lines"), n=3)

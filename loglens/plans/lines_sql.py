@@ -69,6 +69,11 @@ WITH src AS (SELECT {_CR} AS t FROM number_lines),
 nums AS (SELECT TRY_CAST(t AS BIGINT) AS v FROM src WHERE {_integer('t')})
 SELECT CAST(v % 2 AS BIGINT) AS remainder, list(v ORDER BY v) AS members FROM nums GROUP BY 1"""
 
+REMAINDER_VALUE_COUNTS = f"""
+WITH src AS (SELECT {_CR} AS t FROM number_lines),
+nums AS (SELECT TRY_CAST(t AS BIGINT) AS v FROM src WHERE {_integer('t')})
+SELECT CAST(v % 2 AS BIGINT) AS remainder, v AS value, count(*)::BIGINT AS copies FROM nums GROUP BY 1, 2"""
+
 LOAD_AD_LOG = _ADS + """
 SELECT line_id, group_key, ad_id FROM ads"""
 

@@ -22,3 +22,14 @@ def remainder_groups(df: DataFrame, column: str = "value", divisor: int = 2) ->
 def group_by_remainder(lines: DataFrame, divisor: int = 2) -> DataFrame:
     """Integers of the number log bucketed by signed remainder."""
     return remainder_groups(parse_numbers(lines), "value", divisor)
+
+
+def remainder_value_counts(lines: DataFrame, divisor: int = 2) -> DataFrame:
+    """``remainder, value, copies``: the buckets of :func:`group_by_remainder` as counted rows.
+
+    Expanding each value ``copies`` times, in value order, gives a bucket's
+    member list; no row grows with the size of a bucket.
+    """
+    numbers = parse_numbers(lines)
+    remainder = (F.col("value") % F.lit(divisor)).cast("bigint")
+    return numbers.groupBy(remainder.alias("remainder"), "value").agg(F.count(F.lit(1)).alias("copies"))

@@ -18,6 +18,7 @@ CASES = {
     "dwell_lines_containing": (jobs.dwell_lines_containing, sql.DWELL_LINES_CONTAINING),
     "female_dwell_over_threshold": (jobs.female_dwell_over_threshold, sql.FEMALE_DWELL_OVER_THRESHOLD),
     "group_by_remainder": (jobs.group_by_remainder, sql.GROUP_BY_REMAINDER),
+    "remainder_value_counts": (jobs.remainder_value_counts, sql.REMAINDER_VALUE_COUNTS),
     "load_ad_log": (jobs.load_ad_log, sql.LOAD_AD_LOG),
     "top_ads_per_city": (jobs.top_ads_per_city, sql.TOP_ADS_PER_CITY),
     "daily_city_ad_hits": (jobs.daily_city_ad_hits, sql.DAILY_CITY_AD_HITS),
