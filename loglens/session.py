@@ -17,8 +17,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "loglens", shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC time and no web UI."""
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(
+    master: str | None = None,
+    app_name: str = "loglens",
+    shuffle_partitions: int | None = None,
+    rocksdb_state: bool = False,
+) -> SparkSession:
+    """A session with adaptive execution, UTC time and no web UI.
+
+    ``rocksdb_state`` keeps streaming state in RocksDB (on local disk, with
+    changes checkpointed), which holds large running aggregates such as word
+    counts without keeping them on the JVM heap.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -30,6 +43,8 @@ def build_session(master: str | None = None, app_name: str = "loglens", shuffle_
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
