@@ -19,6 +19,9 @@ def _rows(seed: int) -> list[tuple]:
             out.append((session, f"2025-03-01 10:{minute:02d}:{second:02d}", line, rng.randint(1, 9)))
     out.append(("d", None, line + 1, 3))
     out.append(("d", "2025-03-01 10:00:00", line + 2, 4))
+    out.append((None, "2025-03-01 10:00:05", line + 3, 5))
+    out.append((None, "2025-03-01 10:07:00", line + 4, 6))
+    out.append((None, "2025-03-01 10:00:01", line + 5, 7))
     rng.shuffle(out)
     return out
 
