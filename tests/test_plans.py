@@ -62,3 +62,11 @@ def test_reports_use_one_arrow_udf(spark, data_root):
         assert len(re.findall(r"^\(\d+\) ArrowEvalPython", text, re.M)) == 1
         assert "BatchEvalPython" not in text
     assert os.path.basename(_dir(data_root)) == "sf0.001"
+
+
+def test_successor_levels_share_one_parse(spark, data_root):
+    df = jobs.page_conversion(spark, _dir(data_root))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert final.count("Generate explode(array(") == 1
