@@ -165,6 +165,16 @@ def fit_labeller(documents: DataFrame, labels: DataFrame, most: int = TRAINING_D
     return LineLabeller.fit(examples) if len({q for _, q in examples}) == 2 else None
 
 
+def verdict(text: str | None, labeller: LineLabeller | None, content_share: float) -> tuple:
+    """The statistics of :func:`describe`, whether the base rules fail and whether the text is kept."""
+    stats, features, visible = describe(text)
+    failed = stats[0] < FEWEST_WORDS or 100 * stats[4] > MOST_REPEATED_PERCENT * stats[0]
+    kept = not failed
+    if kept and labeller:
+        kept = bool(visible @ labeller.label(features) >= content_share * visible.sum())
+    return *stats, failed, kept
+
+
 def judge(documents: DataFrame, labeller: LineLabeller | None, content_share: float = CONTENT_SHARE) -> DataFrame:
     """Adds ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept`` to ``doc_id``.
 
@@ -177,14 +187,7 @@ def judge(documents: DataFrame, labeller: LineLabeller | None, content_share: fl
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
-                stats, features, visible = describe(text)
-                failed = stats[0] < FEWEST_WORDS or 100 * stats[4] > MOST_REPEATED_PERCENT * stats[0]
-                kept = not failed
-                if kept and labeller:
-                    kept = bool(visible @ labeller.label(features) >= content_share * visible.sum())
-                rows.append((doc_id, *stats, failed, kept))
+            rows = [(i, *verdict(t, labeller, content_share)) for i, t in zip(batch.doc_id, batch.text, strict=True)]
             yield pd.DataFrame(rows, columns=names)
 
     schema = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean"
@@ -195,3 +198,13 @@ def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Statistics and verdict of every document."""
     documents = spark.read.parquet(f"{tables}/documents.parquet")
     return judge(documents, fit_labeller(documents, spark.read.parquet(f"{tables}/labels.parquet")))
+
+
+def keep_good_documents(documents: DataFrame, labeller: LineLabeller | None, content_share: float = CONTENT_SHARE) -> DataFrame:
+    """The rows of ``documents`` that :func:`judge` keeps, all columns unchanged."""
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        return pd.Series([verdict(t, labeller, content_share)[-1] for t in texts], dtype=bool)
+
+    return documents.where(good("text"))

@@ -155,3 +155,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, mo
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest ``doc_id``, all columns unchanged.
+
+    Repeated rows of one id and text count as one document.
+    """
+    first = near_duplicates(documents).where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
+    kept = documents.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    return kept.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
