@@ -7,7 +7,7 @@ codegen and scale with the executors.
 * Split: like the JVM's ``String.split``: leading and inner empty fields are
   kept, trailing empty fields are dropped, a separator-only string gives no
   fields and the empty string gives one empty field.
-* Integer: ``^[+-]?[0-9]+$`` whose value fits a signed 64-bit (or 32-bit)
+* Integer: an optional sign and digits, nothing else, whose value fits a signed 64-bit (or 32-bit)
   integer; no spaces, decimals or exponents.
 """
 
@@ -18,7 +18,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

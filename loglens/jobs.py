@@ -59,6 +59,16 @@ def load_ad_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ad_source.parse_ads(_lines(spark, tables_dir, "ad_lines"))
 
 
+def ad_log_permissive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-empty ad line parsed leniently, with a ``valid`` flag."""
+    return ad_source.parse_ads_permissive(_lines(spark, tables_dir, "ad_lines"))
+
+
+def validate_ad_log_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed ad log, failing on an invalid line when evaluated."""
+    return ad_source.parse_ads_strict(_lines(spark, tables_dir, "ad_lines"))
+
+
 # Categories and products
 
 
@@ -363,3 +373,21 @@ def action_log_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFram
 def page_rank_of_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Damped PageRank of pages under the in-session transition graph."""
     return pagerank.page_rank(_actions(spark, tables_dir))
+
+
+# Visitors
+
+
+def page_stay_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays and seconds spent per page before the next action."""
+    return sessions.page_stay_time(_actions(spark, tables_dir))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each day's new users active again on later days."""
+    return sessions.user_retention(_actions(spark, tables_dir))
+
+
+def category_click_to_order_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories ranked by orders per click in the same session."""
+    return categories.category_click_to_order_rate(_actions(spark, tables_dir))

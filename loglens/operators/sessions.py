@@ -8,15 +8,15 @@ task would have to sort it alone. Instead the order is split in two levels:
    the time text (by default ``yyyy-MM-dd HH:mm``, one minute). A prefix of a
    text is monotone in the text's order, so buckets are ordered like the times
    inside them, and each window partition holds one session-minute.
-2. The first row of each bucket is windowed per session, ordered by bucket.
-   That gives, for every bucket, the first row of the next non-empty bucket of
-   the same session. A session has at most one row per minute of its time
-   span here, however many lines it holds.
+2. The first and last row of each bucket are windowed per session. The last
+   row of a bucket is followed there by the first row of the next non-empty
+   bucket, whatever lies between. A session has at most two rows per minute
+   of its time span here, however many lines it holds.
 
 The last row of a bucket takes its successor from level 2, every other row
-from level 1. Both levels read the same windowed rows (bucket heads are found
-with ``lag``, not a row-number filter), so the shuffle of the lines is shared. Rows keep their order ties through ``tie`` columns (a unique
-column such as ``line_id`` makes the order total).
+from level 1; the two parts are put together by a union, so the lines are
+shuffled once and nothing is joined. Rows keep their order ties through
+``tie`` columns (a unique column such as ``line_id`` makes the order total).
 """
 
 from __future__ import annotations
@@ -45,31 +45,20 @@ def with_successor(
     """
     bucket = F.coalesce(F.substring(F.col(time), 1, bucket_chars), F.lit(""))
     columns = list(dict.fromkeys([*df.columns, session, time, *tie, *carry]))
+    order = [F.col(time), *[F.col(c) for c in tie]]
     rows = df.select(*columns, bucket.alias("_bucket")).repartition(session, "_bucket")
-    within = Window.partitionBy(session, "_bucket").orderBy(F.col(time), *[F.col(c) for c in tie])
-    rows = rows.select(
-        "*",
-        *[F.lead(F.col(c)).over(within).alias(f"_in_{c}") for c in carry],
-        F.lead(F.lit(True)).over(within).isNotNull().alias("_has_in"),
-        F.lag(F.lit(True)).over(within).isNull().alias("_head"),
-    )
-    across = Window.partitionBy(session).orderBy("_bucket")
-    firsts = rows.filter(F.col("_head")).select(session, "_bucket", *[F.col(c).alias(f"_first_{c}") for c in carry])
-    following = firsts.select(
-        F.col(session).alias("_s"),
-        F.col("_bucket").alias("_b"),
-        *[F.lead(F.col(f"_first_{c}")).over(across).alias(f"_after_{c}") for c in carry],
-        F.lead(F.lit(True)).over(across).isNotNull().alias("_has_after"),
-    ).repartition("_s", "_b")
-    same_bucket = F.col(session).eqNullSafe(F.col("_s")) & F.col("_bucket").eqNullSafe(F.col("_b"))
-    joined = rows.join(following, same_bucket, "left")
-    has_after = F.coalesce(F.col("_has_after"), F.lit(False))
-    out = list(df.columns)
-    nexts = [
-        F.when(F.col("_has_in"), F.col(f"_in_{c}")).when(has_after, F.col(f"_after_{c}")).alias(f"next_{c}")
-        for c in carry
-    ]
-    return joined.select(*out, *nexts, (F.col("_has_in") | has_after).alias("has_next"))
+    within = Window.partitionBy(session, "_bucket").orderBy(*order)
+
+    def with_next(part: DataFrame, window, has_next: str) -> DataFrame:
+        leads = [F.lead(F.col(c)).over(window).alias(f"next_{c}") for c in carry]
+        return part.select("*", *leads, F.lead(F.lit(True)).over(window).isNotNull().alias(has_next))
+
+    nexts = [f"next_{c}" for c in carry]
+    inner = with_next(rows.withColumn("_head", F.lag(F.lit(True)).over(within).isNull()), within, "has_next")
+    ends = inner.filter(F.col("_head") | ~F.col("has_next")).withColumnRenamed("has_next", "_inner").drop(*nexts)
+    outer = with_next(ends, Window.partitionBy(session).orderBy("_bucket", F.desc("_head")), "has_next").filter(~F.col("_inner"))
+    output = [*df.columns, *nexts, "has_next"]
+    return inner.filter(F.col("has_next")).select(*output).unionByName(outer.select(*output))
 
 
 def ordered_list(

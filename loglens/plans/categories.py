@@ -10,10 +10,10 @@ broadcast is the top-k category list, whose size is bounded by k.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.operators.counting import action_kind, kind_events, sum_kinds
+from loglens.operators.counting import CLICK, ORDER, action_kind, kind_events, sum_kinds
 from loglens.operators.ranking import ranked_lists, top_k, top_n_per_group
 
 COUNT_COLUMNS = ("clicks", "orders", "pays")
@@ -143,3 +143,18 @@ def approx_distinct_sessions_per_category(actions: DataFrame, rsd: float = 0.01)
     return clicks.groupBy(F.col("click_category_id").alias("category_id")).agg(
         F.approx_count_distinct("session_id", rsd).alias("sessions")
     )
+
+
+def category_click_to_order_rate(actions: DataFrame) -> DataFrame:
+    """All categories by orders over clicks, counted in the sessions that clicked them.
+
+    ``category_id, clicks, orders, rate, rank``; a session's orders count
+    whether they come before or after its click.
+    """
+    events = kind_events(actions, exclusive=False, keep=["session_id"])
+    per_session = events.groupBy("session_id", "category_id").agg(
+        F.count_if(F.col("kind") == CLICK).alias("clicks"), F.count_if(F.col("kind") == ORDER).alias("orders")
+    )
+    totals = per_session.filter(F.col("clicks") > 0).groupBy("category_id").agg(F.sum("clicks").alias("clicks"), F.sum("orders").alias("orders"))
+    rated = totals.withColumn("rate", F.col("orders") / F.col("clicks"))
+    return rated.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("rate"), F.asc("category_id"))))

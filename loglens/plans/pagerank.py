@@ -54,7 +54,8 @@ def page_rank(
     one small aggregate returns the L1 change over those k steps. The k-step
     map contracts by c = d^k, so the remaining error is at most
     change * c / (1 - c); the loop stops once that is below ``relative_error``
-    times the smallest possible score, (1 - d) / N.
+    times the smallest possible score, (1 - d) / N, and fails if that takes
+    more than ``max_tables`` tables.
     """
     spark = actions.sparkSession
     work = new_state_dir(spark, "page-rank")
@@ -113,4 +114,6 @@ def page_rank(
         scores = current
         if change <= bound:
             break
+    else:
+        raise RuntimeError(f"scores still change by {change:.3g} after {max_tables * steps_per_table} steps")
     return scores.filter(F.col("page_id").isNotNull()).select("page_id", "score")

@@ -8,7 +8,7 @@ use the two-level successor of :mod:`loglens.operators.sessions`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.ranking import top_k
@@ -111,3 +111,40 @@ def top_search_keywords(actions: DataFrame, k: int = 20) -> DataFrame:
 def approx_distinct_users_per_page(actions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per page."""
     return actions.groupBy("page_id").agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+
+
+def page_stay_time(actions: DataFrame) -> DataFrame:
+    """Stays per page, their total and average seconds; a stay lasts until the session's next line.
+
+    Stays that start or end at something other than a calendar time are left
+    out. Every day has 24 hours.
+    """
+
+    def seconds(time: str) -> Column:
+        day = F.unix_date(F.substring(time, 1, 10).try_cast("date")).cast("bigint")
+        hour, minute, second = (F.substring(time, at, 2).try_cast("bigint") for at in (12, 15, 18))
+        written = F.col(time).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
+        return F.when(written, day * 86400 + hour * 3600 + minute * 60 + second)
+
+    cols = actions.select("line_id", "session_id", "action_time", "page_id")
+    steps = with_successor(cols, "session_id", "action_time", ["line_id"], ["action_time"])
+    stays = steps.select("page_id", (seconds("next_action_time") - seconds("action_time")).alias("stay"))
+    per_page = stays.filter(F.col("stay").isNotNull()).groupBy("page_id")
+    return per_page.agg(F.count("stay").alias("stays"), F.sum("stay").alias("seconds"), F.avg("stay").alias("average"))
+
+
+def user_retention(actions: DataFrame) -> DataFrame:
+    """Of the users first seen on a day, how many are active each number of days later.
+
+    ``first_date, days_after, cohort, active, rate``; lines without a calendar
+    date are left out.
+    """
+    day = F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("date").try_cast("date"))
+    days = actions.select("user_id", day.alias("day")).filter(F.col("day").isNotNull()).distinct()
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    active = days.withColumn("first", first).groupBy("first", F.date_diff("day", "first").alias("days_after"))
+    counts = active.agg(F.count(F.lit(1)).alias("active"))
+    cohort = F.max(F.when(F.col("days_after") == 0, F.col("active"))).over(Window.partitionBy("first"))
+    return counts.withColumn("cohort", cohort).select(
+        F.col("first").cast("string").alias("first_date"), "days_after", "cohort", "active", (F.col("active") / F.col("cohort")).alias("rate")
+    )

@@ -63,7 +63,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_KEY} to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="loglens-")
-    spark.conf.set(CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 

@@ -157,3 +157,19 @@ def test_absent_click_product_counts_no_product(spark):
     ]
     acts = parse(line_table(spark, log), raw_fields={"click_product_text": 7})
     assert rows(categories.hot_products(acts)) == [("070", 1, 0, 0, 1)]
+
+
+def test_page_stay_time(actions):
+    got = {r.page_id: (r.stays, r.seconds, r.average) for r in sessions.page_stay_time(actions).collect()}
+    assert got == {1: (4, 18, 4.5), 2: (1, 10, 10.0), 8: (1, 4, 4.0)}
+
+
+def test_user_retention(spark):
+    days = [("2024-02-28", 1), ("2024-02-28", 1), ("2024-03-01", 1), ("2024-02-28", 2), ("2024-03-01", 3), ("2024-02-30", 4), ("later", 1)]
+    got = rows(sessions.user_retention(spark.createDataFrame(days, "date string, user_id long")))
+    assert got == [("2024-02-28", 0, 2, 2, 1.0), ("2024-02-28", 2, 2, 1, 0.5), ("2024-03-01", 0, 1, 1, 1.0)]
+
+
+def test_category_click_to_order_rate(actions):
+    got = [tuple(r) for r in categories.category_click_to_order_rate(actions).orderBy("rank").collect()]
+    assert got == [("10", 1, 1, 1.0, 1), ("7", 3, 1, 1 / 3, 2), ("9", 1, 0, 0.0, 3)]

@@ -80,3 +80,9 @@ def test_integer_rule_32_bit(spark):
 def test_integer_rule_null_is_not_integer(spark):
     df = spark.createDataFrame([(None,)], "v string")
     assert df.select(is_integer("v")).first()[0] is False
+
+
+def test_integer_before_stray_line_ends(spark):
+    """Only one trailing carriage return is dropped from a line."""
+    texts = spark.createDataFrame([("8",), ("8\r",), ("8\n",), ("+8",)], "t string")
+    assert [r[0] for r in texts.select(is_integer("t")).collect()] == [True, False, False, True]

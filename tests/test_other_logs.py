@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import json
 
+import pytest
+
 from loglens.plans import ads, dwell, numbers, reports, words
+from loglens.sources import ads as ad_source
 from loglens.sources.dwell import parse_dwell, quarantine_dwell
 from tests.helpers import line_table, rows
 
@@ -126,3 +129,13 @@ def test_heavy_hitters_exact_under_bucket_collisions(spark):
         expected = sorted((w, n) for w, n in counts.items() if n >= share * total)
         for buckets in (1, 3, 1000):
             assert rows(words.heavy_hitters(lines, share, buckets)) == expected
+
+
+def test_ad_read_modes(spark):
+    lines = line_table(spark, ["1 a b c d", "1 a  b c", "x\ty", "", "1 a b"])
+    got = [tuple(r)[1:] for r in ad_source.parse_ads_permissive(lines).orderBy("line_id").collect()]
+    assert got == [("b", "d", True), ("", "c", True), (None, None, False), ("b", None, False)]
+    with pytest.raises(Exception, match="invalid ad line: line_id="):
+        ad_source.parse_ads_strict(lines).collect()
+    valid = lines.filter("value like '% c%'")
+    assert ad_source.parse_ads_strict(valid).collect() == ad_source.parse_ads(valid).collect()

@@ -7,7 +7,10 @@ import io
 import os
 import re
 
+import pytest
+
 from loglens import jobs
+from loglens.plans import pagerank
 from tests.conftest import tables_dir
 
 
@@ -70,3 +73,17 @@ def test_successor_levels_share_one_parse(spark, data_root):
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final
     assert final.count("Generate explode(array(") == 1
+
+
+def test_successor_shuffles_lines_once_and_joins_nothing(spark, data_root):
+    plan = jobs.page_transitions(spark, tables_dir(data_root, "sf0.001"))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in text and "RoundRobin" not in text
+
+
+def test_page_rank_fails_without_convergence(spark):
+    actions = spark.createDataFrame(
+        [("s", "t1", 1, 1), ("s", "t2", 2, 2), ("s", "t3", 3, 1), ("s", "t4", 4, 3)], "session_id string, action_time string, line_id long, page_id long"
+    )
+    with pytest.raises(RuntimeError, match="still change"):
+        pagerank.page_rank(actions, relative_error=1e-12, steps_per_table=1, max_tables=1)

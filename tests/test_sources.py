@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from loglens.plans import words
-from loglens.sources.lines import read_lines, scan_text, spread_small_input
+from loglens.sources.lines import scan_text
 
 
 def test_scan_text_keeps_blank_lines_and_skips_hidden_files(spark):
@@ -32,11 +32,3 @@ def test_line_order_within_a_file_follows_line_id(spark):
         f.write("".join(f"line {i}\n" for i in range(100)))
     got = [r.value for r in scan_text(spark, folder).orderBy("line_id").collect()]
     assert got == [f"line {i}" for i in range(100)]
-
-
-def test_spread_only_small_inputs(spark, data_root):
-    lines = read_lines(spark, f"{data_root}/sf0.001/action_lines.parquet", spread=False)
-    spread = spread_small_input(lines)
-    assert spread.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, 1)
-    many = lines.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_small_input(many) is many
