@@ -113,8 +113,9 @@ def extract(page: str | None, weights: dict[str, float]) -> str:
 def fit_tag_weights(pages: DataFrame, most: int = TRAINING_PAGES) -> dict[str, float]:
     """Tag weights from at most ``most`` pages with an article element, chosen by a hash of their id."""
     marked = pages.where(F.col("html").contains("<article") & F.col("html").contains("</article>"))
-    chosen = marked.select("html").orderBy(F.xxhash64("page_id"), "page_id").limit(most)
-    return tag_weights([r.html for r in chosen.toLocalIterator()])
+    chosen = marked.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(most)
+    texts = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id", "left_semi")
+    return tag_weights([r.html for r in texts.collect() if r.html])
 
 
 def main_texts(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
