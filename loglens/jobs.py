@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.plans import ads, categories, dwell, funnel, numbers, pagerank, quality, reports, sessions, words
+from loglens.plans import ads, categories, dwell, funnel, numbers, pagerank, products, quality, reports, sessions, words
 from loglens.sources import actions as action_source
 from loglens.sources import ads as ad_source
 from loglens.sources import dwell as dwell_source
-from loglens.sources.lines import read_lines, table_path
+from loglens.sources.lines import read_lines, read_table, table_path
 
 
 def _lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -391,3 +391,46 @@ def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_click_to_order_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories ranked by orders per click in the same session."""
     return categories.category_click_to_order_rate(_actions(spark, tables_dir))
+
+
+def session_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of sessions that reach each funnel step in order."""
+    return funnel.session_funnel(_actions(spark, tables_dir))
+
+
+def crawler_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions too long to be a person's."""
+    return sessions.crawler_sessions(_actions(spark, tables_dir))
+
+
+def order_payment_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that a user ordered and paid for a different number of times."""
+    return products.order_payment_gaps(_actions(spark, tables_dir))
+
+
+def also_bought_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the five others whose buyers overlap most with its own."""
+    return products.also_bought(_actions(spark, tables_dir), n=5)
+
+
+# Reach, rescans and documents
+
+
+def ad_daily_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impressions, people reached and people newly reached per ad and day."""
+    return ads.ad_daily_reach(_lines(spark, tables_dir, "ad_lines"))
+
+
+def report_engine_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each pair of scan engines agrees on a report."""
+    return reports.engine_agreement(_lines(spark, tables_dir, "report_lines"))
+
+
+def sample_verdict_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rescans that changed the verdict on a sample."""
+    return reports.verdict_changes(_lines(spark, tables_dir, "report_lines"))
+
+
+def document_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of each word in each document, for keyword lists and search."""
+    return words.document_word_weights(read_table(spark, tables_dir, "documents"))

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.operators.sessions import with_successor
+from loglens.operators.sessions import MINUTE_PREFIX, with_successor
 
 FUNNEL = (1, 2, 3, 4, 5, 6, 7)
 
@@ -154,3 +154,27 @@ def conversion_report_lines(conversion: DataFrame) -> DataFrame:
         rate_text(F.col("transitions"), F.col("visits")),
     )
     return conversion.select(line.alias("value"))
+
+
+def session_funnel(actions: DataFrame, pages: Sequence[int] = FUNNEL, bucket_chars: int = MINUTE_PREFIX) -> DataFrame:
+    """``step, sessions, share``: sessions that visit the first ``step`` funnel pages in order, others in between allowed.
+
+    Each session-minute is first reduced to a table "step reached before ->
+    step reached after", and a session is the chain of its minutes' tables. A
+    session of any length thus costs one short array per minute.
+    """
+    funnel = F.array(*[F.lit(p).cast("bigint") for p in pages])
+    minute = F.coalesce(F.substring("action_time", 1, bucket_chars), F.lit(""))
+    visit = F.when(F.array_contains(funnel, F.col("page_id")), F.struct("action_time", "line_id", "page_id"))
+    minutes = actions.groupBy("session_id", minute.alias("minute")).agg(F.sort_array(F.collect_list(visit)).alias("visits"))
+
+    def advance(step: Column, visit: Column) -> Column:
+        return F.when(F.get(funnel, step) == visit["page_id"], step + 1).otherwise(step)
+
+    after = F.transform(F.sequence(F.lit(0), F.lit(len(pages))), lambda before: F.aggregate("visits", before, advance))
+    tables = F.sort_array(F.collect_list(F.when(F.size("visits") > 0, F.struct("minute", after.alias("after")))))
+    reached = F.aggregate(tables, F.lit(0), lambda step, table: F.get(table["after"], step))
+    sessions = minutes.groupBy("session_id").agg(reached.alias("reached"))
+    counts = sessions.agg(F.count(F.lit(1)).alias("total"), *[F.count_if(F.col("reached") >= s).alias(f"s{s}") for s in range(1, len(pages) + 1)])
+    steps = [F.struct(F.lit(s).alias("step"), F.col(f"s{s}").alias("sessions"), F.try_divide(f"s{s}", "total").alias("share")) for s in range(1, len(pages) + 1)]
+    return counts.select(F.inline(F.array(*steps)))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.operators.sessions import with_successor
 from loglens.sources.reports import fingerprint, parse_reports, triage
 
 
@@ -85,3 +86,31 @@ def latest_per_md5(prints: DataFrame) -> DataFrame:
     """Keep the row with the largest ``line_id`` per ``md5`` (a partial aggregate, not a window)."""
     best = F.max_by(F.struct("line_id", "fingerprint"), F.col("line_id"))
     return prints.groupBy("md5").agg(best.alias("_b")).select("md5", "_b.line_id", "_b.fingerprint")
+
+
+def engine_agreement(lines: DataFrame) -> DataFrame:
+    """Per pair of engines in the same ok report: reports listing both, those with equal verdicts, and their share.
+
+    Pairs are formed inside one report (some dozens of engines) and counted
+    per task before the shuffle.
+    """
+    listed = _usable(lines).filter(F.col("engines").isNotNull()).select(F.array_sort("engines").alias("engines"))
+    first = listed.select("engines", F.posexplode("engines").alias("at", "a"))
+    pairs = first.select("a", F.explode(F.slice("engines", F.col("at") + 2, F.size("engines"))).alias("b"))
+    counts = pairs.groupBy(F.col("a.engine").alias("engine_a"), F.col("b.engine").alias("engine_b")).agg(
+        F.count(F.lit(1)).alias("reports"), F.count_if(F.col("a.detected") == F.col("b.detected")).alias("agreements")
+    )
+    return counts.withColumn("rate", F.col("agreements") / F.col("reports"))
+
+
+def verdict_changes(lines: DataFrame) -> DataFrame:
+    """Reports whose verdict differs from the one before it for the same md5, in order of scan date, then line.
+
+    ``line_id, md5, scan_date, detected``. A sample is detected if any engine flags it.
+    """
+    dated = _usable(lines).filter(F.col("md5_is_text") & F.col("scan_date_is_text") & F.col("engines").isNotNull())
+    verdicts = dated.select("line_id", "md5", "scan_date", F.exists("engines", lambda e: e["detected"]).alias("detected"))
+    steps = with_successor(verdicts, "md5", "scan_date", ["line_id"], ["line_id", "scan_date", "detected"])
+    return steps.filter(F.col("has_next") & (F.col("next_detected") != F.col("detected"))).select(
+        F.col("next_line_id").alias("line_id"), "md5", F.col("next_scan_date").alias("scan_date"), F.col("next_detected").alias("detected")
+    )

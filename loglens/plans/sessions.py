@@ -148,3 +148,19 @@ def user_retention(actions: DataFrame) -> DataFrame:
     return counts.withColumn("cohort", cohort).select(
         F.col("first").cast("string").alias("first_date"), "days_after", "cohort", "active", (F.col("active") / F.col("cohort")).alias("rate")
     )
+
+
+def crawler_sessions(actions: DataFrame, most_hours: int = 24) -> DataFrame:
+    """Sessions active in more than ``most_hours`` different clock hours, longer than people browse in one session.
+
+    ``session_id, user_id, actions, active_hours, first_time, last_time``;
+    ``user_id`` is the smallest of the session.
+    """
+    hours = actions.groupBy("session_id", F.substring("action_time", 1, 13).alias("hour")).agg(
+        F.min("user_id").alias("user_id"), F.count(F.lit(1)).alias("actions"), F.min("action_time").alias("first"), F.max("action_time").alias("last")
+    )
+    sessions = hours.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"), F.sum("actions").alias("actions"), F.count(F.lit(1)).alias("active_hours"),
+        F.min("first").alias("first_time"), F.max("last").alias("last_time"),
+    )
+    return sessions.filter(F.col("active_hours") > most_hours)

@@ -56,3 +56,19 @@ def heavy_hitters(lines: DataFrame, share: float = 0.001, buckets: int | None =
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return counts.filter(F.col("n") >= cut).select("word", F.col("n").alias("estimate"))
+
+
+def document_word_weights(documents: DataFrame) -> DataFrame:
+    """How characteristic each word is of each document: ``doc_id, word, n, documents, weight``.
+
+    The weight is the word's count times the logarithm of all documents with
+    text over those with the word. Null texts count nowhere. Words are counted
+    per document before the join, whose hot words adaptive execution splits.
+    """
+    texts = documents.filter(F.col("text").isNotNull())
+    lines = F.regexp_replace("text", r"\r(\n|\z)", "$1")
+    tokens = texts.select("doc_id", F.explode(F.split(lines, r"[ \n]")).alias("word")).filter(F.col("word") != "")
+    counts = tokens.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    total = texts.agg(F.count(F.lit(1))).scalar()
+    return counts.join(spread, "word").select("doc_id", "word", "n", "documents", (F.col("n") * F.ln(total / F.col("documents"))).alias("weight"))

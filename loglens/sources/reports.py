@@ -9,129 +9,136 @@ as exactly one JSON document with nothing after it:
 * ``parse_failed``      - anything else (bare values, blank lines, broken or
   truncated JSON, a document followed by more text).
 
-A repeated key does not invalidate an object; its last value counts. Spark's
-JSON functions stop at the first complete value and keep the first of repeated
-keys, so this one decision is made by a small Arrow-batched pandas UDF around
-Python's strict ``json`` parser. It returns plain columns; fingerprints,
-engine lists and every aggregate are Spark expressions downstream.
+A repeated key does not invalidate an object; its last value counts.
+
+``from_json`` stops at the end of the first complete value, so each line is
+read twice: as the only element of an array and as the member of an object.
+Text after the document breaks at least one of the two. Objects are read as
+maps, which keep repeated keys and tell a JSON null from an absent member.
 """
 
 from __future__ import annotations
 
-import json
-import sys
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# The UDFs below travel to the Python workers by value, so the workers need
-# only pandas and pyarrow, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from loglens.functions.text import strip_cr
 
 REQUIRED_KEYS = ("md5", "sha1", "sha256", "scans")
-_JSON_SPACE = " \t\n\r"
-
-ENGINE_TYPE = T.StructType([T.StructField("engine", T.StringType()), T.StructField("detected", T.BooleanType())])
-REPORT_TYPE = T.StructType(
-    [T.StructField(name, T.StringType()) for name in ("status", "md5", "sha1", "sha256", "scan_date", "scans")]
-    + [T.StructField("md5_is_text", T.BooleanType()), T.StructField("engines", T.ArrayType(ENGINE_TYPE))]
-)
-
-
-REPORT_COLUMNS = ("status", "md5", "sha1", "sha256", "scan_date", "scans", "md5_is_text", "engines")
-
-
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
-
-
-def _load(text: str | None):
-    if text is None:
-        return None, "parse_failed"
-    if text.endswith("\r"):
-        text = text[:-1]
-    try:
-        doc = json.loads(text.strip(_JSON_SPACE), parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return None, "parse_failed"
-    if isinstance(doc, dict):
-        return doc, ("ok" if all(k in doc for k in REQUIRED_KEYS) else "missing_key")
-    if isinstance(doc, list):
-        return None, "unknown_structure"
-    return None, "parse_failed"
+REPORT_COLUMNS = ("status", "md5", "sha1", "sha256", "scan_date", "scans", "md5_is_text", "scan_date_is_text", "engines")
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+# Spark reads numbers with a fraction or exponent as doubles, which changes how
+# they are written. They pass through as strings that start with this mark.
+_MARK = "\x01"
+_MAY_HOLD_FRACTION = r"[:,\[]\s*-?[0-9]+[.eE]"
+_STRINGS_AND_REST = r'"(?:[^"\\]|\\.)*+"|[^"]+|"'
+_FRACTION = r"(?<![0-9.eE+-])(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?![0-9.eE+-]|\s*:)"
+_MARKED = r'^\x01|"\\u0001([^"]*)"'
 
-def _safe(text: str | None) -> str | None:
-    if text is None:
-        return None
-    try:
-        text.encode("utf-8")
-        return text
-    except UnicodeEncodeError:
-        return text.encode("utf-8", "surrogatepass").decode("utf-8", "replace")
 
+def _mark_fractions(text: Column) -> Column:
+    pieces = F.regexp_extract_all(text, F.lit(_STRINGS_AND_REST), F.lit(0))
+    marked = F.transform(pieces, lambda p: F.when(p.startswith('"'), p).otherwise(F.regexp_replace(p, _FRACTION, r'"\\u0001$1"')))
+    return F.when(text.rlike(_MAY_HOLD_FRACTION), F.array_join(marked, "")).otherwise(text)
 
-def _compact(value) -> str:
-    return _safe(json.dumps(value, ensure_ascii=False, separators=(",", ":")))
 
+def _as_written(value: Column) -> Column:
+    marked = value.startswith(_MARK) | value.contains(r'"\u0001')
+    return F.when(marked, F.regexp_replace(value, _MARKED, "$1")).otherwise(value)
 
-def _member(doc: dict, key: str) -> str | None:
-    if key not in doc or doc[key] is None:
-        return None
-    value = doc[key]
-    return _safe(value) if isinstance(value, str) else _compact(value)
 
+def _read(lines: DataFrame) -> DataFrame:
+    """``line_id, status, _text, _members``: the compact document and, for objects, its members.
 
-def _engines(scans) -> list[dict] | None:
-    if not isinstance(scans, dict):
-        return None
-    return [
-        {"engine": _safe(name), "detected": isinstance(result, dict) and result.get("detected") is True}
-        for name, result in scans.items()
-    ]
-
-
-def _inspect(text: str | None) -> dict:
-    doc, status = _load(text)
-    row = {"status": status, "md5": None, "sha1": None, "sha256": None, "scan_date": None, "scans": None,
-           "md5_is_text": False, "engines": None}
-    if doc is not None:
-        for key in ("md5", "sha1", "sha256", "scan_date"):
-            row[key] = _member(doc, key)
-        row["scans"] = _compact(doc["scans"]) if "scans" in doc else None
-        row["md5_is_text"] = isinstance(doc.get("md5"), str)
-        row["engines"] = _engines(doc.get("scans"))
-    return row
-
-
-@F.pandas_udf(T.StringType())
-def report_status(values: pd.Series) -> pd.Series:
-    """Triage status of each line."""
-    return pd.Series([_load(v)[1] for v in values], dtype=object)
+    The columns pass through one-element ``explode`` calls, so filters on them
+    stay above and each line is parsed once.
+    """
+    texts = lines.select("line_id", F.explode(F.array(_mark_fractions(strip_cr("value")))).alias("_line"))
+    member = F.concat(F.lit('{"d":'), "_line", F.lit("}"))
+    element = F.concat(F.lit("["), "_line", F.lit("]"))
+    first = F.substring(F.ltrim("_line", F.lit(" \t\n\r")), 1, 1)
+    read = texts.select(
+        "line_id",
+        F.explode(F.array(F.struct(
+            F.from_json(element, "array<string>", _STRICT).alias("whole"),
+            F.when(first == "{", F.from_json(member, "d map<string,string>, broken string", _STRICT)).alias("object"),
+            F.when(first == "[", F.from_json(member, "d string, broken string", _STRICT)["broken"].isNull()).alias("is_array"),
+        ))).alias("_r"),
+    )
+    alone = F.size("_r.whole") == 1
+    members = F.when(alone & F.col("_r.object.broken").isNull(), F.col("_r.object.d"))
+    complete = F.lit(True)
+    for key in REQUIRED_KEYS:
+        complete = complete & F.array_contains(F.map_keys(members), key)
+    status = (
+        F.when(members.isNotNull(), F.when(complete, "ok").otherwise("missing_key"))
+        .when(alone & F.col("_r.is_array"), "unknown_structure")
+        .otherwise("parse_failed")
+    )
+    return read.select("line_id", status.alias("status"), F.get("_r.whole", F.lit(0)).alias("_text"), members.alias("_members"))
+
+
+def _last(key: str) -> Column:
+    """The last value of a member as text, NULL where absent or JSON null."""
+    return F.try_element_at(F.filter(F.map_entries("_members"), lambda e: e["key"] == key), F.lit(-1))["value"]
+
+
+def _typed(key: str) -> Column:
+    """The last value of a member with its JSON type."""
+    return F.from_json("_text", f"{key} variant", _STRICT)[key]
+
+
+def _is_text(key: str) -> Column:
+    found = F.col("_text").contains(f'"{key}":"') & (F.schema_of_variant(_typed(key)) == "STRING") & ~_last(key).startswith(_MARK)
+    return F.col("_members").isNotNull() & F.coalesce(found, F.lit(False))
+
+
+def _scans() -> Column:
+    present = F.array_contains(F.map_keys("_members"), "scans")
+    value = F.when(_is_text("scans"), F.to_json(_typed("scans"))).otherwise(F.coalesce(_as_written(_last("scans")), F.lit("null")))
+    return F.when(present, value)
+
+
+def _last_of_each(engines: Column) -> Column:
+    names = F.transform(engines, lambda e: e["engine"])
+    last = F.filter(engines, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["engine"]))
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), engines).otherwise(last)
+
+
+def _engines() -> Column:
+    """``engine, detected`` per distinct member name of ``scans``; NULL unless it is an object.
+
+    Values are read with their types. A repeated key inside them rules that
+    out for the whole report, whose values are then read one by one.
+    """
+    scans = F.when(_last("scans").startswith("{") & ~_is_text("scans"), _last("scans"))
 
+    def listed(kind: str, detected: Callable[[Column], Column]) -> Column:
+        entries = F.map_entries(F.from_json(scans, f"map<string,{kind}>", _STRICT))
+        return F.transform(
+            entries, lambda e: F.struct(e["key"].alias("engine"), F.coalesce(F.to_json(detected(e["value"])) == "true", F.lit(False)).alias("detected"))
+        )
 
-@F.pandas_udf(REPORT_TYPE)
-def inspect_report(values: pd.Series) -> pd.DataFrame:
-    """Status plus the members of each line (NULL where absent or JSON null)."""
-    return pd.DataFrame([_inspect(v) for v in values], columns=list(REPORT_COLUMNS))
+    typed = listed("variant", lambda v: F.try_variant_get(v, "$.detected", "variant"))
+    one_by_one = listed("string", lambda v: F.from_json(v, "detected variant", _STRICT)["detected"])
+    return F.get(F.transform(F.array(F.coalesce(typed, one_by_one)), _last_of_each), F.lit(0))
 
 
 def triage(lines: DataFrame) -> DataFrame:
     """``line_id, status`` for every line, blank lines included."""
-    return lines.select("line_id", report_status(F.col("value")).alias("status"))
+    return _read(lines).select("line_id", "status")
 
 
 def parse_reports(lines: DataFrame) -> DataFrame:
-    """Every line with its status and members: the input of all report analyses.
-
-    The parsed struct is produced through a one-element ``explode``, so a later
-    filter on the status stays above it and each line is parsed exactly once.
-    """
-    parsed = lines.select("line_id", F.explode(F.array(inspect_report(F.col("value")))).alias("_r"))
-    return parsed.select("line_id", "_r.*")
+    """Every line with its status and members: the input of all report analyses."""
+    texts = [_as_written(_last(key)).alias(key) for key in ("md5", "sha1", "sha256", "scan_date")]
+    return _read(lines).select(
+        "line_id", "status", *texts, _scans().alias("scans"), _is_text("md5").alias("md5_is_text"),
+        _is_text("scan_date").alias("scan_date_is_text"), _engines().alias("engines"),
+    )
 
 
 def fingerprint(md5: Column, sha1: Column, sha256: Column) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators.counting import kind_events, sum_kinds
 from loglens.operators.ranking import top_k, top_n_per_group
+from loglens.plans.ads import ad_trend as trend
 from loglens.plans.funnel import FUNNEL, conversion_from_pair_counts, page_pair_counts, page_successors
 from loglens.sources.actions import parse_actions, quarantine_actions
 from loglens.sources.ads import parse_ads
@@ -185,6 +186,11 @@ def top_ads_per_city(lines: DataFrame, out_root: str, checkpoint: str, n: int =
     return publish_snapshots(hits, out_root, checkpoint, rank, trigger)
 
 
+def ad_trend(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Impressions per ad in the hour from every full ten minutes; late lines still count."""
+    return publish_snapshots(trend(lines), out_root, checkpoint, trigger=trigger)
+
+
 def daily_category_counts(
     lines: DataFrame, out_root: str, checkpoint: str, late_days: int = 3, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -98,6 +98,33 @@ def test_engine_detections_use_last_repeated_member(spark):
     assert rows(reports.engine_detection_counts(lines)) == [("E1", 1, 0), ("E2", 1, 0)]
 
 
+def test_text_after_a_document_is_no_report(spark):
+    """Made-up lines that close the brackets a parser may have put around them."""
+    whole = '{"md5":"a","sha1":"b","sha256":"c","scans":{}}'
+    lines = [whole + end for end in ("}", "]", "}} x", "}] x", ",{}", ',"d":{}', " \t")] + ["[1]]", "[1]}", "[1,]", "{'md5':1}", '{"a":01.5}', '{1.5:2}', '{"a":NaN}', '"[a"']
+    got = [r.status for r in reports.report_triage(line_table(spark, lines)).orderBy("line_id").collect()]
+    assert got == ["parse_failed"] * 6 + ["ok"] + ["parse_failed"] * 8
+
+
+def test_report_members_as_written(spark):
+    """Numbers keep their digits; engines of any JSON type are listed once. Reports are made up."""
+    scans = '{"E": {"v":1.10,"w":"x 1.50","detected":true,"k":1,"k":2}, "F":"{\\"a\\":1e5}", "G":[1e999,-2], "E":{"detected":false}, "H":null}'
+    typed = '{"A":{"detected":true},"B":"{\\"detected\\":true}","C":{"detected":"true"},"D":5}'
+    lines = ['{"md5":1.10,"sha1":[1, 2.50],"sha256":"1.5","scans":%s}' % scans, '{"md5":"\\u00e9","sha1":1,"sha256":2,"scans":%s}' % typed, '{"md5":"a","sha1":1,"sha256":2,"scans":"{}"}']
+    first, second, third = reports.parse_reports(line_table(spark, lines)).orderBy("line_id").collect()
+    assert (first.md5, first.sha1, first.sha256, first.md5_is_text) == ("1.10", "[1,2.50]", "1.5", False)
+    assert '"v":1.10,"w":"x 1.50"' in first.scans and '"G":[1e999,-2]' in first.scans and json.loads(first.scans) == json.loads(scans)
+    assert [tuple(e) for e in first.engines] == [("F", False), ("G", False), ("E", False), ("H", False)]
+    assert second.md5 == "é" and second.md5_is_text
+    assert [tuple(e) for e in second.engines] == [("A", True), ("B", False), ("C", False), ("D", False)]
+    assert third.scans == '"{}"' and third.engines is None
+
+
+def test_reports_are_parsed_without_python(spark):
+    plan = reports.engine_detection_counts(line_table(spark, REPORTS))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan
+
+
 def test_load_reports_keeps_objects(spark):
     got = {r.line_id: r for r in reports.load_reports(line_table(spark, REPORTS)).collect()}
     assert set(got) == {1, 2, 3, 9, 10}
