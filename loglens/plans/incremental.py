@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens.plans.categories import daily_category_counts
 from loglens.plans.reports import latest_per_md5
+from loglens.plans.shop_report import daily_visits, first_dates, shop_report
 from loglens.sources.actions import parse_actions, quarantine_actions
 from loglens.sources.reports import fingerprint, parse_reports
 from loglens.sources.store import (
@@ -32,6 +33,8 @@ QUARANTINE = "quarantine"
 COUNTS = "counts"
 LATEST = "latest"
 PENDING = "pending"
+VISITS = "visits"
+REPORT = "report"
 
 
 def _new_files(lines: DataFrame, root: str) -> DataFrame:
@@ -129,3 +132,38 @@ def merge_report_lines(lines: DataFrame, root: str) -> int:
 def latest_reports_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The stored latest reports as of the last committed run."""
     return read_last_committed(spark, root, LATEST)
+
+
+def restate_shop_report(lines: DataFrame, root: str) -> int | None:
+    """Take newly arrived files into the daily shop report.
+
+    Recomputes the dates that the files hold lines of, and the dates on which
+    users were counted as new until an earlier line of theirs arrived. Other
+    dates keep their stored row. The figures come from the visits stored by
+    each run, a row per date, user and session.
+    """
+    spark = lines.sparkSession
+    claimed = _claim(lines, root)
+    if claimed is None:
+        return None
+    run, attempt, files, batch = claimed
+    before, report = read_committed(spark, root, VISITS), daily_shop_report(spark, root)
+    new = write_part(daily_visits(parse_actions(batch)), root, VISITS, run, attempt)
+    dates, visits = new.select("date"), new
+    if before is not None:
+        visits = before.unionByName(new)
+        was = first_dates(before).withColumnRenamed("date", "was")
+        moved = first_dates(new).join(was, "user_id").filter(F.col("date") < F.col("was"))
+        dates = dates.unionByName(moved.select(F.col("was").alias("date")))
+    dates = dates.distinct()
+    restated = shop_report(visits, dates)
+    if report is not None:
+        restated = restated.unionByName(report.join(dates, "date", "left_anti"))
+    write_part(restated, root, REPORT, run, attempt)
+    commit_run(files, root, run, attempt)
+    return run
+
+
+def daily_shop_report(spark: SparkSession, root: str) -> DataFrame | None:
+    """The stored report as of the last committed run."""
+    return read_last_committed(spark, root, REPORT)

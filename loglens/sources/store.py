@@ -27,6 +27,12 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def path_of(spark: SparkSession, folder: str) -> str:
+    """The absolute path of ``folder`` without scheme and host."""
+    fs, path = _fs(spark, folder)
+    return fs.makeQualified(path).toUri().getPath()
+
+
 def _children(fs, path, prefix: str) -> list:
     if not fs.exists(path):
         return []
