@@ -49,8 +49,8 @@ def session_path_segments(actions: DataFrame, bucket_chars: int = 16) -> DataFra
     ``session_id, segment, pages``: ``segment`` is the time prefix (default
     ``yyyy-MM-dd HH:mm``); the pages of a segment are in session order, and
     concatenating a session's segments in ``segment`` order gives its whole
-    path. No row grows with the length of a session, so a crawler session is
-    spread over many rows and tasks.
+    path. A row grows with the lines a session has in one minute, so a crawler
+    session is spread over many rows and tasks.
     """
     segmented = actions.withColumn("segment", F.coalesce(F.substring("action_time", 1, bucket_chars), F.lit("")))
     entries = F.sort_array(F.collect_list(F.struct("action_time", "line_id", "page_id")))

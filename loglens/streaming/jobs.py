@@ -203,7 +203,7 @@ def daily_category_counts(
     and arriving on day D + late_days is still counted. Updated rows are merged
     into the published snapshot, read back with :func:`daily_counts_result`.
     """
-    arrival = F.to_timestamp(F.regexp_extract(F.col("file_name"), r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")
+    arrival = F.try_to_timestamp(F.regexp_extract(F.col("file_name"), r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), F.lit("yyyy-MM-dd"))
     actions = parse_actions(lines, keep=["file_name"]).withColumn(
         "_day", F.least(F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd")), arrival)
     )
@@ -216,12 +216,14 @@ def daily_category_counts(
         spark = updates.sparkSession
         if run in committed(spark, out_root):
             return
-        changed = updates.select(*keys, "clicks", "orders", "pays")
-        previous = read_last_committed(spark, out_root, SNAPSHOT)
-        if previous is not None:
-            changed = _merge(previous, changed, keys)
-        write_part(changed, out_root, SNAPSHOT, run, attempt)
-        commit_run(_marker(updates, run), out_root, run, attempt)
+        changed = updates.select(*keys, "clicks", "orders", "pays").persist()
+        try:
+            previous = read_last_committed(spark, out_root, SNAPSHOT)
+            merged = changed if previous is None else _merge(previous, changed, keys)
+            write_part(merged, out_root, SNAPSHOT, run, attempt)
+            commit_run(_marker(updates, run), out_root, run, attempt)
+        finally:
+            changed.unpersist()
 
     return _start(counts, handle, checkpoint, "update", trigger)
 

@@ -120,11 +120,6 @@ def test_report_members_as_written(spark):
     assert third.scans == '"{}"' and third.engines is None
 
 
-def test_reports_are_parsed_without_python(spark):
-    plan = reports.engine_detection_counts(line_table(spark, REPORTS))._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "Arrow" not in plan
-
-
 def test_load_reports_keeps_objects(spark):
     got = {r.line_id: r for r in reports.load_reports(line_table(spark, REPORTS)).collect()}
     assert set(got) == {1, 2, 3, 9, 10}

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import contextlib
 import io
-import os
 import re
 
 import pytest
@@ -59,12 +58,10 @@ def test_needle_filter_reaches_the_scan(spark, data_root):
     assert "StringContains(value,female)" in text
 
 
-def test_reports_use_one_arrow_udf(spark, data_root):
-    for job in (jobs.report_fingerprints, jobs.engine_detection_counts, jobs.duplicate_reports):
+def test_reports_are_parsed_without_python(spark, data_root):
+    for job in (jobs.report_fingerprints, jobs.engine_detection_counts, jobs.duplicate_reports, jobs.report_triage):
         text = plan(job(spark, _dir(data_root)))
-        assert len(re.findall(r"^\(\d+\) ArrowEvalPython", text, re.M)) == 1
-        assert "BatchEvalPython" not in text
-    assert os.path.basename(_dir(data_root)) == "sf0.001"
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
 def test_successor_levels_share_one_parse(spark, data_root):
