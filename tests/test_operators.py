@@ -26,7 +26,9 @@ from tests.helpers import line_table, rows
 @pytest.fixture(scope="module")
 def actions(spark, data_root):
     lines = spark.read.parquet(f"{tables_dir(data_root, 'sf0.001')}/action_lines.parquet")
-    return parse_actions(lines).cache()
+    cached = parse_actions(lines).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_three_pass_independent_counts_equal_one_generator(actions):
