@@ -47,12 +47,18 @@ def _new_files(lines: DataFrame, root: str) -> DataFrame:
 
 
 def _claim(lines: DataFrame, root: str) -> tuple[int, str, DataFrame, DataFrame] | None:
-    """Fix the new files of this attempt (written first, so every part sees the same set)."""
+    """Fix the new files of this attempt (written first, so every part sees the same set).
+
+    Their lines are also selected by the range of their names, which lets the
+    scan skip row groups of earlier files.
+    """
     run, attempt = next_run(lines.sparkSession, root), new_attempt()
     files = write_part(_new_files(lines, root), root, PENDING, run, attempt)
-    if files.isEmpty():
+    first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
+    if first is None:
         return None
-    return run, attempt, files, lines.join(files, "file_name", "left_semi")
+    near = lines.filter(F.col("file_name").between(first, last))
+    return run, attempt, files, near.join(files, "file_name", "left_semi")
 
 
 def load_new_action_files(lines: DataFrame, root: str) -> int | None:

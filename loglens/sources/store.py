@@ -39,29 +39,35 @@ def _children(fs, path, prefix: str) -> list:
     return [s.getPath() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith(prefix)]
 
 
-def committed(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed runs of ``root`` and the attempt that committed each."""
-    fs, folder = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
-    runs: dict[int, str] = {}
-    for run_dir in _children(fs, folder, "run="):
-        done = sorted(
-            a.getName()[len("attempt="):]
-            for a in _children(fs, run_dir, "attempt=")
-            if fs.exists(a.suffix("/_SUCCESS"))
-        )
-        if done:
-            runs[int(run_dir.getName()[len("run="):])] = done[0]
-    return dict(sorted(runs.items()))
+def committed_attempt(spark: SparkSession, root: str, run: int) -> str | None:
+    """The attempt that committed ``run``, or None; looks at the folder of that run only."""
+    fs, folder = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/run={run}")
+    done = [a.getName()[len("attempt="):] for a in _children(fs, folder, "attempt=") if fs.exists(a.suffix("/_SUCCESS"))]
+    return min(done, default=None)
+
 
+def last_run(spark: SparkSession, root: str) -> int:
+    """Number of the last committed run, 0 if there is none.
 
-def committed_runs(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the committed runs of ``root``, ascending."""
-    return list(committed(spark, root))
+    Runs are committed one after another from 1, so a doubling search finds
+    the last in a number of steps that grows with the logarithm of the runs.
+    """
+    low, high = 0, 1
+    while committed_attempt(spark, root, high):
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if committed_attempt(spark, root, middle) else (low, middle)
+    return low
+
+
+def committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed runs of ``root``, ascending, and the attempt that committed each."""
+    return {run: committed_attempt(spark, root, run) for run in range(1, last_run(spark, root) + 1)}
 
 
 def next_run(spark: SparkSession, root: str) -> int:
-    runs = committed_runs(spark, root)
-    return (runs[-1] + 1) if runs else 1
+    return last_run(spark, root) + 1
 
 
 def new_attempt() -> str:
@@ -97,8 +103,8 @@ def read_committed(spark: SparkSession, root: str, part: str) -> DataFrame | Non
 
 def read_last_committed(spark: SparkSession, root: str, part: str) -> DataFrame | None:
     """``part`` as written by the last committed run, or None."""
-    paths = committed_paths(spark, root, part)
-    return spark.read.parquet(paths[-1]) if paths else None
+    run = last_run(spark, root)
+    return spark.read.parquet(part_path(root, part, run, committed_attempt(spark, root, run))) if run else None
 
 
 def read_commits(spark: SparkSession, root: str) -> DataFrame | None:

@@ -1,30 +1,31 @@
 """Streaming jobs over arriving log files.
 
 * Running aggregates (category counts, page visits, words, dwell totals, ad
-  hits) keep their totals in Spark's state store (complete output mode); each
-  micro-batch publishes the current result, ranked or filtered with the same
-  batch functions as the batch jobs, as a committed snapshot.
+  hits) keep their totals in Spark's state store; each micro-batch publishes
+  the rows that it changed. Reading a result takes the newest row of each key
+  and ranks or filters with the same batch functions as the batch jobs.
 * Per-line outputs (typed action table, quarantine, report triage) append one
   committed part per micro-batch.
 * Daily counts use an event-time watermark: a day stays open while lines up to
   ``late_days`` late can still arrive, then its state is dropped, so state
   stays bounded however long the stream runs.
-* Page conversion keeps the parsed lines as a stored table and, per batch,
-  recomputes the step counts of the sessions the batch touched (before and
-  after adding its lines); the difference is appended as a small delta, so a
-  late line that splits an earlier step is accounted for exactly.
+* Page conversion stores the parsed lines and, per batch, counts the page steps
+  around the new lines before and after adding them; the difference is appended
+  as a small delta, so a late line that splits an earlier step is accounted for
+  exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators.counting import kind_events, sum_kinds
 from loglens.operators.ranking import top_k, top_n_per_group
+from loglens.operators.sessions import MINUTE_PREFIX
 from loglens.plans.ads import ad_trend as trend
 from loglens.plans.funnel import FUNNEL, conversion_from_pair_counts, page_pair_counts, page_successors
 from loglens.sources.actions import parse_actions, quarantine_actions
@@ -33,18 +34,22 @@ from loglens.sources.dwell import parse_dwell
 from loglens.sources.reports import triage
 from loglens.sources.store import (
     commit_run,
-    committed,
+    committed_attempt,
     committed_paths,
+    last_run,
     new_attempt,
     part_path,
     read_committed,
-    read_last_committed,
     write_part,
 )
 from loglens.sources.text import words
 
 LINE_SCHEMA = "line_id bigint, file_name string, value string"
+CHANGES = "changes"
 SNAPSHOT = "snapshot"
+#: Every so many batches the whole result is stored, so that readers merge few batches.
+SNAPSHOT_EVERY = 16
+DAY_PREFIX = 10
 
 
 def line_stream(
@@ -68,28 +73,46 @@ def _marker(df: DataFrame, run: int) -> DataFrame:
     return df.sparkSession.range(1).select(F.lit(run).alias("run"))
 
 
-def publish_snapshots(
-    aggregate: DataFrame,
-    out_root: str,
-    checkpoint: str,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-    trigger: dict | None = None,
+def _newest(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``key``, the values and ``run`` of the newest row of each key."""
+    rows = spark.read.parquet(*paths)
+    values = [c for c in rows.columns if c not in ("key", "run")]
+    return rows.groupBy("key").agg(*[F.max_by(c, "run").alias(c) for c in values], F.max("run").alias("run"))
+
+
+def _published(spark: SparkSession, out_root: str, run: int) -> list[str]:
+    """Folders that together hold the result as of ``run``: the last snapshot and the changes since."""
+    snapshot = run - run % SNAPSHOT_EVERY
+    parts = [(SNAPSHOT, snapshot)] if snapshot else []
+    parts += [(CHANGES, r) for r in range(snapshot + 1, run + 1)]
+    return [part_path(out_root, part, r, committed_attempt(spark, out_root, r)) for part, r in parts]
+
+
+def publish_changes(
+    aggregate: DataFrame, keys: Sequence[str], out_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode; publish ``finish(result)`` after every batch."""
+    """Run a streaming aggregate by ``keys``; after every batch publish the rows that it changed."""
 
-    def handle(result: DataFrame, batch_id: int) -> None:
+    def handle(updates: DataFrame, batch_id: int) -> None:
         run, attempt = batch_id + 1, new_attempt()
-        if run in committed(result.sparkSession, out_root):
+        spark = updates.sparkSession
+        if committed_attempt(spark, out_root, run):
             return
-        write_part(finish(result) if finish else result, out_root, SNAPSHOT, run, attempt)
-        commit_run(_marker(result, run), out_root, run, attempt)
+        values = [c for c in updates.columns if c not in keys]
+        changed = updates.select(F.struct(*keys).alias("key"), *values, F.lit(run).alias("run"))
+        write_part(changed, out_root, CHANGES, run, attempt)
+        if run % SNAPSHOT_EVERY == 0:
+            paths = [*_published(spark, out_root, run - 1), part_path(out_root, CHANGES, run, attempt)]
+            write_part(_newest(spark, paths), out_root, SNAPSHOT, run, attempt)
+        commit_run(_marker(updates, run), out_root, run, attempt)
 
-    return _start(aggregate, handle, checkpoint, "complete", trigger)
+    return _start(aggregate, handle, checkpoint, "update", trigger)
 
 
-def latest_snapshot(spark: SparkSession, out_root: str) -> DataFrame | None:
-    """The most recently published result of :func:`publish_snapshots`."""
-    return read_last_committed(spark, out_root, SNAPSHOT)
+def latest_result(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """The whole result of :func:`publish_changes` as of the last committed batch."""
+    run = last_run(spark, out_root)
+    return _newest(spark, _published(spark, out_root, run)).drop("run").select("key.*", "*").drop("key") if run else None
 
 
 def append_parts(
@@ -103,7 +126,7 @@ def append_parts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run, attempt = batch_id + 1, new_attempt()
-        if run in committed(batch.sparkSession, out_root):
+        if committed_attempt(batch.sparkSession, out_root, run):
             return
         batch.persist()
         try:
@@ -138,57 +161,59 @@ def report_triage(lines: DataFrame, out_root: str, checkpoint: str, trigger: dic
 def category_counts(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running exclusive click, order and pay counts per category."""
     counts = sum_kinds(kind_events(parse_actions(lines), exclusive=True), ["category_id"])
-    return publish_snapshots(counts, out_root, checkpoint, trigger=trigger)
+    return publish_changes(counts, ["category_id"], out_root, checkpoint, trigger)
 
 
-def hot_categories(lines: DataFrame, out_root: str, checkpoint: str, k: int = 10, trigger: dict | None = None) -> StreamingQuery:
-    """Current top k categories by clicks, orders, pays."""
-    counts = sum_kinds(kind_events(parse_actions(lines), exclusive=True), ["category_id"])
+def hot_categories_result(spark: SparkSession, out_root: str, k: int = 10) -> DataFrame | None:
+    """Current top k categories by clicks, orders, pays from :func:`category_counts`."""
+    counts = latest_result(spark, out_root)
     order = [F.desc("clicks"), F.desc("orders"), F.desc("pays"), F.asc("category_id")]
-
-    def rank(result: DataFrame) -> DataFrame:
-        return top_k(result, order, k).select("category_id", "clicks", "orders", "pays", "rank")
-
-    return publish_snapshots(counts, out_root, checkpoint, rank, trigger)
+    return counts and top_k(counts, order, k).select("category_id", "clicks", "orders", "pays", "rank")
 
 
 def page_visits(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running count of valid action lines per page."""
     visits = parse_actions(lines).groupBy("page_id").agg(F.count(F.lit(1)).alias("visits"))
-    return publish_snapshots(visits, out_root, checkpoint, trigger=trigger)
+    return publish_changes(visits, ["page_id"], out_root, checkpoint, trigger)
 
 
 def word_count(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running word frequencies."""
     counts = words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return publish_snapshots(counts, out_root, checkpoint, trigger=trigger)
+    return publish_changes(counts, ["word"], out_root, checkpoint, trigger)
 
 
-def dwell_over_threshold(
-    lines: DataFrame, out_root: str, checkpoint: str, needle: str = "female", threshold: int = 120, trigger: dict | None = None
+def dwell_totals(
+    lines: DataFrame, out_root: str, checkpoint: str, needle: str = "female", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running per-name totals on lines containing ``needle``; names above ``threshold`` are published."""
+    """Running total minutes per name on lines containing ``needle``."""
     kept = lines.filter(F.col("value").contains(needle))
     totals = parse_dwell(kept).groupBy("name").agg(F.sum(F.col("minutes").cast("bigint")).alias("total"))
-    return publish_snapshots(
-        totals, out_root, checkpoint, lambda result: result.filter(F.col("total") > F.lit(threshold)), trigger
-    )
+    return publish_changes(totals, ["name"], out_root, checkpoint, trigger)
+
 
+def dwell_over_threshold_result(spark: SparkSession, out_root: str, threshold: int = 120) -> DataFrame | None:
+    """Names whose current total of :func:`dwell_totals` is above ``threshold``."""
+    totals = latest_result(spark, out_root)
+    return totals and totals.filter(F.col("total") > F.lit(threshold))
 
-def top_ads_per_city(lines: DataFrame, out_root: str, checkpoint: str, n: int = 3, trigger: dict | None = None) -> StreamingQuery:
-    """Current top n ads per city key."""
+
+def ad_hits(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running impressions per city key and ad."""
     hits = parse_ads(lines).groupBy("group_key", "ad_id").agg(F.count(F.lit(1)).alias("hits"))
+    return publish_changes(hits, ["group_key", "ad_id"], out_root, checkpoint, trigger)
 
-    def rank(result: DataFrame) -> DataFrame:
-        ranked = top_n_per_group(result, ["group_key"], [F.desc("hits"), F.asc("ad_id")], n)
-        return ranked.select("group_key", "rank", "ad_id", "hits")
 
-    return publish_snapshots(hits, out_root, checkpoint, rank, trigger)
+def top_ads_per_city_result(spark: SparkSession, out_root: str, n: int = 3) -> DataFrame | None:
+    """Current top n ads per city key from :func:`ad_hits`."""
+    hits = latest_result(spark, out_root)
+    ranked = hits and top_n_per_group(hits, ["group_key"], [F.desc("hits"), F.asc("ad_id")], n)
+    return ranked and ranked.select("group_key", "rank", "ad_id", "hits")
 
 
 def ad_trend(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Impressions per ad in the hour from every full ten minutes; late lines still count."""
-    return publish_snapshots(trend(lines), out_root, checkpoint, trigger=trigger)
+    return publish_changes(trend(lines), ["window_start", "ad_id"], out_root, checkpoint, trigger)
 
 
 def daily_category_counts(
@@ -200,93 +225,76 @@ def daily_category_counts(
     day of the folder the line arrived in (``dt=`` in its file name): a damaged
     future date cannot push the watermark ahead and make later lines look late.
     The watermark delay is ``late_days + 1`` days, so a line recorded on day D
-    and arriving on day D + late_days is still counted. Updated rows are merged
-    into the published snapshot, read back with :func:`daily_counts_result`.
+    and arriving on day D + late_days is still counted. The result is read with
+    :func:`daily_counts_result`.
     """
     arrival = F.try_to_timestamp(F.regexp_extract(F.col("file_name"), r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), F.lit("yyyy-MM-dd"))
     actions = parse_actions(lines, keep=["file_name"]).withColumn(
         "_day", F.least(F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd")), arrival)
     )
     events = kind_events(actions, exclusive=True, keep=["_day", "date"])
-    counts = sum_kinds(events.withWatermark("_day", f"{late_days + 1} days"), ["_day", "date", "category_id"])
     keys = ["_day", "date", "category_id"]
-
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        run, attempt = batch_id + 1, new_attempt()
-        spark = updates.sparkSession
-        if run in committed(spark, out_root):
-            return
-        changed = updates.select(*keys, "clicks", "orders", "pays").persist()
-        try:
-            previous = read_last_committed(spark, out_root, SNAPSHOT)
-            merged = changed if previous is None else _merge(previous, changed, keys)
-            write_part(merged, out_root, SNAPSHOT, run, attempt)
-            commit_run(_marker(updates, run), out_root, run, attempt)
-        finally:
-            changed.unpersist()
-
-    return _start(counts, handle, checkpoint, "update", trigger)
-
-
-def _merge(previous: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """``previous`` rows whose key was not updated, plus the updated rows (NULL-safe keys)."""
-    condition = None
-    for k in keys:
-        test = previous[k].eqNullSafe(changed[k])
-        condition = test if condition is None else condition & test
-    return previous.join(changed, condition, "left_anti").unionByName(changed)
+    counts = sum_kinds(events.withWatermark("_day", f"{late_days + 1} days"), keys)
+    return publish_changes(counts.select(*keys, "clicks", "orders", "pays"), keys, out_root, checkpoint, trigger)
 
 
 def daily_counts_result(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The published daily category counts, summed per (date, category)."""
-    snapshot = read_last_committed(spark, out_root, SNAPSHOT)
-    if snapshot is None:
-        return None
-    return snapshot.groupBy("date", "category_id").agg(
+    counts = latest_result(spark, out_root)
+    return counts and counts.groupBy("date", "category_id").agg(
         F.sum("clicks").alias("clicks"), F.sum("orders").alias("orders"), F.sum("pays").alias("pays")
     )
 
 
-def page_conversion(
-    lines: DataFrame,
-    out_root: str,
-    checkpoint: str,
-    funnel: Sequence[int] = FUNNEL,
-    session_buckets: int = 32,
-    trigger: dict | None = None,
-) -> StreamingQuery:
+def _with_level(actions: DataFrame) -> DataFrame:
+    """Adds ``_level``: 2 for the first and last line of a session's day, 1 for those of its minutes, 0 for others."""
+
+    def at_end(chars: int) -> Column:
+        window = Window.partitionBy("session_id", F.substring("action_time", 1, chars)).orderBy("action_time", "line_id")
+        return F.lag(F.lit(True)).over(window).isNull() | F.lead(F.lit(True)).over(window).isNull()
+
+    marked = actions.withColumn("_end", at_end(MINUTE_PREFIX))
+    ends = marked.filter("_end").withColumn("_level", F.when(at_end(DAY_PREFIX), 2).otherwise(1))
+    return ends.unionByName(marked.filter("not _end").withColumn("_level", F.lit(0))).drop("_end")
+
+
+def page_conversion(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Funnel conversion kept exact while sessions span batches and lines arrive late.
 
-    Per batch: store its parsed lines, partitioned by a hash bucket of the
-    session id; take the sessions it touches; compute their page-pair counts
-    from the stored lines before and after adding the batch (with the
-    skew-safe successor operator); append the difference. Only the buckets of
-    touched sessions are read back (partition pruning), so a batch touching few
-    sessions reads little history. The result is the sum of all committed deltas.
+    A new line changes only the steps from and to its neighbours in the
+    session. These lie in its minute, or are the first or last line of another
+    minute of that day or of another day. So a batch reads back the touched
+    minutes and such first and last lines; the stored lines are partitioned by
+    this level and by day. Steps between lines that are apart in truth occur
+    both before and after, and cancel out. The result is the sum of all
+    committed deltas, see :func:`conversion_result`.
     """
+    columns = ["session_id", "action_time", "line_id", "page_id"]
+    minute = F.substring("action_time", 1, MINUTE_PREFIX).alias("_minute")
+    day = F.coalesce(F.unix_date(F.try_to_date(F.substring("action_time", 1, DAY_PREFIX), "yyyy-MM-dd")), F.lit(-1))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run, attempt = batch_id + 1, new_attempt()
         spark = batch.sparkSession
-        if run in committed(spark, out_root):
+        if committed_attempt(spark, out_root, run):
             return
-        stored = f"{out_root}/lines"
         done = committed_paths(spark, out_root, "lines")
-        parsed = parse_actions(batch).select("session_id", "action_time", "line_id", "page_id")
-        bucket = F.pmod(F.xxhash64("session_id"), F.lit(session_buckets)).cast("int")
         path = part_path(out_root, "lines", run, attempt)
-        parsed.withColumn("_b", bucket).repartition("_b").write.mode("errorifexists").partitionBy("_b").parquet(path)
-        new = spark.read.parquet(path)
-        touched = [r[0] for r in new.select("_b").distinct().collect()]
-        sessions = new.select("session_id").distinct()
-        if done and touched:
-            old = spark.read.option("basePath", stored).parquet(*done).filter(F.col("_b").isin(touched))
-            old = old.select("session_id", "action_time", "line_id", "page_id").join(sessions, "session_id", "left_semi")
-        else:
-            old = new.select("session_id", "action_time", "line_id", "page_id").limit(0)
-        new = new.select("session_id", "action_time", "line_id", "page_id")
+        placed = _with_level(parse_actions(batch).select(*columns)).withColumn("_day", day)
+        placed.hint("rebalance", "_level", "_day").write.mode("errorifexists").partitionBy("_level", "_day").parquet(path)
+        new = spark.read.schema(placed.schema).parquet(path)
+        days = [r[0] for r in new.select("_day").distinct().collect()]
+        old = new.limit(0).select(*columns)
+        if done and days:
+            stored = spark.read.schema(placed.schema).option("basePath", f"{out_root}/lines").parquet(*done)
+            touched = F.col("_day").isin(days)
+            ends = stored.filter((F.col("_level") == 2) | ((F.col("_level") == 1) & touched))
+            inner = stored.filter((F.col("_level") == 0) & touched).select(*columns, minute)
+            old = ends.join(new.select("session_id").distinct(), "session_id", "left_semi").select(*columns).unionByName(
+                inner.join(new.select("session_id", minute).distinct(), ["session_id", "_minute"], "left_semi").select(*columns)
+            )
         before = page_pair_counts(page_successors(old)).withColumn("n", -F.col("n"))
-        after = page_pair_counts(page_successors(old.unionByName(new)))
+        after = page_pair_counts(page_successors(old.unionByName(new.select(*columns))))
         delta = before.unionByName(after).groupBy("page_id", "next_page_id").agg(F.sum("n").alias("n"))
         write_part(delta.filter(F.col("n") != 0), out_root, "pairs", run, attempt)
         commit_run(_marker(batch, run), out_root, run, attempt)

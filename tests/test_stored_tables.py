@@ -91,7 +91,7 @@ def test_write_once_leaves_nothing_on_failure(spark):
 def test_committed_runs_ignore_uncommitted_parts(spark):
     root = _fresh_root()
     store.write_part(spark.range(2), root, "part", 1, "first")
-    assert store.committed_runs(spark, root) == []
+    assert store.last_run(spark, root) == 0
     assert store.read_committed(spark, root, "part") is None
     store.write_part(spark.range(3), root, "part", 1, "second")
     store.commit_run(spark.range(1), root, 1, "second")
@@ -129,3 +129,17 @@ def test_late_files_are_loaded_once_and_counted_on_their_day(spark):
     assert rows(incremental.loaded_actions(spark, root_load)) == rows(parse_actions(both))
     expected = rows(categories.daily_category_counts(parse_actions(both)))
     assert rows(incremental.current_daily_counts(spark, root_counts)) == expected
+
+
+def test_finding_the_last_run_looks_at_few_runs(spark, monkeypatch):
+    looked: list[int] = []
+
+    def attempt(spark, root, run):
+        looked.append(run)
+        return "done" if run <= last else None
+
+    monkeypatch.setattr(store, "committed_attempt", attempt)
+    for last in (0, 1, 2, 3, 1000, 4097):
+        looked.clear()
+        assert store.last_run(spark, "anywhere") == last
+        assert len(looked) <= 26

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 from loglens.plans import categories, funnel
@@ -48,7 +49,7 @@ def test_streams_restart_and_match_batch_results(spark):
     )
     actions = parse_actions(everything)
     assert rows(jobs.conversion_result(spark, f"{root}/out-conversion")) == rows(funnel.page_conversion(actions))
-    assert rows(jobs.latest_snapshot(spark, f"{root}/out-counts")) == rows(categories.category_counts(actions))
+    assert rows(jobs.latest_result(spark, f"{root}/out-counts")) == rows(categories.category_counts(actions))
     assert rows(jobs.read_parts(spark, f"{root}/out-load", "typed")) == rows(actions)
     assert rows(jobs.daily_counts_result(spark, f"{root}/out-daily")) == rows(categories.daily_category_counts(actions))
 
@@ -71,12 +72,12 @@ def test_text_dwell_ad_and_report_streams(spark):
     from loglens.plans import ads, dwell, reports, words
 
     cases = [
-        (jobs.word_count, ["a b", "b  c"], ["a", ""], words.word_count, jobs.latest_snapshot),
+        (jobs.word_count, ["a b", "b  c"], ["a", ""], words.word_count, jobs.latest_result),
         # Made-up names and visit minutes.
-        (jobs.dwell_over_threshold, ["ann,female,100", "bob,male,200"], ["ann,female,30", "femaleish,male,121"],
-         dwell.dwell_over_threshold, jobs.latest_snapshot),
-        (jobs.top_ads_per_city, ["t p c u 1", "t p c u 2"], ["t p c u 2", "t p d u 9"], ads.top_ads_per_city,
-         jobs.latest_snapshot),
+        (jobs.dwell_totals, ["ann,female,100", "bob,male,200"], ["ann,female,30", "femaleish,male,121"],
+         dwell.dwell_over_threshold, jobs.dwell_over_threshold_result),
+        (jobs.ad_hits, ["t p c u 1", "t p c u 2"], ["t p c u 2", "t p d u 9"], ads.top_ads_per_city,
+         jobs.top_ads_per_city_result),
         # Made-up report lines.
         (jobs.report_triage, ['{"md5":"a","sha1":"b","sha256":"c","scans":{}}', "[1]"], ["{bad", ""],
          reports.report_triage, lambda s, out: jobs.read_parts(s, out, "status")),
@@ -93,9 +94,9 @@ def test_text_dwell_ad_and_report_streams(spark):
 
 
 def test_hot_categories_and_page_visits_streams(spark):
-    for start, batch_job in (
-        (jobs.hot_categories, lambda a: categories.hot_categories(a)),
-        (jobs.page_visits, lambda a: funnel.page_visits(a)),
+    for start, batch_job, read in (
+        (jobs.category_counts, categories.hot_categories, jobs.hot_categories_result),
+        (jobs.page_visits, funnel.page_visits, jobs.latest_result),
     ):
         root = tempfile.mkdtemp(prefix="stream-case-")
         out = _run_twice(spark, root, os.path.join(root, "landing"), start, LOG[:5], LOG[5:])
@@ -104,7 +105,7 @@ def test_hot_categories_and_page_visits_streams(spark):
             + [(1000 + i, "logs/part-0.log", v) for i, v in enumerate(LOG[5:])],
             jobs.LINE_SCHEMA,
         )
-        assert rows(jobs.latest_snapshot(spark, out)) == rows(batch_job(parse_actions(everything)))
+        assert rows(read(spark, out)) == rows(batch_job(parse_actions(everything)))
 
 
 def test_future_date_does_not_close_earlier_days(spark):
@@ -120,3 +121,30 @@ def test_future_date_does_not_close_earlier_days(spark):
         q.awaitTermination()
     got = rows(jobs.daily_counts_result(spark, f"{root}/out"))
     assert got == [("2025-03-01", "8", 1, 0, 0), ("2099-01-01", "7", 1, 0, 0)]
+
+
+def test_late_lines_in_a_long_session(spark):
+    """Made-up lines of one session over days; later batches fall between, before and after earlier lines."""
+    root = tempfile.mkdtemp(prefix="stream-late-")
+    landing = os.path.join(root, "landing")
+    rng = random.Random(6)
+    times = [f"2025-03-{rng.randrange(1, 5):02d} {rng.randrange(2):02d}:{rng.randrange(3):02d}:{rng.randrange(60):02d}" for _ in range(240)]
+    log = [f"{t[:10]}_1_s{i % 7 == 0}_{rng.randrange(1, 5)}_{t}_null_7_70_null_null_null_null_3" for i, t in enumerate([*times[:-1], "soon"])]
+    batches = [log[:120], log[120:121], log[121:140], log[140:]]
+    for i, values in enumerate(batches):
+        _arrive(spark, landing, f"b{i}", 1000 * i, values)
+        jobs.page_conversion(jobs.line_stream(spark, landing), f"{root}/out", f"{root}/ck", trigger=ONCE).awaitTermination()
+    everything = [(1000 * i + k, "f", v) for i, values in enumerate(batches) for k, v in enumerate(values)]
+    expected = funnel.page_conversion(parse_actions(spark.createDataFrame(everything, jobs.LINE_SCHEMA)))
+    assert rows(jobs.conversion_result(spark, f"{root}/out")) == rows(expected)
+
+
+def test_results_over_several_snapshots(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    root = tempfile.mkdtemp(prefix="stream-many-")
+    landing = os.path.join(root, "landing")
+    for i in range(5):
+        _arrive(spark, landing, f"b{i}", 100 * i, [f"a w{i}", "b" if i % 2 else "c"])
+        jobs.word_count(jobs.line_stream(spark, landing), f"{root}/out", f"{root}/ck", trigger=ONCE).awaitTermination()
+        found = {r.word: r.n for r in jobs.latest_result(spark, f"{root}/out").collect()}
+        assert found == {"a": i + 1, **{f"w{k}": 1 for k in range(i + 1)}, "c": i // 2 + 1, **({"b": (i + 1) // 2} if i else {})}
