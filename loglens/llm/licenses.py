@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LEAST_COVERAGE = 0.8
 MARKS = b".,;:!?\"'()[]*#$%&|<>"
-#: Notices by SPDX identifier, as their publishers word them.
+#: Notices by SPDX identifier, as their publishers word them; the last one grants nothing and has a name of our own.
 NOTICES = {
     "MIT": (
         "Released under the MIT License.",
@@ -29,6 +29,7 @@ NOTICES = {
     "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
     "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "LicenseRef-all-rights-reserved": ("All rights reserved.",),
 }
 
 

@@ -144,9 +144,12 @@ def test_license_scan(spark, odd_documents):
         "this work is LICENSED under the GNU General Public License (version 3)",
         "Licensed under nothing, the version of the work is 2.0 in general",
         None,
+        "Copyright 2020 nobody. All rights reserved. All is well.",
     ]
     found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert [(r.doc_id, r.license, r.first_word, r.end_word) for r in sorted(found)] == [(0, "MIT", 2, 7), (0, "MIT", 9, 14), (1, "GPL-3.0-only", 0, 12)]
+    assert [(r.doc_id, r.license, r.first_word, r.end_word) for r in sorted(found)] == [
+        (0, "MIT", 2, 7), (0, "MIT", 9, 14), (1, "GPL-3.0-only", 0, 12), (4, "LicenseRef-all-rights-reserved", 3, 6),
+    ]
     assert licenses.scan_licenses(odd_documents).count() == 0
     assert licenses.align("a x b c x d".split(), "a b x c d".split()) == [(0, 0), (2, 1), (3, 3), (5, 4)]
 
