@@ -8,7 +8,7 @@ for some documents skip the others.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,11 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str) -> None:
     encoded.select("doc_id", F.spark_partition_id().alias("part"), "ids").write.options(**ORC_OPTIONS).orc(path)
 
 
+def read_documents(spark: SparkSession, path: str, doc_ids: Sequence[int]) -> DataFrame:
+    """``doc_id, ids`` of some documents; parts of the files that can't hold them are skipped by index and Bloom filter."""
+    return spark.read.orc(path).where(F.col("doc_id").isin(*doc_ids)).select("doc_id", "ids")
+
+
 def token_positions(spark: SparkSession, path: str) -> DataFrame:
     """From the files: each document's first position in the corpus, its number of ids and their checksum.
 

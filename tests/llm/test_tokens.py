@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyarrow import orc
 
 from loglens.llm import byte_tokens, packing, token_files
 from loglens.llm.word_tokens import tokenizer_file
@@ -109,6 +110,18 @@ def test_token_files_keep_order_and_ids(spark, odd_documents, odd_texts, word_li
         at += len(ids)
 
 
+def test_some_documents_are_read_through_the_indexes(spark, tmp_path):
+    """The row index is written, and the ids looked for reach the scan."""
+    path = str(tmp_path / "tokens")
+    documents = spark.range(5000).selectExpr("id * 2 as doc_id", "concat('word ', id) as text")
+    token_files.write_token_files(documents, path, tokenizer_file())
+    found = token_files.read_documents(spark, path, [8, 9, 4000])
+    assert sorted(r.doc_id for r in found.collect()) == [8, 4000]
+    assert "PushedFilters: [In(doc_id" in found._jdf.queryExecution().executedPlan().toString()
+    files = [orc.ORCFile(str(f)) for f in (tmp_path / "tokens").glob("*.orc")]
+    assert sum(f.nrows for f in files) == 5000 and {f.row_index_stride for f in files} == {1000}
+
+
 def test_token_files_of_no_documents(spark, no_documents, tmp_path):
     path = str(tmp_path / "none")
     token_files.write_token_files(no_documents, path, tokenizer_file())
