@@ -160,8 +160,11 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest ``doc_id``, all columns unchanged.
 
-    Repeated rows of one id and text count as one document.
+    Repeated rows of one id and text count as one document; different texts of
+    one id stay if any of them does. The rows are shuffled once, by a hash of
+    their id, which is never null.
     """
-    first = near_duplicates(documents).where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
-    kept = documents.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-    return kept.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    key = F.xxhash64("doc_id")
+    first = near_duplicates(documents).where("doc_id <=> component_id").select(key.alias("_key")).distinct()
+    kept = documents.withColumns({"_key": key, "_text_hash": F.xxhash64("text")}).join(first, "_key", "left_semi")
+    return kept.dropDuplicates(["_key", "_text_hash"]).select(*documents.columns)
