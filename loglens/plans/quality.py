@@ -56,10 +56,8 @@ def duplicate_action_lines(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One line per distinct text after the CR rule, keeping its smallest ``line_id``."""
-    texts = lines.select("line_id", "file_name", strip_cr("value").alias("value"))
-    first = F.min_by(F.struct("line_id", "file_name"), F.col("line_id"))
-    return texts.groupBy("value").agg(first.alias("_f")).select("_f.line_id", "_f.file_name", "value")
+    """``value, line_id`` of each distinct text after the CR rule, with its smallest ``line_id``."""
+    return lines.select("line_id", strip_cr("value").alias("value")).groupBy("value").agg(F.min("line_id").alias("line_id"))
 
 
 def dedup_hot_categories(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -74,8 +72,9 @@ def action_log_quality_by_file(lines: DataFrame) -> DataFrame:
     file. A line is repeated when a line with a smaller ``line_id`` anywhere has
     the same non-empty text; per file that is its non-empty lines minus the
     texts whose first occurrence lies in the file, which a second aggregate
-    (keyed by text, partial on the map side) provides. No line is joined to
-    anything.
+    (keyed by text, partial on the map side) provides. That one carries files as
+    64-bit hashes, since Spark aggregates numbers without sorting the texts. No
+    line is joined to anything.
     """
     classified = classify_action_lines(lines)
     event = _calendar_date(F.col("date"))
@@ -92,10 +91,10 @@ def action_log_quality_by_file(lines: DataFrame) -> DataFrame:
         lines.select("line_id", "file_name", strip_cr("value").alias("text"))
         .filter(F.col("text") != F.lit(""))
         .groupBy("text")
-        .agg(F.min_by("file_name", F.col("line_id")).alias("file_name"))
-        .groupBy("file_name")
+        .agg(F.min_by(F.xxhash64("file_name"), F.col("line_id")).alias("_file"))
+        .groupBy("_file")
         .agg(F.count(F.lit(1)).alias("_first"))
     )
-    joined = counts.join(firsts, "file_name", "left")
+    joined = counts.withColumn("_file", F.xxhash64("file_name")).join(firsts, "_file", "left")
     repeated = (F.col("_filled") - F.coalesce(F.col("_first"), F.lit(0))).cast("bigint")
     return joined.select("file_name", "lines", "invalid", "blank", "late", repeated.alias("repeated"))
