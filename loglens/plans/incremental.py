@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.plans.categories import daily_category_counts
-from loglens.plans.reports import latest_per_md5
+from loglens.plans.reports import latest_per_md5, latest_reports
 from loglens.plans.shop_report import daily_visits, first_dates, shop_report
 from loglens.sources.actions import parse_actions, quarantine_actions
-from loglens.sources.reports import fingerprint, parse_reports
 from loglens.sources.store import (
     commit_run,
     new_attempt,
@@ -25,13 +24,13 @@ from loglens.sources.store import (
     read_commits,
     read_committed,
     read_last_committed,
+    read_merged,
+    write_changes,
     write_part,
 )
 
 TYPED = "typed"
 QUARANTINE = "quarantine"
-COUNTS = "counts"
-LATEST = "latest"
 PENDING = "pending"
 VISITS = "visits"
 REPORT = "report"
@@ -87,57 +86,47 @@ def quarantined_actions(spark: SparkSession, root: str) -> DataFrame | None:
     return read_committed(spark, root, QUARANTINE)
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("date", "category_id").agg(*[F.sum(c).alias(c) for c in ("clicks", "orders", "pays")])
+
+
 def upsert_new_daily_counts(lines: DataFrame, root: str) -> int | None:
     """Merge the daily category counts of newly arrived files into the stored counts.
 
-    The new version is the previous committed version plus this run's counts
-    (existing keys updated, new keys inserted), written whole under the run
-    number; the table is the version of the last committed run.
+    A run writes the counts of its own files; counts of one date and category
+    are added up across runs (see :func:`loglens.sources.store.write_changes`).
     """
-    spark = lines.sparkSession
     claimed = _claim(lines, root)
     if claimed is None:
         return None
     run, attempt, files, batch = claimed
-    delta = daily_category_counts(parse_actions(batch))
-    previous = current_daily_counts(spark, root)
-    merged = delta if previous is None else previous.unionByName(delta)
-    combined = merged.groupBy("date", "category_id").agg(
-        F.sum("clicks").alias("clicks"), F.sum("orders").alias("orders"), F.sum("pays").alias("pays")
-    )
-    write_part(combined, root, COUNTS, run, attempt)
+    write_changes(daily_category_counts(parse_actions(batch)), root, run, attempt, _summed)
     commit_run(files, root, run, attempt)
     return run
 
 
 def current_daily_counts(spark: SparkSession, root: str) -> DataFrame | None:
     """The stored daily counts as of the last committed run."""
-    return read_last_committed(spark, root, COUNTS)
+    return read_merged(spark, root, _summed)
 
 
 def merge_report_lines(lines: DataFrame, root: str) -> int:
     """Merge report lines into the stored latest-report-per-md5 table.
 
-    Keeps, per md5 text, the usable line with the largest ``line_id``. Merging
-    the same lines again gives the same table, so reruns are harmless.
+    Keeps, per md5 text, the usable line with the largest ``line_id``. A run
+    writes the latest reports of its own lines only. Merging the same lines
+    again gives the same table, so reruns are harmless.
     """
     spark = lines.sparkSession
-    usable = parse_reports(lines).filter((F.col("status") == F.lit("ok")) & F.col("md5_is_text"))
-    prints = usable.select(
-        "md5", "line_id", fingerprint(F.col("md5"), F.col("sha1"), F.col("sha256")).alias("fingerprint")
-    )
-    previous = latest_reports_table(spark, root)
-    if previous is not None:
-        prints = prints.unionByName(previous)
     run, attempt = next_run(spark, root), new_attempt()
-    written = write_part(latest_per_md5(prints), root, LATEST, run, attempt)
-    commit_run(written.select(F.lit(run).alias("run")).limit(1), root, run, attempt)
+    write_changes(latest_reports(lines), root, run, attempt, latest_per_md5)
+    commit_run(spark.range(1).select(F.lit(run).alias("run")), root, run, attempt)
     return run
 
 
 def latest_reports_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The stored latest reports as of the last committed run."""
-    return read_last_committed(spark, root, LATEST)
+    return read_merged(spark, root, latest_per_md5)
 
 
 def restate_shop_report(lines: DataFrame, root: str) -> int | None:

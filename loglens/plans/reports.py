@@ -8,7 +8,7 @@ task rather than gathered in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.sessions import with_successor
@@ -83,9 +83,20 @@ def latest_reports(lines: DataFrame) -> DataFrame:
 
 
 def latest_per_md5(prints: DataFrame) -> DataFrame:
-    """Keep the row with the largest ``line_id`` per ``md5`` (a partial aggregate, not a window)."""
-    best = F.max_by(F.struct("line_id", "fingerprint"), F.col("line_id"))
-    return prints.groupBy("md5").agg(best.alias("_b")).select("md5", "_b.line_id", "_b.fingerprint")
+    """Keep the row with the largest ``line_id`` per ``md5``.
+
+    The 32 hexadecimal digits of a fingerprint are carried as two numbers,
+    which Spark aggregates by hashing; with texts it would sort all rows.
+    """
+
+    def half(first: int) -> Column:
+        return F.max_by(F.conv(F.substring("fingerprint", first, 16), 16, -10).cast("bigint"), "line_id")
+
+    def digits(number: str) -> Column:
+        return F.lower(F.lpad(F.hex(number), 16, "0"))
+
+    best = prints.groupBy("md5").agg(F.max("line_id").alias("line_id"), half(1).alias("_high"), half(17).alias("_low"))
+    return best.select("md5", "line_id", F.concat(digits("_high"), digits("_low")).alias("fingerprint"))
 
 
 def engine_agreement(lines: DataFrame) -> DataFrame:

@@ -15,10 +15,15 @@ local disk); only folder names travel to the driver.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "commits"
+CHANGES = "changes"
+SNAPSHOT = "snapshot"
+#: Every so many runs the whole table is stored, so that readers merge few runs.
+SNAPSHOT_EVERY = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -107,6 +112,32 @@ def read_last_committed(spark: SparkSession, root: str, part: str) -> DataFrame
     return spark.read.parquet(part_path(root, part, run, committed_attempt(spark, root, run))) if run else None
 
 
+def _changed_since_snapshot(spark: SparkSession, root: str, run: int) -> list[str]:
+    """Folders that together hold the table as of ``run``: the last snapshot and the changes since."""
+    snapshot = run - run % SNAPSHOT_EVERY
+    parts = [(SNAPSHOT, snapshot)] if snapshot else []
+    parts += [(CHANGES, r) for r in range(snapshot + 1, run + 1)]
+    return [part_path(root, part, r, committed_attempt(spark, root, r)) for part, r in parts]
+
+
+def write_changes(df: DataFrame, root: str, run: int, attempt: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the rows that a run adds to a keyed table.
+
+    ``merge`` turns rows of several runs into one row per key; merging merged
+    rows again with later ones must give the same as merging all at once.
+    """
+    write_part(df, root, CHANGES, run, attempt)
+    if run % SNAPSHOT_EVERY == 0:
+        paths = [*_changed_since_snapshot(df.sparkSession, root, run - 1), part_path(root, CHANGES, run, attempt)]
+        write_part(merge(df.sparkSession.read.parquet(*paths)), root, SNAPSHOT, run, attempt)
+
+
+def read_merged(spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """The table kept by :func:`write_changes` as of the last committed run, or None."""
+    run = last_run(spark, root)
+    return merge(spark.read.parquet(*_changed_since_snapshot(spark, root, run))) if run else None
+
+
 def read_commits(spark: SparkSession, root: str) -> DataFrame | None:
     """Union of the commit records of all committed runs."""
     return read_committed(spark, root, COMMITS)

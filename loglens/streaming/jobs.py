@@ -36,19 +36,16 @@ from loglens.sources.store import (
     commit_run,
     committed_attempt,
     committed_paths,
-    last_run,
     new_attempt,
     part_path,
     read_committed,
+    read_merged,
+    write_changes,
     write_part,
 )
 from loglens.sources.text import words
 
 LINE_SCHEMA = "line_id bigint, file_name string, value string"
-CHANGES = "changes"
-SNAPSHOT = "snapshot"
-#: Every so many batches the whole result is stored, so that readers merge few batches.
-SNAPSHOT_EVERY = 16
 DAY_PREFIX = 10
 
 
@@ -73,21 +70,12 @@ def _marker(df: DataFrame, run: int) -> DataFrame:
     return df.sparkSession.range(1).select(F.lit(run).alias("run"))
 
 
-def _newest(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _newest(rows: DataFrame) -> DataFrame:
     """``key``, the values and ``run`` of the newest row of each key."""
-    rows = spark.read.parquet(*paths)
     values = [c for c in rows.columns if c not in ("key", "run")]
     return rows.groupBy("key").agg(*[F.max_by(c, "run").alias(c) for c in values], F.max("run").alias("run"))
 
 
-def _published(spark: SparkSession, out_root: str, run: int) -> list[str]:
-    """Folders that together hold the result as of ``run``: the last snapshot and the changes since."""
-    snapshot = run - run % SNAPSHOT_EVERY
-    parts = [(SNAPSHOT, snapshot)] if snapshot else []
-    parts += [(CHANGES, r) for r in range(snapshot + 1, run + 1)]
-    return [part_path(out_root, part, r, committed_attempt(spark, out_root, r)) for part, r in parts]
-
-
 def publish_changes(
     aggregate: DataFrame, keys: Sequence[str], out_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -95,15 +83,11 @@ def publish_changes(
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         run, attempt = batch_id + 1, new_attempt()
-        spark = updates.sparkSession
-        if committed_attempt(spark, out_root, run):
+        if committed_attempt(updates.sparkSession, out_root, run):
             return
         values = [c for c in updates.columns if c not in keys]
         changed = updates.select(F.struct(*keys).alias("key"), *values, F.lit(run).alias("run"))
-        write_part(changed, out_root, CHANGES, run, attempt)
-        if run % SNAPSHOT_EVERY == 0:
-            paths = [*_published(spark, out_root, run - 1), part_path(out_root, CHANGES, run, attempt)]
-            write_part(_newest(spark, paths), out_root, SNAPSHOT, run, attempt)
+        write_changes(changed, out_root, run, attempt, _newest)
         commit_run(_marker(updates, run), out_root, run, attempt)
 
     return _start(aggregate, handle, checkpoint, "update", trigger)
@@ -111,8 +95,8 @@ def publish_changes(
 
 def latest_result(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The whole result of :func:`publish_changes` as of the last committed batch."""
-    run = last_run(spark, out_root)
-    return _newest(spark, _published(spark, out_root, run)).drop("run").select("key.*", "*").drop("key") if run else None
+    newest = read_merged(spark, out_root, _newest)
+    return newest and newest.drop("run").select("key.*", "*").drop("key")
 
 
 def append_parts(

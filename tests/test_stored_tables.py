@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.plans import categories, incremental
+from loglens.plans import categories, incremental, reports
 from loglens.sources import store
 from loglens.sources.actions import parse_actions
 from tests.helpers import rows
@@ -75,6 +75,20 @@ def test_daily_count_upsert_counts_each_file_once(spark):
     assert rows(incremental.current_daily_counts(spark, root)) == expected
 
 
+def test_merged_reports_equal_the_latest_of_all_lines(spark, monkeypatch):
+    """Over several snapshots, with older lines and repeats coming later. Reports are made up."""
+    monkeypatch.setattr(store, "SNAPSHOT_EVERY", 2)
+    root = _fresh_root()
+    values = ['{"md5":"%s","sha1":"%d","sha256":"c","scans":{}}' % ("abcde"[i * 7 % 5], i) for i in range(20)]
+    lines = _lines(spark, [("2025-03-01", values)])
+    assert incremental.latest_reports_table(spark, root) is None
+    for run, ids in enumerate([(11, 15), (1, 5), (16, 20), (16, 20), (6, 10)], 1):
+        assert incremental.merge_report_lines(lines.filter(F.col("line_id").between(*ids)), root) == run
+    assert rows(incremental.latest_reports_table(spark, root)) == rows(reports.latest_reports(lines))
+    assert spark.read.parquet(store.part_path(root, store.CHANGES, 5, "*")).count() == 5
+    assert "SortAggregate" not in reports.latest_reports(lines)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_write_once_leaves_nothing_on_failure(spark):
     folder = tempfile.mkdtemp(prefix="once-")
     target = os.path.join(folder, "out")

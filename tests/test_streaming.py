@@ -7,6 +7,7 @@ import random
 import tempfile
 
 from loglens.plans import categories, funnel
+from loglens.sources import store
 from loglens.sources.actions import parse_actions
 from loglens.streaming import jobs
 from tests.helpers import rows
@@ -140,7 +141,7 @@ def test_late_lines_in_a_long_session(spark):
 
 
 def test_results_over_several_snapshots(spark, monkeypatch):
-    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(store, "SNAPSHOT_EVERY", 2)
     root = tempfile.mkdtemp(prefix="stream-many-")
     landing = os.path.join(root, "landing")
     for i in range(5):
