@@ -116,32 +116,6 @@ def kind_ids(actions: DataFrame, kind: str, key: str = "category_id") -> DataFra
     return filter_action_kind(actions, kind).select(F.explode(ids).alias(key))
 
 
-def widen_counts(counts: DataFrame, kind: str, key: str = "category_id", n: str = "n") -> DataFrame:
-    """Put one kind's counts into its slot of (clicks, orders, pays), zero-filling the others."""
-    slot = {"click": "clicks", "order": "orders", "pay": "pays"}[kind]
-    return counts.select(
-        key, *[(F.col(n) if c == slot else F.lit(0)).cast("bigint").alias(c) for c in COUNTERS]
-    )
-
-
-def union_counts(*tables: DataFrame) -> DataFrame:
-    """Bag union of count tables with the same columns (duplicates kept)."""
-    result = tables[0]
-    for table in tables[1:]:
-        result = result.unionByName(table)
-    return result
-
-
 def sum_counters(df: DataFrame, keys: Sequence[str], counters: Sequence[str] = COUNTERS) -> DataFrame:
     """Element-wise sums of several counters per key."""
     return df.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in counters])
-
-
-def collect_groups(df: DataFrame, key: str, values: Sequence[str], name: str = "members") -> DataFrame:
-    """All values (or value tuples) of each key as one sorted list.
-
-    A list is one value, so each group must fit in one task; use it only where
-    the list itself is the result.
-    """
-    item = F.col(values[0]) if len(values) == 1 else F.struct(*values)
-    return df.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias(name))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.operators.counting import sum_counters
 from loglens.plans.categories import daily_category_counts
 from loglens.plans.reports import latest_per_md5, latest_reports
 from loglens.plans.shop_report import daily_visits, first_dates, shop_report
@@ -87,7 +88,7 @@ def quarantined_actions(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("date", "category_id").agg(*[F.sum(c).alias(c) for c in ("clicks", "orders", "pays")])
+    return sum_counters(counts, ["date", "category_id"])
 
 
 def upsert_new_daily_counts(lines: DataFrame, root: str) -> int | None:

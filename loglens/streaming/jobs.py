@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.operators.counting import kind_events, sum_kinds
+from loglens.operators.counting import kind_events, sum_counters, sum_kinds
 from loglens.operators.ranking import top_k, top_n_per_group
 from loglens.operators.sessions import MINUTE_PREFIX
 from loglens.plans.ads import ad_trend as trend
@@ -225,9 +225,7 @@ def daily_category_counts(
 def daily_counts_result(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The published daily category counts, summed per (date, category)."""
     counts = latest_result(spark, out_root)
-    return counts and counts.groupBy("date", "category_id").agg(
-        F.sum("clicks").alias("clicks"), F.sum("orders").alias("orders"), F.sum("pays").alias("pays")
-    )
+    return counts and sum_counters(counts, ["date", "category_id"])
 
 
 def _with_level(actions: DataFrame) -> DataFrame:

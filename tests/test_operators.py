@@ -6,14 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators.counting import (
-    collect_groups,
     count_by,
     kind_events,
     kind_ids,
     sum_counters,
     sum_kinds,
-    union_counts,
-    widen_counts,
 )
 from loglens.operators.ranking import ranked_lists, top_k, top_n_per_group
 from loglens.plans import categories, funnel
@@ -31,10 +28,13 @@ def actions(spark, data_root):
     cached.unpersist()
 
 
-def test_three_pass_independent_counts_equal_one_generator(actions):
-    widened = [widen_counts(count_by(kind_ids(actions, k), ["category_id"]), k) for k in ("click", "order", "pay")]
-    three_pass = sum_counters(union_counts(*widened), ["category_id"])
-    assert rows(three_pass) == rows(categories.category_counts(actions, exclusive=False))
+def test_independent_counts_equal_a_pass_per_kind(actions):
+    passes = None
+    for kind, counter in (("click", "clicks"), ("order", "orders"), ("pay", "pays")):
+        counts = count_by(kind_ids(actions, kind), ["category_id"], counter)
+        passes = counts if passes is None else passes.unionByName(counts, allowMissingColumns=True)
+    summed = sum_counters(passes.fillna(0), ["category_id"])
+    assert rows(summed) == rows(categories.category_counts(actions, exclusive=False))
 
 
 def test_repartitioning_changes_nothing(actions):
@@ -69,11 +69,6 @@ def test_top_k_ranks_globally(spark):
     assert got == [("b", 1), ("c", 2), ("d", 3)]
 
 
-def test_collect_groups_sorts_members(spark):
-    df = spark.createDataFrame([(1, 3), (1, 1), (2, 2), (1, 1)], "k int, v int")
-    assert rows(collect_groups(df, "k", ["v"])) == [(1, [1, 1, 3]), (2, [2])]
-
-
 def test_read_modes(spark):
     # Made-up lines: one valid, one truncated.
     lines = line_table(spark, ["2024-01-01_1_s1_1_2024-01-01 10:00:00_null_7_70_null_null_null_null_3", "x_y"])
