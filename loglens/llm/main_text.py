@@ -21,49 +21,121 @@ TRAINING_PAGES = 500
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>""", re.DOTALL)
 #: Elements whose text a browser doesn't show, up to their end tag.
 RAW = ("script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "select", "button")
-#: Elements that are never part of an article.
-BESIDE = ("nav", "footer", "aside", "form", "menu", "dialog")
-#: Names of classes and ids that mark such parts.
-BESIDE_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|sidebar|menu|breadcrumbs?|navigation|comments?|respond|replies|cookies?|consent|notice|newsletter|subscribe|share|sharing|social|related|popup|modal|complementary|contentinfo)\b""", re.IGNORECASE)
+#: Elements that are usually not part of an article.
+BESIDE = frozenset(("nav", "footer", "aside", "form", "menu", "dialog"))
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Whole classes, ids and roles of such parts. Names such as has-sidebar or comments-open tell of a page's layout or state instead.
+BESIDE_NAME = re.compile(
+    r"(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|sidebar|menu|breadcrumbs?|navigation|comments?|respond|replies|cookies?|consent|notice|newsletter|subscribe|share|sharing|social|related|popup|modal|complementary|contentinfo)"
+    r"(?:[-_](?:area|banner|bar|body|box|buttons?|form|icons?|items?|links?|list|notice|popup|posts|slot|unit|widget))?"
+)
 #: Elements that don't end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
-def page_events(page: str) -> Iterator[tuple[str, str]]:
-    """The visible page in order: ``(tag name, "")`` for tags, end tags with a slash, and ``("", text)`` for text.
+#: Elements whose start ends an open paragraph.
+ENDS_P = frozenset("address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul".split())
+#: Elements whose start ends an open one of the second group, unless one of the third was opened since.
+ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
+    "tr": (("tr",), ("table",)),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot"), ("table",))),
+}
 
-    Parts that are never of an article are left out, tags included.
-    """
-    at, skipped, depth, inside = 0, "", 0, 0
+
+def _named_beside(attributes: str) -> bool:
+    return any(BESIDE_NAME.fullmatch(name) for found in NAMES.findall(attributes) for name in "".join(found).lower().split())
+
+
+def _visible(page: str) -> Iterator[tuple[str, str]]:
+    """Tags with their attributes, end tags with a slash, and ``("", text)`` for text that a browser shows."""
+    at = 0
     while match := TAG.search(page, at):
-        if not skipped and match.start() > at:
+        if match.start() > at:
             yield "", page[at : match.start()]
         at = match.end()
         name = (match[2] or match[5] or "").lower()
-        if not name:
-            continue
         closing = bool(match[1] or match[4])
-        if skipped:
-            depth += (name == skipped) * (-1 if closing else 1)
-            if depth == 0:
-                skipped = ""
-            continue
         if name in RAW and not closing:
             end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
-            continue
-        if name in ("article", "main"):
-            inside += -1 if closing else 1
-        beside = name in BESIDE or (name == "header" and inside <= 0) or (name not in ("html", "body", "article", "main") and BESIDE_NAME.search(match[3] or match[6] or ""))
-        if beside and not closing and name not in EMPTY:
-            skipped, depth = name, 1
-            continue
-        yield ("/" if closing else "") + name, ""
-    if not skipped and at < len(page):
+        elif name:
+            yield ("/" if closing else "") + name, match[3] or match[6] or ""
+    if at < len(page):
         yield "", page[at:]
 
 
+def _element_ends(tags: list[str]) -> dict[int, int]:
+    """For the position of each start tag, the one after its element, also where the end tag is left out."""
+    ends: dict[int, int] = {}
+    stack: list[int] = []
+    opened: dict[str, list[int]] = {}
+
+    def last(*names: str) -> int:
+        for name in names:
+            while opened.get(name) and opened[name][-1] in ends:
+                opened[name].pop()
+        return max((opened[name][-1] for name in names if opened.get(name)), default=-1)
+
+    def close(start: int, end: int) -> None:
+        while stack and stack[-1] >= start:
+            ends.setdefault(stack.pop(), end)
+
+    for i, tag in enumerate(tags):
+        if tag.startswith("/"):
+            start = last(tag[1:])
+            if start < 0:
+                continue
+            ends[start] = i + 1
+            if tag[1:] not in INLINE:
+                close(start, i)
+        elif tag:
+            if tag in ENDS_P and (start := last("p")) >= 0:
+                close(start, i)
+            if tag in ENDS:
+                ended, around = ENDS[tag]
+                if (start := last(*ended)) > last(*around):
+                    close(start, i)
+            if tag not in EMPTY:
+                stack.append(i)
+                opened.setdefault(tag, []).append(i)
+    close(0, len(tags))
+    return ends
+
+
+def page_events(page: str) -> Iterator[tuple[str, str]]:
+    """The visible page in order: ``(tag name, "")`` for tags, end tags with a slash, and ``("", text)`` for text.
+
+    Parts beside the article are left out, tags included. A part that holds an
+    article stays. So does one with most of the page's words, unless it stands
+    outside an article that has words of its own.
+    """
+    events = list(_visible(page))
+    ends = _element_ends([tag for tag, _ in events])
+    words, articles = [0], [0]
+    for tag, text in events:
+        words.append(words[-1] + (0 if tag else len(text.split())))
+        articles.append(articles[-1] + (tag in ("article", "main") and not _named_beside(text)))
+    marked = any(articles[i + 1] > articles[i] and words[ends[i]] > words[i] for i in ends)
+    i, article_end = 0, 0
+    while i < len(events):
+        tag, text = events[i]
+        if tag in ("article", "main"):
+            article_end = max(article_end, ends[i])
+        elif i in ends and tag not in ("html", "body"):
+            end, within = ends[i], i < article_end
+            if tag in BESIDE or (tag == "header" and not within) or _named_beside(text):
+                most = 2 * (words[end] - words[i]) > words[-1]
+                if articles[end] == articles[i] and not (most and (within or not marked)):
+                    i = end
+                    continue
+        yield tag, "" if tag else text
+        i += 1
+
+
 def tag_weights(pages: list[str]) -> dict[str, float]:
     """Costs of tags in words, from pages with an article element.
 

@@ -167,6 +167,22 @@ def test_page_text(spark):
     assert [(r.text, r.n_chars) for r in sorted(rows.collect())][:2] == [("", 0), ("", 0)]
 
 
+def test_page_text_of_wrapped_and_unclosed_parts():
+    """Pages are made up for the test."""
+    prose = "Words of the article that go on for a while."
+    body = f"<nav>Home News</nav><h1>A title of five words</h1><p>{prose}</p><div class='sidebar'>More to read</div>"
+    text = lambda page: main_text.extract(page, {})
+    for name in ("content has-sidebar", "layout no-sidebar", "site comments-open", "notice"):
+        assert text(f'<body><div class="{name}">{body}</div></body>') == f"A title of five words\n{prose}"
+        assert text(f'<div class="{name}"><article>{prose}</article></div><footer>{"small print " * 20}</footer>') == prose
+    assert text(f"<body><form action='/'>{body}</form></body>") == f"A title of five words\n{prose}"
+    assert text(f"<p class=notice>We moved<p>{prose}<p>{prose}") == f"{prose}\n{prose}"
+    assert text(f"<p class=notice>We moved<article><p>{prose}</article>") == prose
+    assert text(f"<ul><li class=ad>Buy<li>{prose}</ul><p>{prose}") == f"{prose}\n{prose}"
+    assert text(f"<article>{prose}</article><section id=comments><article class=comment>{'So true. ' * 50}</article></section>") == prose
+    assert text(f"<article><h1>A title of five words</h1><div class=related>{prose}</div></article>") == f"A title of five words\n{prose}"
+
+
 def test_perspectives(spark):
     """The turns are made up for the test."""
     turns = [(1, 0, "system", "Be kind"), (1, 2, "bo", "Hi Al"), (1, 1, "al", "Hello"), (1, 130, "al", None), (2, None, None, "x"), (3, 0, "system", "alone")]
