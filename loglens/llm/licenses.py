@@ -2,7 +2,8 @@
 
 Words that occur once in both text and template anchor the alignment. The
 longest run of anchors in the same order is kept, and the gaps between them
-are aligned in the same way, where more words are unique.
+are aligned in the same way, where more words are unique. Words that tell
+licenses apart, such as Lesser or a version, have to be the same in both.
 """
 
 from __future__ import annotations
@@ -10,34 +11,100 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 LEAST_COVERAGE = 0.8
 MARKS = b".,;:!?\"'()[]*#$%&|<>"
-#: Notices by SPDX identifier, as their publishers word them; the last one grants nothing and has a name of our own.
+#: Words that tell licenses of a family apart, and those after which a number does so.
+TELLING = frozenset(
+    w.encode()
+    for w in """lesser library affero later endorse by by-sa by-nc by-nd by-nc-sa by-nc-nd sa nc nd attribution attribution-sharealike attribution-noncommercial attribution-noderivatives
+    attribution-noderivs attribution-noncommercial-sharealike attribution-noncommercial-noderivatives attribution-noncommercial-noderivs sharealike noncommercial noderivatives noderivs""".split()
+)
+COMMON_TELLING = frozenset((b"by", b"library", b"later", b"attribution"))
+BEFORE_VERSION = (TELLING - {b"later", b"endorse"}) | {b"version", b"v", b"license", b"licence", b"gpl", b"lgpl", b"agpl", b"mpl"}
+#: Versions as written without punctuation, and how they are compared.
+VERSIONS = {w.encode(): v.encode() for v in "1 2 3 4".split() for w in (v, v + "0", "v" + v, "v" + v + "0")} | {w: w[-2:] for w in (b"11", b"21", b"25", b"v11", b"v21", b"v25")}
+#: Words of a license text that are looked for before the whole text is.
+TITLE_WORDS = 9
+
+
+def _gnu_notices() -> dict[str, tuple[str, ...]]:
+    notices = {}
+    for short, name, versions in (("GPL", "General", "23"), ("LGPL", "Library General", "2"), ("LGPL", "Lesser General", ("2.1", "3")), ("AGPL", "Affero General", "3")):
+        for version in versions:
+            full = f"GNU {name} Public License"
+            start = f"is free software: you can redistribute it and/or modify it under the terms of the {full} as published by the Free Software Foundation,"
+            spdx = f"{short}-{version if '.' in version else version + '.0'}"
+            dates = {"GPL-2.0": "June 1991", "GPL-3.0": "29 June 2007", "LGPL-2.0": "June 1991", "LGPL-2.1": "February 1999", "LGPL-3.0": "29 June 2007", "AGPL-3.0": "19 November 2007"}
+            notices[f"{spdx}-only"] = (
+                f"This work is licensed under the {full}, version {version}.",
+                f"Licensed under the {full} version {version}",
+                f"Licensed under the {short} version {version}",
+                f"{start} version {version} of the License.",
+                f"{full} Version {version}, {dates[spdx]}",
+            )
+            notices[f"{spdx}-or-later"] = (
+                f"This work is licensed under the {full}, version {version} or later.",
+                f"Licensed under the {full} version {version} or later",
+                f"Licensed under the {short} version {version} or later",
+                f"{start} either version {version} of the License, or (at your option) any later version.",
+            )
+    return notices
+
+
+def _creative_commons_notices() -> dict[str, tuple[str, ...]]:
+    notices = {}
+    for short, name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ):
+        notices[f"CC-{short}-4.0"] = (f"Licensed under CC {short} 4.0.", f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+    return notices
+
+
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_2 = f"""{_BSD}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+#: Notices by SPDX identifier, as their publishers word them. Names that start with LicenseRef are our own: a BSD license of which only the start is there, and a notice that grants nothing.
 NOTICES = {
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
     ),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
-    "GPL-3.0-only": ("This work is licensed under the GNU General Public License, version 3.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    **_gnu_notices(),
+    **_creative_commons_notices(),
     "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
+    "BSD-2-Clause": (_BSD_2,),
+    "BSD-3-Clause": (
+        f"{_BSD_2} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    ),
+    "LicenseRef-BSD": (_BSD,),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "LicenseRef-all-rights-reserved": ("All rights reserved.",),
 }
 
 
+def license_texts() -> dict[str, str]:
+    """Whole license texts by SPDX identifier."""
+    folder = files("loglens.llm") / "license_texts"
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in sorted(folder.iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")}
+
+
 def split_words(text: str) -> list[bytes]:
     """Words in lower case without punctuation."""
     return text.lower().encode().translate(None, MARKS).split()
 
 
+def _even_versions(words: list[bytes]) -> list[bytes]:
+    """The words with versions such as 2.0 and v2 written as 2."""
+    return [VERSIONS.get(w, w) for w in words]
+
+
 def _longest_ascent(values: list[int]) -> list[int]:
     """Positions of a longest increasing subsequence."""
     ends: list[int] = []
@@ -78,11 +145,33 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def telling_places(words: list[bytes], start: int, end: int) -> list[int]:
+    """Places of words that tell licenses apart, among them numbers of versions."""
+    return [i for i in range(start, end) if words[i] in TELLING or (i and words[i] in VERSIONS and words[i - 1] in BEFORE_VERSION)]
+
+
+def _same_license(text: list[bytes], template: list[bytes], pairs: list[tuple[int, int]], first: int) -> bool:
+    """Whether all telling words of the template are aligned and the text has no others in between.
+
+    Additional words that are common in prose don't count, except for library
+    before general.
+    """
+    there = {j for _, j in pairs}
+    if any(j not in there for j in telling_places(template, 0, len(template))):
+        return False
+    here = {i for i, _ in pairs}
+    # where the template's first words are missing, the word before may name another license
+    start = first - 1 if first and pairs[0][1] else first
+    extra = [i for i in telling_places(text, start, first + pairs[-1][0] + 1) if i - first not in here]
+    return all(text[i] in COMMON_TELLING and text[i + 1 : i + 2] != [b"general"] for i in extra)
+
+
 def find_notice(text: list[bytes], template: list[bytes], least: float = LEAST_COVERAGE) -> list[tuple[int, int, float]]:
     """Places of a template: first word, end, share of the template's words aligned.
 
     The text is aligned in windows that start at words of the template and
     are half as long again, so a notice that occurs often is found each time.
+    A place that reads as another license of the family is passed over.
     """
     known, n = set(template), len(template)
     need = least * n
@@ -98,11 +187,23 @@ def find_notice(text: list[bytes], template: list[bytes], least: float = LEAST_C
             continue
         pairs = align(text[first : first + n + n // 2], template)
         if pairs and pairs[0][0] == 0 and len(pairs) >= need:
+            if not _same_license(text, template, pairs, first):
+                continue
             clear = first + pairs[-1][0] + 1
             found.append((first, clear, len(pairs) / n))
     return found
 
 
+def find_text(text: list[bytes], template: list[bytes], least: float = LEAST_COVERAGE) -> list[tuple[int, int, float]]:
+    """Places of a whole license text, which start with its title."""
+    found, n = [], len(template)
+    for first, _, _ in find_notice(text, template[:TITLE_WORDS], least):
+        pairs = align(text[first : first + n + n // 2], template)
+        if len(pairs) >= least * n:
+            found.append((first, first + pairs[-1][0] + 1, len(pairs) / n))
+    return found
+
+
 def scan_licenses(documents: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES, least: float = LEAST_COVERAGE) -> DataFrame:
     """A row per notice found: ``doc_id, license, coverage, first_word, end_word``.
 
@@ -111,7 +212,12 @@ def scan_licenses(documents: DataFrame, notices: dict[str, tuple[str, ...]] = NO
     the first by name. Documents without a notice, empty and null texts have
     no row.
     """
-    templates = [(name, split_words(t)) for name, texts in notices.items() for t in texts]
+    templates = [(name, _even_versions(split_words(t)), find_notice) for name, texts in notices.items() for t in texts]
+    templates += [(name, _even_versions(split_words(t)), find_text) for name, t in license_texts().items()]
+    # of a whole text, only the title has to be there for a closer look
+    sought = [(name, t, find, Counter(t if find is find_notice else t[:TITLE_WORDS])) for name, t, find in templates]
+    sought = [(name, t, find, counts, least * counts.total()) for name, t, find, counts in sought]
+    sought_words = frozenset(w for *_, counts, _ in sought for w in counts)
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -119,10 +225,14 @@ def scan_licenses(documents: DataFrame, notices: dict[str, tuple[str, ...]] = NO
             for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
                 words = split_words(text or "")
                 present = set(words)
+                if not present.isdisjoint(VERSIONS):
+                    words = _even_versions(words)
+                    present = set(words)
+                present &= sought_words
                 places = []
-                for name, template in templates:
-                    if sum(w in present for w in template) >= least * len(template):
-                        places += [(-(share * len(template)), name, a, b, share) for a, b, share in find_notice(words, template, least)]
+                for name, template, find, counts, need in sought:
+                    if sum(counts[w] for w in present & counts.keys()) >= need:
+                        places += [(-round(share * len(template)), name, a, b, share) for a, b, share in find(words, template, least)]
                 kept: list[tuple] = []
                 for _, name, a, b, share in sorted(places):
                     if all(b <= k[3] or a >= k[4] for k in kept):

@@ -154,6 +154,33 @@ def test_license_scan(spark, odd_documents):
     assert licenses.align("a x b c x d".split(), "a b x c d".split()) == [(0, 0), (2, 1), (3, 3), (5, 4)]
 
 
+def test_licenses_of_a_family_are_told_apart(spark):
+    """Texts are made up around the publishers' notices."""
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    whole = licenses.license_texts()
+    bsd = licenses.NOTICES["BSD-3-Clause"][0]
+    texts = {
+        gnu.format("General", 3): ["GPL-3.0-or-later"],
+        gnu.format("General", 2).replace(":", ";"): ["GPL-2.0-or-later"],
+        gnu.format("Lesser General", 2.1): ["LGPL-2.1-or-later"],
+        gnu.format("Affero General", 3): ["AGPL-3.0-or-later"],
+        "This work is licensed under the GNU General Public License, version 2": ["GPL-2.0-only"],
+        "This work is licensed under the GNU General Public License v2.0": ["GPL-2.0-only"],
+        "This work is licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0-only"],
+        "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Licensed under CC BY 3.0": [],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        bsd: ["BSD-3-Clause"],
+        bsd[: bsd.index(" 3. ")]: ["BSD-2-Clause"],
+        **{f"Some words first. {text} And some after.": [name] for name, text in whole.items()},
+        whole["GPL-3.0-only"][:9000]: ["GPL-3.0-only"],
+        whole["LGPL-2.0-only"][:9000]: ["LGPL-2.0-only"],
+    }
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[r.license for r in rows if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_page_text(spark):
     """Pages are made up for the test."""
     page = (
