@@ -69,17 +69,20 @@ def _in_ranges(documents: DataFrame, ranges: int) -> DataFrame:
     """Deals documents to ranges of ids and adds to each range a copy of the document after its last.
 
     ``_after`` marks the copies. Range borders are ids that occur, from
-    approximate quantiles; the last range is followed by the first document.
+    approximate quantiles; null ids have a range before them. The last range is
+    followed by the first document.
     """
     shares = [i / ranges for i in range(ranges)]
-    borders = documents.agg(F.min("doc_id").alias("low"), F.percentile_approx("doc_id", shares, 10_000).alias("at")).first()
-    if borders.low is None:
-        return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.lit(0).alias("_range"), F.lit(False).alias("_after"))
-    starts = F.array(*(F.lit(b) for b in sorted({borders.low, *borders.at}))).cast("array<bigint>")
-    own = F.size(F.filter(starts, lambda s: s <= F.col("doc_id"))) - 1
-    before = F.when(own == 0, F.size(starts) - 1).otherwise(own - 1)
+    borders = documents.agg(
+        F.min("doc_id").alias("low"), F.percentile_approx("doc_id", shares, 10_000).alias("at"), F.count_if(F.col("doc_id").isNull()).alias("nulls")
+    ).first()
+    found = [] if borders.low is None else sorted({borders.low, *borders.at})
+    starts = F.array(*(F.lit(b) for b in found)).cast("array<bigint>")
+    # range 0 has the null ids
+    own = F.when(F.col("doc_id").isNull(), 0).otherwise(F.size(F.filter(starts, lambda s: s <= F.col("doc_id"))))
+    before = F.when(own == (0 if borders.nulls else 1), len(found)).otherwise(own - 1)
     places = F.when(
-        F.array_contains(starts, F.col("doc_id")),
+        F.col("doc_id").isNull() | F.array_contains(starts, F.col("doc_id")),
         F.array(F.struct(own.alias("_range"), F.lit(False).alias("_after")), F.struct(before.alias("_range"), F.lit(True).alias("_after"))),
     ).otherwise(F.array(F.struct(own.alias("_range"), F.lit(False).alias("_after"))))
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.inline(places))
@@ -91,7 +94,7 @@ def compare_neighbours(documents: DataFrame, ranges: int | None = None) -> DataF
     The edited text has its last quarter replaced by the start of the next
     document, in ascending ``doc_id`` order; after the last comes the first.
     ``near_next`` compares with the next document itself. Null texts are
-    empty; repeated ids follow one another by text.
+    empty; null ids come first, and null or repeated ids follow one another by text.
     """
     ranges = ranges or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -137,6 +137,14 @@ def test_spot_signatures(odd_documents, odd_texts, no_documents):
     assert spot_signatures.likeness(frozenset([1]), frozenset(range(9)), 0.5) == 0
 
 
+def test_documents_without_ids_have_neighbours(spark):
+    for ids in ([None], [None, None, None], [None, 1, 2, 3], [None, None, 5, 6, 7, 8]):
+        rows = [(d, f"{i} words of text number {i}") for i, d in enumerate(ids)]
+        found = {(r.doc_id, r.edited_sha256) for r in spot_signatures.compare_neighbours(spark.createDataFrame(rows, "doc_id long, text string"), 3).collect()}
+        edited = [text[: len(text) - len(text) // 4] + after[: len(text) // 4] for (_, text), (_, after) in zip(rows, rows[1:] + rows[:1], strict=True)]
+        assert found == {(d, hashlib.sha256(e.encode()).hexdigest()) for d, e in zip(ids, edited, strict=True)}
+
+
 def test_license_scan(spark, odd_documents):
     """Texts are made up around the notices; one notice is reworded, one is cut short."""
     texts = [
