@@ -7,6 +7,7 @@ survive changes around it. Likeness is the share of common signatures.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,16 +25,33 @@ ANCHORS = frozenset(
     als auf aus das dem den der die ein eine er ist mit nicht sich sie und von zu""".split()
 )
 MARKS = b".,;:!?\"'()[]"
+#: More content words than this without a common one are a stretch with anchors of its own, at least one in ``STEP`` words.
+STRETCH = 16
+STEP = 8
+#: Characters of scripts without spaces between words; each counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]")
+
+
+def _own_anchors(words: list[bytes]) -> set[int]:
+    """Places of the words with the lowest hash among any ``STEP`` in a row, which don't depend on words farther away."""
+    import xxhash
+
+    hashes = [xxhash.xxh32_intdigest(w) for w in words]
+    return {min(range(i, i + STEP), key=hashes.__getitem__) for i in range(len(words) - STEP + 1)}
 
 
 def signatures(text: str, chain: int = CHAIN_WORDS) -> frozenset[int]:
     """32-bit hashes of each common word with the next ``chain`` content words; the start of the text counts as common.
 
-    A text of common words alone has one signature, a text without words none.
+    Long stretches without common words, as in menus or other languages, have
+    anchors chosen by hash. A text of common words alone has one signature, a
+    text without words none.
     """
     import xxhash
 
     content, spots = [], [(b"", 0)]
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text)
     words = text.lower().encode().translate(None, MARKS).split()
     for word in words:
         if word in ANCHORS:
@@ -43,6 +61,9 @@ def signatures(text: str, chain: int = CHAIN_WORDS) -> frozenset[int]:
     if not content:
         return frozenset([xxhash.xxh32_intdigest(b" ".join(words))] if words else [])
     n = len(content)
+    for (_, k), end in zip(spots[:], [*(k for _, k in spots[1:]), n], strict=True):
+        if end - k > STRETCH:
+            spots += [(content[k + i], k + i + 1) for i in _own_anchors(content[k:end])]
     return frozenset([xxhash.xxh32_intdigest(b" ".join((word, *content[k : k + chain]))) for word, k in spots if k < n])
 
 

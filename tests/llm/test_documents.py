@@ -137,6 +137,14 @@ def test_spot_signatures(odd_documents, odd_texts, no_documents):
     assert spot_signatures.likeness(frozenset([1]), frozenset(range(9)), 0.5) == 0
 
 
+def test_signatures_cover_texts_without_common_words():
+    """Texts are made up of numbered words and of characters in a row."""
+    for text in (" ".join(f"слово{i}" for i in range(200)), "".join(chr(0x4E00 + 7 * i) for i in range(200))):
+        half = len(text) // 2
+        signs, edited = spot_signatures.signatures(text), spot_signatures.signatures(text[:half] + "x " * 100)
+        assert len(signs) >= 20 and 0.2 < spot_signatures.likeness(signs, edited) < 0.8
+
+
 def test_documents_without_ids_have_neighbours(spark):
     for ids in ([None], [None, None, None], [None, 1, 2, 3], [None, None, 5, 6, 7, 8]):
         rows = [(d, f"{i} words of text number {i}") for i, d in enumerate(ids)]
