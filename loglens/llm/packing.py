@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.word_tokens import WordTokenizer, tokenizer_file
+from loglens.llm.word_tokens import tokenizer_file, word_tokenizer
 from loglens.session import shared_dir
 
 SEQUENCE_TOKENS = 4096
@@ -34,7 +34,7 @@ def document_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_T
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows = []

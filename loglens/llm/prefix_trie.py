@@ -50,7 +50,7 @@ def _first_turns(conversations: DataFrame, members: DataFrame) -> DataFrame:
     first, second = F.xxhash64("depth", "digest"), F.xxhash64("digest", "depth")
     halves = (first.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(first, 32), second.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(second, 32))
     hashed = placed.drop("all_depth").withColumns({f"_{h}": half for h, half in zip(HASHES, halves, strict=True)})
-    summed = with_running_sums(hashed, "conv", order, {h: F.col(f"_{h}") for h in HASHES})
+    summed = with_running_sums(hashed, "conv", ["depth"], {h: F.col(f"_{h}") for h in HASHES})
     node = F.md5(F.concat_ws(",", "depth", *HASHES))
     parent = F.md5(F.concat_ws(",", F.col("depth") - 1, *(F.col(h) - F.col(f"_{h}") for h in HASHES)))
     root = F.md5(F.concat_ws(",", *[F.lit(0)] * (1 + len(HASHES))))

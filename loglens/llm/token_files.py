@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.word_tokens import WordTokenizer, tokenizer_file
+from loglens.llm.word_tokens import tokenizer_file, word_tokenizer
 from loglens.session import new_state_dir
 
 END_ID = 2
@@ -36,7 +36,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str) -> None:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
