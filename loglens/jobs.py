@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.plans import ads, categories, dwell, funnel, numbers, pagerank, products, quality, reports, sessions, words
+from loglens.plans import ads, categories, dwell, funnel, numbers, pagerank, products, quality, reports, routes, sales, searches, sessions, visits, words
 from loglens.sources import actions as action_source
 from loglens.sources import ads as ad_source
 from loglens.sources import dwell as dwell_source
+from loglens.session import new_state_dir
 from loglens.sources.lines import read_lines, read_table, table_path
 
 
@@ -434,3 +435,63 @@ def sample_verdict_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight of each word in each document, for keyword lists and search."""
     return words.document_word_weights(read_table(spark, tables_dir, "documents"))
+
+
+# Visits, searches and sales
+
+
+def user_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits, ended by 30 minutes without an action."""
+    return visits.user_visits(_actions(spark, tables_dir))
+
+
+def concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions open in each minute."""
+    return visits.concurrent_sessions(_actions(spark, tables_dir))
+
+
+def unusual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per hour against the same hour of other weeks."""
+    return visits.unusual_hours(_actions(spark, tables_dir))
+
+
+def users_by_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated users between any two dates, from stored daily summaries."""
+    path = new_state_dir(spark, "daily-users")
+    visits.store_daily_users(_actions(spark, tables_dir), path)
+    return visits.users_by_date_range(spark, path)
+
+
+def search_order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders credited to the last search before them in the session."""
+    return searches.search_order_attribution(_actions(spark, tables_dir))
+
+
+def keyword_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each search keyword with its most used spelling."""
+    return searches.keyword_spellings(_actions(spark, tables_dir))
+
+
+def frequent_page_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of up to five pages that occur in at least 2% of the sessions."""
+    return routes.frequent_page_sequences(_actions(spark, tables_dir))
+
+
+def page_stay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 95th percentile of the stays on each page."""
+    return sessions.page_stay_percentiles(_actions(spark, tables_dir))
+
+
+def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and payments by date, city and category, with every subtotal."""
+    return sales.sales_subtotals(_actions(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers scored by how recently, how often and how much they bought."""
+    return sales.customer_segments(_actions(spark, tables_dir))
+
+
+def similar_scan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of scan reports flagged by largely the same engines."""
+    return reports.similar_reports(_lines(spark, tables_dir, "report_lines"))

@@ -8,9 +8,12 @@ use the two-level successor of :mod:`loglens.operators.sessions`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.time import seconds
 from loglens.operators.ranking import top_k
 from loglens.operators.sessions import ordered_list, with_successor
 
@@ -113,24 +116,34 @@ def approx_distinct_users_per_page(actions: DataFrame, rsd: float = 0.01) -> Dat
     return actions.groupBy("page_id").agg(F.approx_count_distinct("user_id", rsd).alias("users"))
 
 
-def page_stay_time(actions: DataFrame) -> DataFrame:
-    """Stays per page, their total and average seconds; a stay lasts until the session's next line.
+def _stays(actions: DataFrame) -> DataFrame:
+    """``page_id, stay``: seconds from each line to the next of its session.
 
     Stays that start or end at something other than a calendar time are left
     out. Every day has 24 hours.
     """
-
-    def seconds(time: str) -> Column:
-        day = F.unix_date(F.substring(time, 1, 10).try_cast("date")).cast("bigint")
-        hour, minute, second = (F.substring(time, at, 2).try_cast("bigint") for at in (12, 15, 18))
-        written = F.col(time).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
-        return F.when(written, day * 86400 + hour * 3600 + minute * 60 + second)
-
     cols = actions.select("line_id", "session_id", "action_time", "page_id")
     steps = with_successor(cols, "session_id", "action_time", ["line_id"], ["action_time"])
     stays = steps.select("page_id", (seconds("next_action_time") - seconds("action_time")).alias("stay"))
-    per_page = stays.filter(F.col("stay").isNotNull()).groupBy("page_id")
-    return per_page.agg(F.count("stay").alias("stays"), F.sum("stay").alias("seconds"), F.avg("stay").alias("average"))
+    return stays.filter(F.col("stay").isNotNull())
+
+
+def page_stay_time(actions: DataFrame) -> DataFrame:
+    """Stays per page, their total and average seconds."""
+    return _stays(actions).groupBy("page_id").agg(F.count("stay").alias("stays"), F.sum("stay").alias("seconds"), F.avg("stay").alias("average"))
+
+
+def page_stay_percentiles(actions: DataFrame, shares: Sequence[float] = (0.5, 0.95)) -> DataFrame:
+    """``page_id, share, seconds``: the shortest stay that at least this share of a page's stays does not exceed.
+
+    Exact. Stays are counted per length first, so a page has at most one row
+    for each length that occurs, however often it is visited.
+    """
+    lengths = _stays(actions).groupBy("page_id", "stay").agg(F.count("*").alias("stays"))
+    page = Window.partitionBy("page_id")
+    up_to = lengths.select("page_id", "stay", F.sum("stays").over(page.orderBy("stay")).alias("reached"), F.sum("stays").over(page).alias("all"))
+    wanted = up_to.withColumn("share", F.explode(F.array(*(F.lit(float(s)) for s in shares)))).filter(F.col("reached") >= F.col("share") * F.col("all"))
+    return wanted.groupBy("page_id", "share").agg(F.min("stay").alias("seconds"))
 
 
 def user_retention(actions: DataFrame) -> DataFrame:

@@ -111,20 +111,24 @@ def _last_of_each(engines: Column) -> Column:
 def _engines() -> Column:
     """``engine, detected`` per distinct member name of ``scans``; NULL unless it is an object.
 
-    Values are read with their types. A repeated key inside them rules that
-    out for the whole report, whose values are then read one by one.
+    Only an object can detect. Mostly all values are objects, of which just
+    ``detected`` is read. Otherwise they are read with their types. A repeated
+    key inside one of them rules that out; then they are read one by one, and a
+    mark keeps text that looks like an object from being taken for one.
     """
     scans = F.when(_last("scans").startswith("{") & ~_is_text("scans"), _last("scans"))
 
-    def listed(kind: str, detected: Callable[[Column], Column]) -> Column:
-        entries = F.map_entries(F.from_json(scans, f"map<string,{kind}>", _STRICT))
+    def listed(text: Column, kind: str, detected: Callable[[Column], Column]) -> Column:
+        entries = F.map_entries(F.from_json(text, f"map<string,{kind}>", _STRICT))
         return F.transform(
             entries, lambda e: F.struct(e["key"].alias("engine"), F.coalesce(F.to_json(detected(e["value"])) == "true", F.lit(False)).alias("detected"))
         )
 
-    typed = listed("variant", lambda v: F.try_variant_get(v, "$.detected", "variant"))
-    one_by_one = listed("string", lambda v: F.from_json(v, "detected variant", _STRICT)["detected"])
-    return F.get(F.transform(F.array(F.coalesce(typed, one_by_one)), _last_of_each), F.lit(0))
+    objects = listed(scans, "struct<detected:variant>", lambda v: v["detected"])
+    typed = listed(scans, "variant", lambda v: F.try_variant_get(v, "$.detected", "variant"))
+    marked = F.replace(scans, F.lit(':"{'), F.lit(':"_{'))
+    one_by_one = listed(marked, "string", lambda v: F.from_json(F.when(v.startswith("{"), v), "detected variant", _STRICT)["detected"])
+    return F.get(F.transform(F.array(F.coalesce(objects, typed, one_by_one)), _last_of_each), F.lit(0))
 
 
 def triage(lines: DataFrame) -> DataFrame:
