@@ -24,12 +24,15 @@ TELLING = frozenset(
     for w in """lesser library affero later endorse by by-sa by-nc by-nd by-nc-sa by-nc-nd sa nc nd attribution attribution-sharealike attribution-noncommercial attribution-noderivatives
     attribution-noderivs attribution-noncommercial-sharealike attribution-noncommercial-noderivatives attribution-noncommercial-noderivs sharealike noncommercial noderivatives noderivs""".split()
 )
+#: Names of licenses, which have to be the same too.
+NAMES = frozenset((b"mit", b"apache", b"bsd", b"mozilla", b"mpl", b"isc"))
 COMMON_TELLING = frozenset((b"by", b"library", b"later", b"attribution"))
 BEFORE_VERSION = (TELLING - {b"later", b"endorse"}) | {b"version", b"v", b"license", b"licence", b"gpl", b"lgpl", b"agpl", b"mpl"}
 #: Versions as written without punctuation, and how they are compared.
 VERSIONS = {w.encode(): v.encode() for v in "1 2 3 4".split() for w in (v, v + "0", "v" + v, "v" + v + "0")} | {w: w[-2:] for w in (b"11", b"21", b"25", b"v11", b"v21", b"v25")}
-#: Words of a license text that are looked for before the whole text is.
-TITLE_WORDS = 9
+#: A license text is looked for where enough runs of this many words occur that are unique in it.
+RUN_WORDS = 4
+LEAST_RUNS = 0.2
 
 
 def _gnu_notices() -> dict[str, tuple[str, ...]]:
@@ -73,9 +76,11 @@ _BSD_2 = f"""{_BSD}: 1. Redistributions of source code must retain the above cop
 NOTICES = {
     "MIT": (
         "Released under the MIT License.",
+        "The MIT License (MIT)",
+        "MIT License Copyright",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
     ),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0."),
     **_gnu_notices(),
     **_creative_commons_notices(),
     "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
@@ -83,10 +88,14 @@ NOTICES = {
     "BSD-3-Clause": (
         f"{_BSD_2} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     ),
-    "LicenseRef-BSD": (_BSD,),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "LicenseRef-BSD": (_BSD, "Released under the BSD License."),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License, Version 2.0.",
+    ),
     "LicenseRef-all-rights-reserved": ("All rights reserved.",),
 }
+SPDX_LINE = "SPDX-License-Identifier: {}"
 
 
 def license_texts() -> dict[str, str]:
@@ -147,7 +156,7 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
 
 def telling_places(words: list[bytes], start: int, end: int) -> list[int]:
     """Places of words that tell licenses apart, among them numbers of versions."""
-    return [i for i in range(start, end) if words[i] in TELLING or (i and words[i] in VERSIONS and words[i - 1] in BEFORE_VERSION)]
+    return [i for i in range(start, end) if words[i] in TELLING or words[i] in NAMES or (i and words[i] in VERSIONS and words[i - 1] in BEFORE_VERSION)]
 
 
 def _same_license(text: list[bytes], template: list[bytes], pairs: list[tuple[int, int]], first: int) -> bool:
@@ -194,13 +203,33 @@ def find_notice(text: list[bytes], template: list[bytes], least: float = LEAST_C
     return found
 
 
-def find_text(text: list[bytes], template: list[bytes], least: float = LEAST_COVERAGE) -> list[tuple[int, int, float]]:
-    """Places of a whole license text, which start with its title."""
-    found, n = [], len(template)
-    for first, _, _ in find_notice(text, template[:TITLE_WORDS], least):
+def unique_runs(template: list[bytes]) -> dict[tuple[bytes, ...], int]:
+    """Runs of words that occur once in the template, and where."""
+    runs = [tuple(template[i : i + RUN_WORDS]) for i in range(len(template) - RUN_WORDS + 1)]
+    counts = Counter(runs)
+    return {run: i for i, run in enumerate(runs) if counts[run] == 1}
+
+
+def find_text(text: list[bytes], template: list[bytes], least: float = LEAST_COVERAGE, runs: dict[tuple[bytes, ...], int] | None = None) -> list[tuple[int, int, float]]:
+    """Places of a whole license text, with or without its title."""
+    runs = unique_runs(template) if runs is None else runs
+    hits = [(i, runs[run]) for i, run in enumerate(zip(*(text[k:] for k in range(RUN_WORDS)), strict=False)) if run in runs]
+    found, n, clear, k = [], len(template), 0, 0
+    for h, (i, place) in enumerate(hits):
+        if i < clear:
+            continue
+        k = max(k, h)
+        while k < len(hits) and hits[k][0] < i + n + n // 2:
+            k += 1
+        if k - h < LEAST_RUNS * len(runs):
+            continue
+        first = max(clear, i - place - n // 10)
         pairs = align(text[first : first + n + n // 2], template)
         if len(pairs) >= least * n:
-            found.append((first, first + pairs[-1][0] + 1, len(pairs) / n))
+            clear = first + pairs[-1][0] + 1
+            found.append((first + pairs[0][0], clear, len(pairs) / n))
+        else:
+            clear = i + n // 10
     return found
 
 
@@ -212,11 +241,12 @@ def scan_licenses(documents: DataFrame, notices: dict[str, tuple[str, ...]] = NO
     the first by name. Documents without a notice, empty and null texts have
     no row.
     """
-    templates = [(name, _even_versions(split_words(t)), find_notice) for name, texts in notices.items() for t in texts]
-    templates += [(name, _even_versions(split_words(t)), find_text) for name, t in license_texts().items()]
-    # of a whole text, only the title has to be there for a closer look
-    sought = [(name, t, find, Counter(t if find is find_notice else t[:TITLE_WORDS])) for name, t, find in templates]
-    sought = [(name, t, find, counts, least * counts.total()) for name, t, find, counts in sought]
+    identified = {name: SPDX_LINE.format(name) for name in [*notices, *license_texts()] if not name.startswith("LicenseRef")}
+    templates = [(name, _even_versions(split_words(t)), None) for name, texts in notices.items() for t in texts]
+    templates += [(name, split_words(t), None) for name, t in identified.items()]
+    whole = [(name, _even_versions(split_words(t))) for name, t in license_texts().items()]
+    templates += [(name, t, unique_runs(t)) for name, t in whole]
+    sought = [(name, t, runs, Counter(t), least * len(t)) for name, t, runs in templates]
     sought_words = frozenset(w for *_, counts, _ in sought for w in counts)
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -230,9 +260,10 @@ def scan_licenses(documents: DataFrame, notices: dict[str, tuple[str, ...]] = NO
                     present = set(words)
                 present &= sought_words
                 places = []
-                for name, template, find, counts, need in sought:
+                for name, template, runs, counts, need in sought:
                     if sum(counts[w] for w in present & counts.keys()) >= need:
-                        places += [(-round(share * len(template)), name, a, b, share) for a, b, share in find(words, template, least)]
+                        at = find_text(words, template, least, runs) if runs else find_notice(words, template, least)
+                        places += [(-round(share * len(template)), name, a, b, share) for a, b, share in at]
                 kept: list[tuple] = []
                 for _, name, a, b, share in sorted(places):
                     if all(b <= k[3] or a >= k[4] for k in kept):
