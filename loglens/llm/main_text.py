@@ -2,7 +2,7 @@
 
 Words score positive and tags negative. How much a tag costs is learned from
 pages whose authors marked the article. One scan finds the contiguous part of
-the page with the highest score.
+the page with the highest score, and the element around it is the article.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ BESIDE_NAME = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-
+#: Elements that may hold a whole article.
+SECTIONS = frozenset(("article", "main", "section", "div", "td", "body", "html"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup"))
 #: Elements whose start ends an open paragraph.
 ENDS_P = frozenset("address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul".split())
 #: Elements whose start ends an open one of the second group, unless one of the third was opened since.
@@ -52,8 +54,9 @@ def _named_beside(attributes: str) -> bool:
 
 def _visible(page: str) -> Iterator[tuple[str, str]]:
     """Tags with their attributes, end tags with a slash, and ``("", text)`` for text that a browser shows."""
-    at = 0
-    while match := TAG.search(page, at):
+    at, last = 0, page.rfind(">") + 1
+    # nothing after the last angle bracket can be a tag; without this limit, many unclosed ones would each be read to the end
+    while match := TAG.search(page, at, last):
         if match.start() > at:
             yield "", page[at : match.start()]
         at = match.end()
@@ -64,8 +67,10 @@ def _visible(page: str) -> Iterator[tuple[str, str]]:
             at = end.end() if end else len(page)
         elif name:
             yield ("/" if closing else "") + name, match[3] or match[6] or ""
-    if at < len(page):
-        yield "", page[at:]
+        elif match[0].startswith("<!--") and not match[0].endswith("-->"):
+            return
+    if rest := page[at:].partition("<!--")[0]:
+        yield "", rest
 
 
 def _element_ends(tags: list[str]) -> dict[int, int]:
@@ -155,13 +160,11 @@ def tag_weights(pages: list[str]) -> dict[str, float]:
     return {t: min(-0.1, 5 * math.log((within[t] + 0.5) / (without[t] + 0.5))) for t in within | without}
 
 
-def extract(page: str | None, weights: dict[str, float]) -> str:
-    """The blocks of the best-scoring part, one a line; empty if there are no words.
+def _best_run(events: list[tuple[str, str]], weights: dict[str, float]) -> tuple[int, int]:
+    """Start and end of the part with the highest score; of equal parts the first.
 
-    Each word counts one, a tag its weight, or minus one if it has none. Of
-    equal parts the first counts.
+    Each word counts one, a tag its weight, or minus one if it has none.
     """
-    events = [(tag, text) for tag, text in page_events(page or "")]
     best, best_from, best_to, score, start = 0.0, 0, 0, 0.0, 0
     for i, (tag, text) in enumerate(events):
         if score <= 0:
@@ -169,8 +172,48 @@ def extract(page: str | None, weights: dict[str, float]) -> str:
         score += weights.get(tag, -1.0) if tag else len(text.split())
         if score > best:
             best, best_from, best_to = score, start, i + 1
+    return best_from, best_to
+
+
+def _article_around(events: list[tuple[str, str]], start: int, end: int) -> tuple[int, int]:
+    """The outermost article around a part of the page, or else the innermost section around it and the headings before that.
+
+    The part is found by its score, which short blocks such as captions,
+    headings and table cells lower; they belong to the article all the same.
+    """
+    words = [i for i in range(start, end) if not events[i][0] and events[i][1].strip()]
+    if not words:
+        return start, end
+    ends = _element_ends([tag for tag, _ in events])
+    around = [i for i, close in ends.items() if i <= words[0] and close > words[-1] and events[i][0] in SECTIONS]
+    marked = [i for i in around if events[i][0] in ("article", "main")]
+    if marked:
+        return min(marked), ends[min(marked)]
+    if not around:
+        return 0, len(events)
+    start, end = max(around), ends[max(around)]
+    opened = {close: i for i, close in sorted(ends.items(), reverse=True) if events[i][0] in HEADINGS}
+    before = start
+    while before:
+        if before in opened:
+            start = before = opened[before]
+        elif events[before - 1][0] in SECTIONS or not (events[before - 1][0] or events[before - 1][1].strip()):
+            before -= 1
+        else:
+            break
+    return start, end
+
+
+def extract(page: str | None, weights: dict[str, float]) -> str:
+    """The blocks of the article, one a line; empty if there are no words.
+
+    The best-scoring part of the page tells where the article is. All of the
+    element around it belongs to the text, less the parts beside an article.
+    """
+    events = list(page_events(page or ""))
+    start, end = _article_around(events, *_best_run(events, weights))
     blocks, block = [], []
-    for tag, text in [*events[best_from:best_to], ("p", "")]:
+    for tag, text in [*events[start:end], ("p", "")]:
         if not tag:
             block.append(text)
         elif tag == "br":
