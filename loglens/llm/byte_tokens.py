@@ -25,6 +25,8 @@ LEAF_CHARS = 16_384
 MOST_CHUNKS = 600_000
 CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
+#: White space too long for the pattern search, which tries each of its places.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
 SAFE_CUT = re.compile(r"\S(?=[ \n])")
 
 
@@ -40,14 +42,24 @@ class ByteTokenizer:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._library = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._one_piece = tiktoken.Encoding("one piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._leaf_chars = leaf_chars
         self._known: dict[str, list[int]] = {}
 
+    def _ids(self, text: str) -> list[int]:
+        """Ids by the library. The pattern leaves the last of several white-space characters to what follows them."""
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self._library.encode_ordinary(text[at : run.start()]) + self._one_piece.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + self._library.encode_ordinary(text[at:])
+
     def _leaf(self, text: str) -> list[int]:
         """Ids of a short text, its chunks between safe cuts looked up where only spaces and line ends part them."""
         if OTHER_SPACE.search(text):
-            return self._library.encode_ordinary(text)
+            return self._ids(text)
         ids: list[int] = []
         known = self._known
         if len(known) > MOST_CHUNKS:
@@ -55,7 +67,7 @@ class ByteTokenizer:
         for chunk in CHUNKS.findall(text):
             found = known.get(chunk)
             if found is None:
-                found = known[chunk] = self._library.encode_ordinary(chunk)
+                found = known[chunk] = self._ids(chunk)
             ids += found
         return ids
 
@@ -82,7 +94,7 @@ class ByteTokenizer:
             reach *= 4
         keep = self._without(reversed(left_ids), left[start:])
         skip = self._without(right_ids, right[:end])
-        window = self._library.encode_ordinary(left[start:] + right[:end])
+        window = self._ids(left[start:] + right[:end])
         return left_ids[: len(left_ids) - keep] + window + right_ids[skip:]
 
     def _without(self, ids, text: str) -> int:
