@@ -22,7 +22,8 @@ def rotate_perspectives(conversations: DataFrame, turns_per_part: int = TURNS_PE
     included. System turns stay system turns and have no view of their own; a
     dialogue of such turns alone has no rows. Null speakers are called
     ``unknown``, null texts are empty, turns without a number come last and
-    repeated turns follow one another by speaker and text.
+    repeated turns follow one another by speaker and text. Turns without a
+    ``conv_id`` form one dialogue.
     """
     turns = conversations.select(
         "conv_id",
@@ -31,7 +32,8 @@ def rotate_perspectives(conversations: DataFrame, turns_per_part: int = TURNS_PE
     )
     speakers = turns.where(F.col("_turn.role") != NOT_A_SPEAKER).groupBy("conv_id").agg(F.collect_set("_turn.role").alias("_speakers"))
     parts = turns.groupBy("conv_id", "_block").agg(F.array_sort(F.collect_list("_turn")).alias("_turns"))
-    views = parts.join(speakers, "conv_id").select("conv_id", "_block", "_turns", F.explode("_speakers").alias("perspective"))
+    speakers = speakers.withColumnRenamed("conv_id", "_conv")
+    views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv"))).select("conv_id", "_block", "_turns", F.explode("_speakers").alias("perspective"))
 
     def head(turn: Column) -> Column:
         named = F.when(turn["role"] == F.col("perspective"), "assistant").when(turn["role"] == NOT_A_SPEAKER, "system")
