@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 CONTEXT_CHARS = 50
 LEAST_SCORE = 0.5
 SPANS = "array<struct<start:int,kind:int,end:int,score:double>>"
+#: Adding to an array copies it, so long ones are put together from blocks of this size.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -94,12 +96,22 @@ KINDS = (
 )
 
 
+def _blocks(items: Column) -> Column:
+    """An array that isn't empty, cut into arrays of at most ``BLOCK`` items."""
+
+    def cut(held: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(held), F.lit(BLOCK)), lambda i: F.slice(held, i, F.lit(BLOCK)))
+
+    # as the element of an array, the items are worked out once and not for each block
+    return F.flatten(F.transform(F.array(items), cut))
+
+
 def _spans(kind: int) -> Column:
     """Spans of one kind from the columns with its matches and the text between them."""
     k = KINDS[kind]
     found, between = F.col(f"_found{kind}"), F.col(f"_between{kind}")
     n = F.size(found)
-    start = F.expr(f"named_struct('at', 0, 'spans', cast(array() as {SPANS}))")
+    nothing = F.expr(f"cast(array() as {SPANS})")
 
     def add(state: Column, part: Column) -> Column:
         at = state["at"] + F.length(part["before"])
@@ -114,7 +126,13 @@ def _spans(kind: int) -> Column:
         found.alias("value"), F.slice(between, F.lit(1), n).alias("before"), F.slice(between, F.lit(2), n).alias("after")
     )
     parts = F.transform(parts, lambda p: F.struct(p["value"].alias("value"), p["before"].alias("before"), p["after"].alias("after")))
-    return F.when(n > 0, F.aggregate(parts, start, add, lambda s: s["spans"])).otherwise(F.expr(f"cast(array() as {SPANS})"))
+
+    def add_block(state: Column, block: Column) -> Column:
+        done = F.aggregate(block, F.struct(state["at"].alias("at"), nothing.alias("spans")), add)
+        return F.struct(done["at"].alias("at"), F.concat(state["spans"], F.array(done["spans"])).alias("spans"))
+
+    start = F.expr(f"named_struct('at', 0, 'spans', cast(array() as array<{SPANS}>))")
+    return F.when(n > 0, F.aggregate(_blocks(parts), start, add_block, lambda s: F.flatten(s["spans"]))).otherwise(nothing)
 
 
 def with_personal_data(documents: DataFrame, spans: str = "spans") -> DataFrame:
@@ -144,14 +162,23 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     """
     names = F.array(*(F.lit(f"<{k.name}>") for k in KINDS))
 
-    def cut(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]
-        before = F.substr("text", state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        parts = F.when(apart, F.concat(state["parts"], F.array(before, F.get(names, span["kind"])))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+    def cut_block(state: Column, block: Column) -> Column:
+        """Cuts the text from the last span before the block to the last of the block, which is only looked up once."""
+        end = F.greatest(state["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+        held = F.substr("text", state["at"] + 1, end - state["at"])
+
+        def cut(inner: Column, span: Column) -> Column:
+            start, stop = span["start"] - state["at"], span["end"] - state["at"]
+            before = F.substr(inner["text"], inner["at"] + 1, F.greatest(start - inner["at"], F.lit(0)))
+            parts = F.when(start >= inner["at"], F.concat(inner["parts"], F.array(before, F.get(names, span["kind"])))).otherwise(inner["parts"])
+            return F.struct(F.greatest(inner["at"], stop).alias("at"), parts.alias("parts"), inner["text"].alias("text"))
+
+        nothing = F.expr("cast(array() as array<string>)")
+        done = F.aggregate(block, F.struct(F.lit(0).alias("at"), nothing.alias("parts"), held.alias("text")), cut, lambda s: F.array_join(s["parts"], ""))
+        return F.struct(end.alias("at"), F.concat(state["parts"], F.array(done)).alias("parts"))
 
     start = F.expr("named_struct('at', 0, 'parts', cast(array() as array<string>))")
-    masked = F.aggregate("_personal", start, cut, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr("text", s["at"] + 1)))
+    masked = F.aggregate(_blocks(F.col("_personal")), start, cut_block, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr("text", s["at"] + 1)))
     found = with_personal_data(documents, "_personal")
     found = found.withColumn("text", F.when(F.size("_personal") > 0, masked).otherwise(F.col("text"))).drop("_personal")
     return found.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else found
