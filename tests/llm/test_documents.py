@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from loglens.llm import chat, licenses, main_text, personal_data, quality, simhash, spot_signatures
-from loglens.llm.components import component_roots
+from loglens.operators.components import component_roots
 
 
 def components(nodes: list[int], linked) -> dict[int, int]:
@@ -170,6 +170,27 @@ def test_license_scan(spark, odd_documents):
     assert licenses.align("a x b c x d".split(), "a b x c d".split()) == [(0, 0), (2, 1), (3, 3), (5, 4)]
 
 
+def test_licenses_are_named_right_or_not_at_all(spark, no_documents):
+    """Made-up sentences, and license texts whose first or middle lines are missing."""
+    whole = licenses.license_texts()
+    gpl = whole["GPL-3.0-only"].splitlines()
+    texts = {
+        "Released under the Apache License": [],
+        "Released under the BSD License": ["LicenseRef-BSD"],
+        "Licensed under the Mozilla Public License, Version 2.0": ["MPL-2.0"],
+        "The movie was released under the new license": [],
+        "The MIT License (MIT)": ["MIT"],
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint main()": ["GPL-2.0-or-later"],
+        "some words before " + "\n".join(gpl[12:]): ["GPL-3.0-only"],
+        "\n".join(gpl[:200] + gpl[240:]) + " and after": ["GPL-3.0-only"],
+        "\n".join(whole["MPL-2.0"].splitlines()[5:]) * 2: ["MPL-2.0", "MPL-2.0"],
+    }
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[r.license for r in rows if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
+    assert licenses.scan_licenses(no_documents).count() == 0
+
+
 def test_licenses_of_a_family_are_told_apart(spark):
     """Texts are made up around the publishers' notices."""
     gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
