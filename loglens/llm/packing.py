@@ -1,9 +1,11 @@
 """Packing of tokenised documents into training sequences of a fixed length.
 
-Pieces are dealt to groups of bounded size and packed best-fit decreasing.
-Dual feasible functions bound from below how many sequences any packing needs.
-While the packing stays above the bound, the groups' sequences with gaps give
-up their pieces, which are exchanged between groups and packed again.
+Pieces are dealt to partitions of bounded size and packed best-fit decreasing.
+Dual feasible functions bound from below how many sequences any packing needs,
+of each partition and of the whole. A partition that meets its bound is as good
+as it can be alone and only gives up its emptiest sequence; others give up all
+sequences with gaps. Their pieces are exchanged between partitions and packed
+again, until the whole meets its bound.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 100_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PACKED = PIECES + ", sequence_id long, offset long"
+PACKED = PIECES + ", sequence_id long, offset long, partition long, partition_sequences long, partition_fewest long"
 
 
 def document_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -94,17 +96,23 @@ def best_fit(lengths: np.ndarray, size: int = SEQUENCE_TOKENS) -> tuple[np.ndarr
 
 
 def _pack_groups(pieces: DataFrame, n_groups: int, level: int, size: int) -> DataFrame:
-    """Packs each group; adds each piece's sequence and how many tokens that sequence leaves free."""
+    """Packs each partition and adds the columns of ``PACKED``; ``loose`` marks the sequences to be exchanged."""
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)
         bins, offsets, free = best_fit(group.length.to_numpy(), size)
-        first = (level << 56) + (int(group.pop("part").iloc[0]) << 32)
-        return group.assign(sequence_id=first + bins, offset=offsets, free=free[bins])
+        fewest = fewest_sequences(dict(zip(*np.unique(group.length, return_counts=True), strict=True)), size)
+        loose = free > 0
+        if len(free) == fewest:
+            loose &= np.arange(len(free)) == np.argmax(free)
+        partition = (level << 24) + int(group.pop("part").iloc[0])
+        return group.assign(
+            sequence_id=(partition << 32) + bins, offset=offsets, partition=partition, partition_sequences=len(free), partition_fewest=fewest, loose=loose[bins]
+        )
 
     # the level is part of the hash, so that every exchange mixes the groups anew
     part = F.pmod(F.xxhash64("doc_id", "piece", F.lit(level)), F.lit(n_groups)).cast("int")
-    return pieces.withColumn("part", part).groupBy("part").applyInPandas(pack, PACKED + ", free long")
+    return pieces.withColumn("part", part).groupBy("part").applyInPandas(pack, PACKED + ", loose boolean")
 
 
 def pack_pieces(
@@ -112,7 +120,9 @@ def pack_pieces(
 ) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces of at most ``size`` tokens.
 
-    Sequences are gapless from offset 0. Repeated rows are packed like others;
+    ``partition`` tells where a sequence was packed, in how many sequences
+    (``partition_sequences``) and how many any packing of that partition needs
+    (``partition_fewest``). Sequences are gapless from offset 0. Repeated rows are packed like others;
     an empty table gives an empty table. Exchanges end when the number of
     sequences meets the lower bound, when one brings no gain, or after
     ``most_exchanges``; every state in between is a whole, valid packing.
@@ -126,7 +136,7 @@ def pack_pieces(
     for level in range(most_exchanges + 1):
         n_loose = loose.count() if level else sum(lengths.values())
         packed = _pack_groups(loose, max(1, -(-n_loose // group_pieces)), level, size).checkpoint()
-        heads = packed.where("offset = 0").agg(F.count("*").alias("n"), F.sum((F.col("free") == 0).cast("int")).alias("full")).first()
+        heads = packed.where("offset = 0").agg(F.count("*").alias("n"), F.count_if(~F.col("loose")).alias("kept")).first()
         total = n_settled + heads.n
         if before is not None and total >= before[0]:
             settled.append(before[1])
@@ -134,14 +144,14 @@ def pack_pieces(
         if total <= fewest or level == most_exchanges or n_loose <= group_pieces:
             settled.append(packed)
             break
-        before = (total, packed.where("free > 0"))
-        settled.append(packed.where("free = 0"))
-        n_settled += heads.full or 0
-        loose = packed.where("free > 0").drop("sequence_id", "offset", "free")
+        before = (total, packed.where("loose"))
+        settled.append(packed.where("not loose"))
+        n_settled += heads.kept
+        loose = packed.where("loose").select(pieces.columns)
     result = settled[0]
     for part in settled[1:]:
         result = result.unionByName(part)
-    return result.drop("free")
+    return result.drop("loose")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
