@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.llm.worker import kept
 
-MOST_CHUNKS = 400_000
+MOST_KEPT = 600_000
 KEPT_CHARS = 64
 NO_PAIR = 1 << 62
 PLACE = (1 << 32) - 1
@@ -127,9 +127,9 @@ class PairMerger:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text."""
-        if len(self._chunks) > MOST_CHUNKS:
-            self._chunks.clear()
-            self._words.clear()
+        for kept_ids in (self._chunks, self._words):
+            if len(kept_ids) > MOST_KEPT:
+                kept_ids.clear()
         ids: list[int] = []
         known = self._chunks
         for part in self._at_special.split(text) if self._at_special else [text]:

@@ -69,18 +69,29 @@ def test_lower_bound_never_exceeds_a_packing():
     assert packing.fewest_sequences({51: 7}, 100) == 7
 
 
-def test_exchange_between_groups_saves_sequences(spark):
-    """Each small group leaves gaps; exchanged pieces fill them and none is lost."""
+def test_exchange_between_partitions_saves_sequences(spark):
+    """Each small partition leaves gaps; exchanged pieces fill them and none is lost."""
     rows = [(i, 0, 0, 1 + i * 37 % 60, i) for i in range(600)]
     pieces = spark.createDataFrame(rows, packing.PIECES)
     apart = packing.pack_pieces(pieces, 100, 40, most_exchanges=0)
     mixed = packing.pack_pieces(pieces, 100, 40)
     count = lambda df: df.select("sequence_id").distinct().count()
-    assert count(mixed) <= count(apart)
+    assert count(mixed) < count(apart)
     assert sorted(r[:5] for r in mixed.collect()) == sorted(rows)
     assert all(r["sum(length)"] <= 100 for r in mixed.groupBy("sequence_id").sum("length").collect())
 
 
+def test_each_partition_has_a_bound(spark):
+    rows = [(i, 0, 0, 1 + i * 37 % 60, i) for i in range(600)]
+    found: dict[int, list] = {}
+    for r in packing.pack_pieces(spark.createDataFrame(rows, packing.PIECES), 100, 40, most_exchanges=0).collect():
+        found.setdefault(r.partition, []).append(r)
+    assert len(found) > 10
+    for members in found.values():
+        counts = {n: sum(r.length == n for r in members) for n in {r.length for r in members}}
+        assert {(r.partition_sequences, r.partition_fewest) for r in members} == {(len({r.sequence_id for r in members}), packing.fewest_sequences(counts, 100))}
+
+
 def test_byte_round_trip(odd_documents, odd_texts, byte_library):
     for r in byte_tokens.round_trip(odd_documents, byte_tokens.rank_file()).collect():
         ids = byte_library(odd_texts[r.doc_id])
