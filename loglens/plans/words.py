@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from loglens.operators.ranking import top_k
 from loglens.sources.text import tokens, words
 
+FREQUENT_SHARE = 0.01
+
 
 def word_count(lines: DataFrame) -> DataFrame:
     """``word, n`` for every distinct token."""
@@ -62,8 +64,12 @@ def document_word_weights(documents: DataFrame) -> DataFrame:
     """How characteristic each word is of each document: ``doc_id, word, n, documents, weight``.
 
     The weight is the word's count times the logarithm of all documents with
-    text over those with the word. Null texts count nowhere. Words are counted
-    per document before the join, whose hot words adaptive execution splits.
+    text over those with the word. Null texts count nowhere.
+
+    Words in at least ``FREQUENT_SHARE`` of the documents are looked up in each
+    task, so the rows of a word found nearly everywhere stay spread out. They
+    are few: at most the average number of different words of a document
+    divided by that share, however many documents there are.
     """
     texts = documents.filter(F.col("text").isNotNull())
     lines = F.regexp_replace("text", r"\r(\n|\z)", "$1")
@@ -71,4 +77,9 @@ def document_word_weights(documents: DataFrame) -> DataFrame:
     counts = tokens.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
     total = texts.agg(F.count(F.lit(1))).scalar()
-    return counts.join(spread, "word").select("doc_id", "word", "n", "documents", (F.col("n") * F.ln(total / F.col("documents"))).alias("weight"))
+    frequent = spread.filter(F.col("documents") >= FREQUENT_SHARE * total).withColumnRenamed("documents", "_known")
+    # what is known already gets a key of its own, which no word equals, so that the second join deals it out evenly
+    key = F.when(F.col("_known").isNull(), F.col("word")).otherwise(F.concat(F.lit("\n"), F.col("doc_id")))
+    keyed = counts.join(F.broadcast(frequent), "word", "left").withColumn("_key", key)
+    found = keyed.join(spread.withColumnRenamed("word", "_key"), "_key", "left").withColumn("documents", F.coalesce("_known", "documents"))
+    return found.select("doc_id", "word", "n", "documents", (F.col("n") * F.ln(total / F.col("documents"))).alias("weight"))

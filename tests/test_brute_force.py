@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglens import jobs
 from loglens.plans import ads as ad_plans
@@ -139,3 +140,15 @@ def test_document_word_weights(spark):
     two = math.log(4 / 2)
     expected = [(i, w, n, 2, pytest.approx(n * two)) for i in (0, 4) for w, n in (("a", 2), ("b", 1), ("c", 1))] + [(1, "a\rb", 1, 1, pytest.approx(math.log(4)))]
     assert sorted(map(tuple, found.collect())) == sorted(expected, key=lambda r: r[:2])
+
+
+def test_rows_of_a_word_in_every_document_stay_spread(spark):
+    documents = spark.range(4000).selectExpr("id as doc_id", "concat('the word', id) as text")
+    coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        weights = words.document_word_weights(documents)
+        tasks = weights.filter("word = 'the'").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalescing)
+    assert sum(r["count"] for r in tasks) == 4000 and max(r["count"] for r in tasks) < 2000
