@@ -27,6 +27,9 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space and what follows it. No word of the tokenizer reaches from other characters into white space.
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
+#: A Latin word, then marks other than an apostrophe: the tokenizer splits these between the two only.
+PLAIN = re.compile(r"( ?[A-Za-zß-öø-ÿÀ-ÖØ-Þ]+)([!-&(-/:-@\[-`{-~]*)")
+
 
 def tokenizer_file(folder: str | None = None) -> str:
     """Path of the byte-level tokenizer in ``folder`` (default: ``TOKENIZER_DIR``)."""
@@ -41,50 +44,46 @@ def _byte_letters() -> dict[str, int]:
 
 
 def merge_pairs(tokens: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Merges neighbours by ``merges`` (pair: rank, merged token), lowest rank first and leftmost of equal ones."""
+    """Merges neighbours by ``merges`` (pair: rank times 2 ** 32, merged token), lowest rank first and leftmost of equal ones."""
     n = len(tokens)
     if n < 2:
         return tokens
     tokens = list(tokens)
-    leaves = 1 << (n - 2).bit_length() if n > 2 else 1
+    find = merges.get
+    leaves = 1 << (n - 2).bit_length()
     tree = [NO_PAIR] * (2 * leaves)
-    for i in range(n - 1):
-        if found := merges.get((tokens[i], tokens[i + 1])):
-            tree[leaves + i] = found[0] << 32 | i
+    for i, pair in enumerate(zip(tokens, tokens[1:], strict=False)):
+        if found := find(pair):
+            tree[leaves + i] = found[0] + i
     for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        one, other = tree[2 * node], tree[2 * node + 1]
+        tree[node] = one if one < other else other
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-
-    def update(place: int, value: int) -> None:
-        node = leaves + place
-        tree[node] = value
-        while node > 1:
-            other = tree[node ^ 1]
-            value = other if other < value else value
-            node >>= 1
-            if tree[node] == value:
-                return
-            tree[node] = value
-
-    def pair(left: int, right: int) -> int:
-        found = merges.get((tokens[left], tokens[right]))
-        return found[0] << 32 | left if found else NO_PAIR
-
     while tree[1] != NO_PAIR:
         left = tree[1] & PLACE
         right = after[left]
-        tokens[left] = merges[tokens[left], tokens[right]][1]
+        merged = tokens[left] = merges[tokens[left], tokens[right]][1]
         tokens[right] = -1
         following = after[left] = after[right]
-        if right < n - 1:
-            update(right, NO_PAIR)
+        changes = [(left, NO_PAIR)]
         if following < n:
             before[following] = left
-            update(left, pair(left, following))
-        else:
-            update(left, NO_PAIR)
-        if before[left] >= 0:
-            update(before[left], pair(before[left], left))
+            changes = [(right, NO_PAIR), (left, found[0] + left if (found := find((merged, tokens[following]))) else NO_PAIR)]
+        elif right < n - 1:
+            changes.append((right, NO_PAIR))
+        if (previous := before[left]) >= 0:
+            changes.append((previous, found[0] + previous if (found := find((tokens[previous], merged))) else NO_PAIR))
+        for place, lowest in changes:
+            node = leaves + place
+            tree[node] = lowest
+            while node > 1:
+                other = tree[node ^ 1]
+                if other < lowest:
+                    lowest = other
+                node >>= 1
+                if tree[node] == lowest:
+                    break
+                tree[node] = lowest
     return [t for t in tokens if t >= 0]
 
 
@@ -99,14 +98,15 @@ class PairMerger:
         vocabulary = definition["model"]["vocab"]
         letters = _byte_letters()
         self._splitter = Tokenizer.from_file(path).pre_tokenizer
-        self._letters = {letter: vocabulary[letter] for letter in letters}
+        self._byte_tokens = [vocabulary[letter] for letter, _ in sorted(letters.items(), key=lambda item: item[1])]
         self._merges = {
-            (vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(definition["model"]["merges"])
+            (vocabulary[a], vocabulary[b]): (rank << 32, vocabulary[a + b]) for rank, (a, b) in enumerate(definition["model"]["merges"])
         }
         self._bytes = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
         special = {t["content"]: t["id"] for t in definition["added_tokens"]}
         self._special = special
         self._bytes |= {i: content.encode() for content, i in special.items()}
+        self.decimal = {i: str(i) for i in self._bytes}
         self._at_special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True)))})") if special else None
         self._words: dict[str, list[int]] = {}
         self._chunks: dict[str, list[int]] = {}
@@ -114,13 +114,17 @@ class PairMerger:
     def _word(self, word: str) -> list[int]:
         found = self._words.get(word)
         if found is None:
-            found = merge_pairs([self._letters[c] for c in word], self._merges)
+            found = merge_pairs([self._byte_tokens[b] for b in word.encode()], self._merges)
             if len(word) <= KEPT_CHARS:
                 self._words[word] = found
         return found
 
     def _chunk(self, chunk: str) -> list[int]:
-        found = [i for word, _ in self._splitter.pre_tokenize_str(chunk) for i in self._word(word)]
+        if plain := PLAIN.fullmatch(chunk):
+            word, marks = plain.groups()
+            found = self._word(word) + self._word(marks) if marks else self._word(word)
+        else:
+            found = [i for _, (start, end) in self._splitter.pre_tokenize_str(chunk) for i in self._word(chunk[start:end])]
         if len(chunk) <= KEPT_CHARS:
             self._chunks[chunk] = found
         return found
@@ -162,7 +166,7 @@ def merged_round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
             for text in batch["text"]:
                 ids = merger.encode(text.as_py() or "")
                 counts.append(len(ids))
-                encoded.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+                encoded.append(hashlib.sha256(",".join([merger.decimal[i] for i in ids]).encode()).hexdigest())
                 decoded.append(hashlib.sha256(merger.decode(ids).encode()).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())],
