@@ -495,3 +495,8 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_scan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of scan reports flagged by largely the same engines."""
     return reports.similar_reports(_lines(spark, tables_dir, "report_lines"))
+
+
+def malware_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name that most scan engines agree on for each malware sample."""
+    return reports.sample_names(_lines(spark, tables_dir, "report_lines"))

@@ -39,8 +39,8 @@ def unparsed_reports(lines: DataFrame) -> DataFrame:
     )
 
 
-def _usable(lines: DataFrame) -> DataFrame:
-    return parse_reports(lines).filter(F.col("status") == F.lit("ok"))
+def _usable(lines: DataFrame, names: bool = False) -> DataFrame:
+    return parse_reports(lines, names).filter(F.col("status") == F.lit("ok"))
 
 
 def report_fingerprints(lines: DataFrame) -> DataFrame:
@@ -129,6 +129,21 @@ def verdict_changes(lines: DataFrame) -> DataFrame:
     )
 
 
+def sample_names(lines: DataFrame) -> DataFrame:
+    """The name that most engines give each sample: ``md5, name, votes, engines``.
+
+    An engine votes with the name from its latest detection, by scan date, then
+    line. Ties go to the first name in code point order. Votes are reduced in
+    each task first, so a sample scanned very often is no single task's work.
+    """
+    dated = _usable(lines, names=True).filter(F.col("md5_is_text") & F.col("scan_date_is_text") & F.col("engines").isNotNull())
+    named = dated.select("md5", "scan_date", "line_id", F.inline(F.filter("engines", lambda e: e["detected"] & e["name"].isNotNull())))
+    latest = named.groupBy("md5", "engine").agg(F.max_by("name", F.struct("scan_date", "line_id")).alias("name"))
+    counts = latest.groupBy("md5", "name").agg(F.count("*").alias("votes"))
+    best = counts.groupBy("md5").agg(F.min(F.struct((-F.col("votes")).alias("votes"), "name")).alias("best"), F.sum("votes").alias("engines"))
+    return best.select("md5", "best.name", (-F.col("best.votes")).alias("votes"), "engines")
+
+
 def similar_reports(lines: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """Pairs of reports whose detecting engines largely agree: ``line_a, line_b, similarity``.
 

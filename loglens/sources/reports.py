@@ -36,6 +36,7 @@ _MARK = "\x01"
 _MAY_HOLD_FRACTION = r"[:,\[]\s*-?[0-9]+[.eE]"
 _STRINGS_AND_REST = r'"(?:[^"\\]|\\.)*+"|[^"]+|"'
 _FRACTION = r"(?<![0-9.eE+-])(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?![0-9.eE+-]|\s*:)"
+_ANY_LENGTH = 2**31 - 1
 _MARKED = r'^\x01|"\\u0001([^"]*)"'
 
 
@@ -108,26 +109,37 @@ def _last_of_each(engines: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) == F.size(names), engines).otherwise(last)
 
 
-def _engines() -> Column:
+def _engines(names: bool = False) -> Column:
     """``engine, detected`` per distinct member name of ``scans``; NULL unless it is an object.
 
-    Only an object can detect. Mostly all values are objects, of which just
-    ``detected`` is read. Otherwise they are read with their types. A repeated
+    ``names`` adds ``name``, the engine's ``result`` if that is a text. Only an
+    object can detect. Mostly all values are objects, of which just the members
+    asked for are read. Otherwise they are read with their types. A repeated
     key inside one of them rules that out; then they are read one by one, and a
     mark keeps text that looks like an object from being taken for one.
     """
     scans = F.when(_last("scans").startswith("{") & ~_is_text("scans"), _last("scans"))
+    members = "detected: variant, result: variant" if names else "detected: variant"
 
-    def listed(text: Column, kind: str, detected: Callable[[Column], Column]) -> Column:
+    def text_of(value: Column) -> Column:
+        text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        looks_like_object = text.startswith(_MARK + "{")
+        return F.when(looks_like_object, F.substring(text, 2, _ANY_LENGTH)).when(~text.startswith(_MARK), text)
+
+    def listed(text: Column, kind: str, member: Callable[[Column, str], Column]) -> Column:
         entries = F.map_entries(F.from_json(text, f"map<string,{kind}>", _STRICT))
-        return F.transform(
-            entries, lambda e: F.struct(e["key"].alias("engine"), F.coalesce(F.to_json(detected(e["value"])) == "true", F.lit(False)).alias("detected"))
-        )
-
-    objects = listed(scans, "struct<detected:variant>", lambda v: v["detected"])
-    typed = listed(scans, "variant", lambda v: F.try_variant_get(v, "$.detected", "variant"))
-    marked = F.replace(scans, F.lit(':"{'), F.lit(':"_{'))
-    one_by_one = listed(marked, "string", lambda v: F.from_json(F.when(v.startswith("{"), v), "detected variant", _STRICT)["detected"])
+
+        def verdict(entry: Column) -> Column:
+            detected = F.coalesce(F.to_json(member(entry["value"], "detected")) == "true", F.lit(False)).alias("detected")
+            name = [text_of(member(entry["value"], "result")).alias("name")] if names else []
+            return F.struct(entry["key"].alias("engine"), detected, *name)
+
+        return F.transform(entries, verdict)
+
+    objects = listed(scans, f"struct<{members}>", lambda v, key: v[key])
+    typed = listed(scans, "variant", lambda v, key: F.try_variant_get(v, f"$.{key}", "variant"))
+    marked = F.replace(scans, F.lit(':"{'), F.lit(r':"\u0001{'))
+    one_by_one = listed(marked, "string", lambda v, key: F.from_json(F.when(v.startswith("{"), v), f"struct<{members}>", _STRICT)[key])
     return F.get(F.transform(F.array(F.coalesce(objects, typed, one_by_one)), _last_of_each), F.lit(0))
 
 
@@ -136,12 +148,15 @@ def triage(lines: DataFrame) -> DataFrame:
     return _read(lines).select("line_id", "status")
 
 
-def parse_reports(lines: DataFrame) -> DataFrame:
-    """Every line with its status and members: the input of all report analyses."""
+def parse_reports(lines: DataFrame, names: bool = False) -> DataFrame:
+    """Every line with its status and members: the input of all report analyses.
+
+    ``names`` adds to each engine the ``name`` that it gives the sample.
+    """
     texts = [_as_written(_last(key)).alias(key) for key in ("md5", "sha1", "sha256", "scan_date")]
     return _read(lines).select(
         "line_id", "status", *texts, _scans().alias("scans"), _is_text("md5").alias("md5_is_text"),
-        _is_text("scan_date").alias("scan_date_is_text"), _engines().alias("engines"),
+        _is_text("scan_date").alias("scan_date_is_text"), _engines(names).alias("engines"),
     )
 
 
