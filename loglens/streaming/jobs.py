@@ -1,11 +1,11 @@
 """Streaming jobs over arriving log files.
 
 * Running aggregates (category counts, page visits, words, dwell totals, ad
-  hits) keep their totals in Spark's state store; each micro-batch publishes
-  the rows that it changed. Reading a result takes the newest row of each key
-  and ranks or filters with the same batch functions as the batch jobs.
-* Per-line outputs (typed action table, quarantine, report triage) append one
-  committed part per micro-batch.
+  hits) keep their totals in Spark's state store; each micro-batch appends the
+  rows that it changed. Reading a result takes the newest row of each key and
+  ranks or filters with the same batch functions as the batch jobs.
+* Per-line outputs (typed action table with its quarantine, report triage) go
+  through Spark's file sink, which lists each line's file once.
 * Daily counts use an event-time watermark: a day stays open while lines up to
   ``late_days`` late can still arrive, then its state is dropped, so state
   stays bounded however long the stream runs.
@@ -13,12 +13,18 @@
   around the new lines before and after adding them; the difference is appended
   as a small delta, so a late line that splits an earlier step is accounted for
   exactly.
+* The ad blacklist keeps what it has counted per user and day in a table.
+
+A batch that was stopped part-way is done again after a restart, from the same
+lines, and appends the same rows with the same batch number. Readers count such
+a row once, so no record of finished batches is needed beside the checkpoint.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,22 +33,12 @@ from loglens.operators.counting import kind_events, sum_counters, sum_kinds
 from loglens.operators.ranking import top_k, top_n_per_group
 from loglens.operators.sessions import MINUTE_PREFIX
 from loglens.plans.ads import ad_trend as trend
+from loglens.plans.ads import utc_day
 from loglens.plans.funnel import FUNNEL, conversion_from_pair_counts, page_pair_counts, page_successors
 from loglens.sources.actions import parse_actions, quarantine_actions
-from loglens.sources.ads import parse_ads
+from loglens.sources.ads import parse_ads, parse_ads_timed
 from loglens.sources.dwell import parse_dwell
 from loglens.sources.reports import triage
-from loglens.sources.store import (
-    commit_run,
-    committed_attempt,
-    committed_paths,
-    new_attempt,
-    part_path,
-    read_committed,
-    read_merged,
-    write_changes,
-    write_part,
-)
 from loglens.sources.text import words
 
 LINE_SCHEMA = "line_id bigint, file_name string, value string"
@@ -66,14 +62,18 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
-def _marker(df: DataFrame, run: int) -> DataFrame:
-    return df.sparkSession.range(1).select(F.lit(run).alias("run"))
+def _append(rows: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
+    rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(*partitions).parquet(path)
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    """``key``, the values and ``run`` of the newest row of each key."""
-    values = [c for c in rows.columns if c not in ("key", "run")]
-    return rows.groupBy("key").agg(*[F.max_by(c, "run").alias(c) for c in values], F.max("run").alias("run"))
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows under ``path``, or None while nothing is stored there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def publish_changes(
@@ -82,64 +82,60 @@ def publish_changes(
     """Run a streaming aggregate by ``keys``; after every batch publish the rows that it changed."""
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        run, attempt = batch_id + 1, new_attempt()
-        if committed_attempt(updates.sparkSession, out_root, run):
-            return
         values = [c for c in updates.columns if c not in keys]
-        changed = updates.select(F.struct(*keys).alias("key"), *values, F.lit(run).alias("run"))
-        write_changes(changed, out_root, run, attempt, _newest)
-        commit_run(_marker(updates, run), out_root, run, attempt)
+        _append(updates.select(F.struct(*keys).alias("key"), *values), batch_id, out_root)
 
     return _start(aggregate, handle, checkpoint, "update", trigger)
 
 
 def latest_result(spark: SparkSession, out_root: str) -> DataFrame | None:
-    """The whole result of :func:`publish_changes` as of the last committed batch."""
-    newest = read_merged(spark, out_root, _newest)
-    return newest and newest.drop("run").select("key.*", "*").drop("key")
+    """The whole result of :func:`publish_changes` as of the last batch: the newest row of each key."""
+    changes = _stored(spark, out_root)
+    if changes is None:
+        return None
+    values = [c for c in changes.columns if c not in ("key", "batch")]
+    newest = changes.groupBy("key").agg(*[F.max_by(c, "batch").alias(c) for c in values])
+    return newest.select("key.*", *values)
 
 
-def append_parts(
-    lines: DataFrame,
-    out_root: str,
-    checkpoint: str,
-    parts: dict[str, Callable[[DataFrame], DataFrame]],
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Append ``part(batch)`` for each named part per micro-batch, then commit the batch."""
+def append_rows(rows: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None, partitions: Sequence[str] = ()) -> StreamingQuery:
+    """Append the rows of a stream to the Parquet table ``out_root``, each exactly once."""
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).partitionBy(*partitions)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start(out_root)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        run, attempt = batch_id + 1, new_attempt()
-        if committed_attempt(batch.sparkSession, out_root, run):
-            return
-        batch.persist()
-        try:
-            for name, build in parts.items():
-                write_part(build(batch), out_root, name, run, attempt)
-            commit_run(_marker(batch, run), out_root, run, attempt)
-        finally:
-            batch.unpersist()
 
-    return _start(lines, handle, checkpoint, "append", trigger)
+# The jobs
 
 
-def read_parts(spark: SparkSession, out_root: str, part: str) -> DataFrame | None:
-    """All committed micro-batch outputs of one part."""
-    return read_committed(spark, out_root, part)
+QUARANTINE_COLUMNS = ("file_name", "value", "reason")
 
 
-# The jobs
+def load_action_log(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every line to one table in two parts: valid lines with typed columns, the others with the reason.
 
+    :func:`loaded_actions` and :func:`quarantined_actions` read the parts.
+    """
+    typed, broken = parse_actions(lines).withColumn("part", F.lit("typed")), quarantine_actions(lines).withColumn("part", F.lit("quarantine"))
+    return append_rows(typed.unionByName(broken, allowMissingColumns=True), out_root, checkpoint, trigger, ["part"])
 
-def load_action_log(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append valid lines to ``typed`` and invalid ones to ``quarantine``."""
-    parts = {"typed": parse_actions, "quarantine": quarantine_actions}
-    return append_parts(lines, out_root, checkpoint, parts, trigger)
+
+def loaded_actions(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """The typed table of :func:`load_action_log`."""
+    stored = _stored(spark, out_root)
+    return stored and stored.filter("part = 'typed'").drop("part", *QUARANTINE_COLUMNS)
+
+
+def quarantined_actions(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """The invalid lines of :func:`load_action_log`."""
+    stored = _stored(spark, out_root)
+    return stored and stored.filter("part = 'quarantine'").select("line_id", *QUARANTINE_COLUMNS)
 
 
 def report_triage(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append the triage status of every arriving report line to ``status``."""
-    return append_parts(lines, out_root, checkpoint, {"status": triage}, trigger)
+    """Append the triage status of every arriving report line to the table ``out_root``."""
+    return append_rows(triage(lines), out_root, checkpoint, trigger)
 
 
 def category_counts(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -200,6 +196,58 @@ def ad_trend(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | N
     return publish_changes(trend(lines), ["window_start", "ad_id"], out_root, checkpoint, trigger)
 
 
+def ad_blacklist(lines: DataFrame, out_root: str, checkpoint: str, limit: int = 10, trigger: dict | None = None) -> StreamingQuery:
+    """Blacklist users at their first line beyond ``limit`` in one UTC day and pass on all lines before it.
+
+    Batches must arrive in ``line_id`` order. :func:`passed_ads` reads the lines
+    passed on, :func:`blacklisted_users` the users. At most ``limit`` lines of a
+    user and day can pass, so only the first few of each leave their task; the
+    others are merely counted, however many lines a user has.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        timed = parse_ads_timed(batch).filter(F.col("millis").isNotNull())
+        ads = timed.select("*", F.struct(F.col("user").alias("user_id"), utc_day(F.col("millis")).alias("day")).alias("key")).persist()
+        first = ads.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("line_id"))).filter(F.col("place") <= limit + 1)
+        counted = _stored(spark, f"{out_root}/users")
+        if counted is None:
+            first = first.withColumns({"before": F.lit(0), "out": F.lit(False)})
+        else:
+            counted = counted.filter(F.col("batch") < batch_id)
+            low, high = ads.agg(F.min("key.day"), F.max("key.day")).first()
+            near = counted.filter(F.col("day").between(low, high) | F.col("day").isNull()).distinct()
+            before = near.groupBy(F.struct("user_id", "day").alias("key")).agg(F.sum("passed").alias("before"))
+            out = counted.filter(F.col("line_id").isNotNull()).select(F.col("user_id").alias("user"), F.lit(True).alias("out")).distinct()
+            first = first.join(before, "key", "left").join(out, "user", "left").fillna({"before": 0, "out": False})
+        beyond = F.when(~F.col("out") & (F.col("place") + F.col("before") == limit + 1), F.col("line_id"))
+        judged = first.withColumn("cut", F.min(beyond).over(Window.partitionBy("user")))
+        judged = judged.withColumn("passes", ~F.col("out") & (F.col("cut").isNull() | (F.col("line_id") < F.col("cut")))).persist()
+        _append(judged.filter("passes").select(*timed.columns), batch_id, f"{out_root}/passed")
+        kept = judged.groupBy("key").agg(F.count_if("passes").alias("passed"), F.min(F.when(F.col("line_id") == F.col("cut"), F.col("line_id"))).alias("line_id"))
+        users = ads.groupBy("key").agg(F.count("*").alias("lines")).join(kept, "key")
+        _append(users.select("key.*", "passed", (F.col("lines") - F.col("passed")).alias("dropped"), "line_id"), batch_id, f"{out_root}/users")
+        judged.unpersist()
+        ads.unpersist()
+
+    return _start(lines, handle, checkpoint, "append", trigger)
+
+
+def passed_ads(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """The ad lines that :func:`ad_blacklist` passed on."""
+    stored = _stored(spark, f"{out_root}/passed")
+    return stored and stored.drop("batch").dropDuplicates(["line_id"])
+
+
+def blacklisted_users(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """``user_id, day, line_id, dropped``: the line that blacklisted each user, and their lines from it on."""
+    counted = _stored(spark, f"{out_root}/users")
+    if counted is None:
+        return None
+    users = counted.distinct().groupBy("user_id").agg(F.min_by("day", "line_id").alias("day"), F.min("line_id").alias("line_id"), F.sum("dropped").alias("dropped"))
+    return users.filter(F.col("line_id").isNotNull())
+
+
 def daily_category_counts(
     lines: DataFrame, out_root: str, checkpoint: str, late_days: int = 3, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -249,45 +297,39 @@ def page_conversion(lines: DataFrame, out_root: str, checkpoint: str, trigger: d
     minutes and such first and last lines; the stored lines are partitioned by
     this level and by day. Steps between lines that are apart in truth occur
     both before and after, and cancel out. The result is the sum of all
-    committed deltas, see :func:`conversion_result`.
+    deltas, see :func:`conversion_result`.
     """
     columns = ["session_id", "action_time", "line_id", "page_id"]
+    columns_ddl = "session_id string, action_time string, line_id bigint, page_id bigint"
     minute = F.substring("action_time", 1, MINUTE_PREFIX).alias("_minute")
     day = F.coalesce(F.unix_date(F.try_to_date(F.substring("action_time", 1, DAY_PREFIX), "yyyy-MM-dd")), F.lit(-1))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run, attempt = batch_id + 1, new_attempt()
-        spark = batch.sparkSession
-        if committed_attempt(spark, out_root, run):
-            return
-        done = committed_paths(spark, out_root, "lines")
-        path = part_path(out_root, "lines", run, attempt)
+        spark, path = batch.sparkSession, f"{out_root}/lines"
         placed = _with_level(parse_actions(batch).select(*columns)).withColumn("_day", day)
-        placed.hint("rebalance", "_level", "_day").write.mode("errorifexists").partitionBy("_level", "_day").parquet(path)
-        new = spark.read.schema(placed.schema).parquet(path)
+        _append(placed.hint("rebalance", "_level", "_day"), batch_id, path, "_level", "_day")
+        stored = spark.read.schema(f"{columns_ddl}, _level int, _day int, batch bigint").parquet(path)
+        new = stored.filter(F.col("batch") == batch_id).dropDuplicates(["line_id"]).persist()
         days = [r[0] for r in new.select("_day").distinct().collect()]
-        old = new.limit(0).select(*columns)
-        if done and days:
-            stored = spark.read.schema(placed.schema).option("basePath", f"{out_root}/lines").parquet(*done)
-            touched = F.col("_day").isin(days)
-            ends = stored.filter((F.col("_level") == 2) | ((F.col("_level") == 1) & touched))
-            inner = stored.filter((F.col("_level") == 0) & touched).select(*columns, minute)
-            old = ends.join(new.select("session_id").distinct(), "session_id", "left_semi").select(*columns).unionByName(
-                inner.join(new.select("session_id", minute).distinct(), ["session_id", "_minute"], "left_semi").select(*columns)
-            )
+        earlier, touched = stored.filter(F.col("batch") < batch_id), F.col("_day").isin(days)
+        ends = earlier.filter((F.col("_level") == 2) | ((F.col("_level") == 1) & touched))
+        inner = earlier.filter((F.col("_level") == 0) & touched).select(*columns, minute)
+        old = ends.join(new.select("session_id").distinct(), "session_id", "left_semi").select(*columns).unionByName(
+            inner.join(new.select("session_id", minute).distinct(), ["session_id", "_minute"], "left_semi").select(*columns)
+        ).dropDuplicates(["line_id"])
         before = page_pair_counts(page_successors(old)).withColumn("n", -F.col("n"))
         after = page_pair_counts(page_successors(old.unionByName(new.select(*columns))))
         delta = before.unionByName(after).groupBy("page_id", "next_page_id").agg(F.sum("n").alias("n"))
-        write_part(delta.filter(F.col("n") != 0), out_root, "pairs", run, attempt)
-        commit_run(_marker(batch, run), out_root, run, attempt)
+        _append(delta.filter(F.col("n") != 0), batch_id, f"{out_root}/pairs")
+        new.unpersist()
 
     return _start(lines, handle, checkpoint, "append", trigger)
 
 
 def conversion_result(spark: SparkSession, out_root: str, funnel: Sequence[int] = FUNNEL) -> DataFrame | None:
-    """Current conversion rows from the committed deltas of :func:`page_conversion`."""
-    deltas = read_committed(spark, out_root, "pairs")
+    """Current conversion rows from the deltas of :func:`page_conversion`."""
+    deltas = _stored(spark, f"{out_root}/pairs")
     if deltas is None:
         return None
-    totals = deltas.groupBy("page_id", "next_page_id").agg(F.sum("n").alias("n")).filter(F.col("n") != 0)
+    totals = deltas.distinct().groupBy("page_id", "next_page_id").agg(F.sum("n").alias("n")).filter(F.col("n") != 0)
     return conversion_from_pair_counts(totals, funnel)

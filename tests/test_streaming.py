@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+from collections import Counter
+from datetime import UTC, datetime
+
+import pytest
 
 from loglens.plans import categories, funnel
-from loglens.sources import store
-from loglens.sources.actions import parse_actions
+from loglens.sources.actions import parse_actions, quarantine_actions
 from loglens.streaming import jobs
 from tests.helpers import rows
 from tests.test_action_cases import LOG
@@ -51,7 +54,8 @@ def test_streams_restart_and_match_batch_results(spark):
     actions = parse_actions(everything)
     assert rows(jobs.conversion_result(spark, f"{root}/out-conversion")) == rows(funnel.page_conversion(actions))
     assert rows(jobs.latest_result(spark, f"{root}/out-counts")) == rows(categories.category_counts(actions))
-    assert rows(jobs.read_parts(spark, f"{root}/out-load", "typed")) == rows(actions)
+    assert rows(jobs.loaded_actions(spark, f"{root}/out-load")) == rows(actions)
+    assert rows(jobs.quarantined_actions(spark, f"{root}/out-load")) == rows(quarantine_actions(everything))
     assert rows(jobs.daily_counts_result(spark, f"{root}/out-daily")) == rows(categories.daily_category_counts(actions))
 
 
@@ -81,7 +85,7 @@ def test_text_dwell_ad_and_report_streams(spark):
          jobs.top_ads_per_city_result),
         # Made-up report lines.
         (jobs.report_triage, ['{"md5":"a","sha1":"b","sha256":"c","scans":{}}', "[1]"], ["{bad", ""],
-         reports.report_triage, lambda s, out: jobs.read_parts(s, out, "status")),
+         reports.report_triage, lambda s, out: s.read.parquet(out)),
     ]
     for start, first, second, batch_job, read in cases:
         root = tempfile.mkdtemp(prefix="stream-case-")
@@ -140,8 +144,7 @@ def test_late_lines_in_a_long_session(spark):
     assert rows(jobs.conversion_result(spark, f"{root}/out")) == rows(expected)
 
 
-def test_results_over_several_snapshots(spark, monkeypatch):
-    monkeypatch.setattr(store, "SNAPSHOT_EVERY", 2)
+def test_results_over_several_batches(spark):
     root = tempfile.mkdtemp(prefix="stream-many-")
     landing = os.path.join(root, "landing")
     for i in range(5):
@@ -149,3 +152,49 @@ def test_results_over_several_snapshots(spark, monkeypatch):
         jobs.word_count(jobs.line_stream(spark, landing), f"{root}/out", f"{root}/ck", trigger=ONCE).awaitTermination()
         found = {r.word: r.n for r in jobs.latest_result(spark, f"{root}/out").collect()}
         assert found == {"a": i + 1, **{f"w{k}": 1 for k in range(i + 1)}, "c": i // 2 + 1, **({"b": (i + 1) // 2} if i else {})}
+
+
+def _blacklist(lines: list[tuple[int, str]], limit: int) -> tuple[list[tuple], list[int]]:
+    counts, out, passed = Counter(), {}, []
+    for line_id, value in sorted(lines):
+        millis, _, _, user, _ = value.split(" ")
+        day = str(datetime.fromtimestamp(int(millis) / 1000, UTC).date())
+        counts[user, day] += 1
+        if user not in out and counts[user, day] > limit:
+            out[user] = [user, day, line_id, 0]
+        if user in out:
+            out[user][3] += 1
+        else:
+            passed.append(line_id)
+    return sorted(tuple(u) for u in out.values()), passed
+
+
+def test_ad_blacklist_over_batches_and_a_repeated_batch(spark, monkeypatch):
+    """Made-up ad lines of a few users over three days; the second batch is stopped before it ends and done again."""
+    rng = random.Random(3)
+    root = tempfile.mkdtemp(prefix="stream-blacklist-")
+    landing, out = os.path.join(root, "landing"), f"{root}/out"
+    log = [f"{rng.randrange(3) * 86_400_000 + rng.randrange(1000)} p c {rng.choice('aaaabcdefg')} {rng.randrange(3)}" for _ in range(90)]
+
+    def run():
+        jobs.ad_blacklist(jobs.line_stream(spark, landing, 1), out, f"{root}/ck", limit=3, trigger=ONCE).awaitTermination()
+
+    append = jobs._append
+
+    def stopped(rows, batch_id, path, *partitions):
+        append(rows, batch_id, path, *partitions)
+        if path.endswith("users"):
+            raise RuntimeError("stopped")
+
+    for i in range(3):
+        _arrive(spark, landing, f"b{i}", 100 * i, [*log[30 * i : 30 * i + 30], "no ad line", "x p c a 1"])
+        if i == 1:
+            monkeypatch.setattr(jobs, "_append", stopped)
+            with pytest.raises(Exception, match="stopped"):
+                run()
+            monkeypatch.setattr(jobs, "_append", append)
+        run()
+    users, passed = _blacklist([(100 * (i // 30) + i % 30, value) for i, value in enumerate(log)], 3)
+    assert rows(jobs.blacklisted_users(spark, out)) == users and len(users) > 2
+    assert sorted(r.line_id for r in jobs.passed_ads(spark, out).collect()) == passed
+    assert spark.read.parquet(f"{out}/passed").count() > len(passed)
