@@ -2,6 +2,9 @@
 
 Markup and menus hold few common words, so the signatures stem from prose and
 survive changes around it. Likeness is the share of common signatures.
+
+:func:`compare_neighbours` compares each text with the next one,
+:func:`near_copies` finds alike texts anywhere in the table.
 """
 
 from __future__ import annotations
@@ -15,6 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.operators.components import component_roots
+from loglens.session import shared_dir
+
 CHAIN_WORDS = 2
 #: Common words of English, French, Spanish and German.
 ANCHORS = frozenset(
@@ -28,6 +34,8 @@ MARKS = b".,;:!?\"'()[]"
 #: More content words than this without a common one are a stretch with anchors of its own, at least one in ``STEP`` words.
 STRETCH = 16
 STEP = 8
+#: Signatures are counted by their first bits, so that the counts have a fixed size.
+SLOT_BITS = 18
 #: Characters of scripts without spaces between words; each counts as a word.
 UNSPACED = re.compile("[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]")
 
@@ -139,6 +147,87 @@ def compare_neighbours(documents: DataFrame, ranges: int | None = None) -> DataF
     return dealt.sortWithinPartitions("_range", "_after", "doc_id", "text").mapInPandas(compute, schema)
 
 
+def _length_bands(least: float) -> np.ndarray:
+    """First set sizes of bands such that alike sets are in the same or neighbouring bands."""
+    starts = [1]
+    while starts[-1] < 2**31:
+        starts.append(int(starts[-1] / least + 1e-9) + 1)
+    return np.array(starts)
+
+
+def _signed(documents: DataFrame) -> DataFrame:
+    """``doc_id, set, size, signs``: the signatures of each text, and a 128-bit hash that stands for them."""
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import xxhash
+
+        for batch in batches:
+            sets = [np.sort(np.fromiter(signs, np.uint32, len(signs))) for signs in map(signatures, batch.text)]
+            yield pd.DataFrame({
+                "doc_id": batch.doc_id, "set": [xxhash.xxh128_digest(s.tobytes()) for s in sets], "size": [len(s) for s in sets],
+                "signs": [s.view(np.int32) for s in sets],
+            })
+
+    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(sign, "doc_id long, set binary, size int, signs array<int>")
+
+
+def _alike_sets(signed: DataFrame, least: float) -> DataFrame:
+    """``a, b, likeness``: all pairs of different sets that are at least ``least`` alike.
+
+    Signatures are put in one order, rare ones first. Two alike sets share one
+    of their first signatures, and their sizes are in the same or neighbouring
+    bands; so sets meet by band and signature. Sizes are checked before sets
+    are compared. How frequent a signature is comes from counts by
+    their first ``SLOT_BITS`` bits over all texts, which changes the work but not the result.
+    """
+    slot = F.shiftrightunsigned("sign", 32 - SLOT_BITS)
+    counts = np.zeros(2**SLOT_BITS, np.int64)
+    for row in signed.select(F.explode("signs").alias("sign")).groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).collect():
+        counts[row.slot] = row.n
+    bands = _length_bands(least)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            firsts = []
+            for size, signs in zip(batch["size"], batch.signs, strict=True):
+                signs = np.asarray(signs, np.int32)
+                order = np.lexsort((signs, counts[signs.view(np.uint32) >> (32 - SLOT_BITS)]))
+                firsts.append(signs[order[: size - int(np.ceil(size * least - 1e-9)) + 1]])
+            yield pd.DataFrame({"set": batch.set, "size": batch["size"], "band": np.searchsorted(bands, batch["size"], "right"), "firsts": firsts})
+
+    firsts = signed.filter("size > 0").select("set", "size", "signs").mapInPandas(place, "set binary, size int, band int, firsts array<int>")
+    keyed = firsts.select("set", "size", "band", F.explode("firsts").alias("sign")).distinct()
+    large = keyed.select("band", "sign", F.col("set").alias("b"), F.col("size").alias("size_b"))
+    small = keyed.select(F.explode(F.array("band", F.col("band") + 1)).alias("band"), "sign", F.col("set").alias("a"), F.col("size").alias("size_a"))
+    fits = (F.struct("size_a", "a") < F.struct("size_b", "b")) & (F.col("size_a") >= F.col("size_b") * least - 1e-9)
+    met = small.join(large, ["band", "sign"]).filter(fits).select("a", "b").distinct()
+    sets = signed.select("set", "signs").dropDuplicates(["set"])
+    both = met.join(sets.select(F.col("set").alias("a"), F.col("signs").alias("signs_a")), "a").join(sets.select(F.col("set").alias("b"), F.col("signs").alias("signs_b")), "b")
+    common = F.size(F.array_intersect("signs_a", "signs_b"))
+    found = both.select("a", "b", (common / (F.size("signs_a") + F.size("signs_b") - common)).alias("likeness"))
+    return found.filter(F.col("likeness") >= least - 1e-9)
+
+
+def near_copies(documents: DataFrame, least: float = 0.8) -> DataFrame:
+    """Near copies anywhere in the table, one row per document: ``doc_id, class_id, n_links, group_id``.
+
+    ``class_id`` is the smallest id among texts with the same signatures,
+    ``n_links`` the number of other classes at least ``least`` alike, and
+    ``group_id`` the smallest id reachable over such links. Copies are compared
+    once, as a class. Null texts are empty; texts without words are one class
+    without links. Null ids keep their rows and don't count as smallest.
+    """
+    shared_dir(documents.sparkSession)
+    signed = _signed(documents).checkpoint()
+    links = _alike_sets(signed, least).select("a", "b").checkpoint()
+    ends = links.select(F.explode(F.array("a", "b")).alias("set")).groupBy("set").agg(F.count("*").alias("n_links"))
+    roots = component_roots(links).select(F.col("node").alias("set"), "root").distinct()
+    classes = signed.groupBy("set").agg(F.min("doc_id").alias("class_id")).join(ends, "set", "left").join(roots, "set", "left")
+    classes = classes.select("set", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "set").alias("root"))
+    groups = classes.groupBy("root").agg(F.min("class_id").alias("group_id"))
+    return signed.select("doc_id", "set").join(classes.join(groups, "root"), "set").select("doc_id", "class_id", "n_links", "group_id")
+
+
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of all documents, compared with edited texts and neighbours."""
     return compare_neighbours(spark.read.parquet(f"{tables}/documents.parquet"))
