@@ -1,11 +1,9 @@
 """Jobs that keep stored tables current as log files arrive.
 
-Each job takes the current line table (``line_id, file_name, value``) - all
-files that have arrived so far - and a state folder on shared storage. A run
-finds the files not yet recorded, processes only those, and commits (see
-:mod:`loglens.sources.store`). Runs can stop at any point and be repeated:
-nothing is visible before the commit, and a repeated run redoes the same
-files under the same run number in fresh folders.
+Each job takes a stream of lines (see :func:`loglens.streaming.jobs.line_stream`)
+and a state folder on shared storage. A run takes the files that no earlier run
+finished, then ends; the checkpoint in the folder tells which these are. Runs
+can stop at any point and be repeated (see :mod:`loglens.streaming.tables`).
 """
 
 from __future__ import annotations
@@ -17,120 +15,62 @@ from loglens.operators.counting import sum_counters
 from loglens.plans.categories import daily_category_counts
 from loglens.plans.reports import latest_per_md5, latest_reports
 from loglens.plans.shop_report import daily_visits, first_dates, shop_report
-from loglens.sources.actions import parse_actions, quarantine_actions
-from loglens.sources.store import (
-    commit_run,
-    new_attempt,
-    next_run,
-    read_commits,
-    read_committed,
-    read_last_committed,
-    read_merged,
-    write_changes,
-    write_part,
-)
-
-TYPED = "typed"
-QUARANTINE = "quarantine"
-PENDING = "pending"
-VISITS = "visits"
-REPORT = "report"
-
-
-def _new_files(lines: DataFrame, root: str) -> DataFrame:
-    spark = lines.sparkSession
-    arrived = lines.select("file_name").distinct()
-    done = read_commits(spark, root)
-    if done is None:
-        return arrived
-    return arrived.join(done.select("file_name"), "file_name", "left_anti")
-
-
-def _claim(lines: DataFrame, root: str) -> tuple[int, str, DataFrame, DataFrame] | None:
-    """Fix the new files of this attempt (written first, so every part sees the same set).
-
-    Their lines are also selected by the range of their names, which lets the
-    scan skip row groups of earlier files.
-    """
-    run, attempt = next_run(lines.sparkSession, root), new_attempt()
-    files = write_part(_new_files(lines, root), root, PENDING, run, attempt)
-    first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
-    if first is None:
-        return None
-    near = lines.filter(F.col("file_name").between(first, last))
-    return run, attempt, files, near.join(files, "file_name", "left_semi")
+from loglens.sources.actions import parse_actions
+from loglens.streaming import jobs
+from loglens.streaming.tables import AVAILABLE_NOW, append_batch, each_batch, stored
 
 
-def load_new_action_files(lines: DataFrame, root: str) -> int | None:
-    """Append the valid lines of newly arrived files to the typed table and quarantine the rest.
-
-    Returns the committed run number, or None when no new file arrived (then
-    nothing changes).
-    """
-    claimed = _claim(lines, root)
-    if claimed is None:
-        return None
-    run, attempt, files, batch = claimed
-    write_part(parse_actions(batch), root, TYPED, run, attempt)
-    write_part(quarantine_actions(batch), root, QUARANTINE, run, attempt)
-    commit_run(files, root, run, attempt)
-    return run
+def load_new_action_files(lines: DataFrame, root: str) -> None:
+    """Append the valid lines of newly arrived files to the typed table and quarantine the rest."""
+    jobs.load_action_log(lines, f"{root}/table", f"{root}/checkpoint", AVAILABLE_NOW).awaitTermination()
 
 
 def loaded_actions(spark: SparkSession, root: str) -> DataFrame | None:
-    """The typed table: valid lines of all committed runs."""
-    return read_committed(spark, root, TYPED)
+    """The typed table: the valid lines of all runs."""
+    return jobs.loaded_actions(spark, f"{root}/table")
 
 
 def quarantined_actions(spark: SparkSession, root: str) -> DataFrame | None:
-    """The quarantine: invalid lines of all committed runs."""
-    return read_committed(spark, root, QUARANTINE)
-
+    """The quarantine: the invalid lines of all runs."""
+    return jobs.quarantined_actions(spark, f"{root}/table")
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return sum_counters(counts, ["date", "category_id"])
 
+def upsert_new_daily_counts(lines: DataFrame, root: str) -> None:
+    """Add the daily category counts of newly arrived files to the stored counts."""
 
-def upsert_new_daily_counts(lines: DataFrame, root: str) -> int | None:
-    """Merge the daily category counts of newly arrived files into the stored counts.
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_batch(daily_category_counts(parse_actions(batch)), batch_id, f"{root}/counts")
 
-    A run writes the counts of its own files; counts of one date and category
-    are added up across runs (see :func:`loglens.sources.store.write_changes`).
-    """
-    claimed = _claim(lines, root)
-    if claimed is None:
-        return None
-    run, attempt, files, batch = claimed
-    write_changes(daily_category_counts(parse_actions(batch)), root, run, attempt, _summed)
-    commit_run(files, root, run, attempt)
-    return run
+    each_batch(lines, add, f"{root}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
 
 
 def current_daily_counts(spark: SparkSession, root: str) -> DataFrame | None:
-    """The stored daily counts as of the last committed run."""
-    return read_merged(spark, root, _summed)
+    """The stored daily counts, summed over all runs."""
+    counts = stored(spark, f"{root}/counts")
+    return counts and sum_counters(counts.distinct(), ["date", "category_id"])
 
 
-def merge_report_lines(lines: DataFrame, root: str) -> int:
-    """Merge report lines into the stored latest-report-per-md5 table.
+def merge_report_lines(lines: DataFrame, root: str) -> None:
+    """Merge arriving report lines into the stored latest-report-per-md5 table.
 
     Keeps, per md5 text, the usable line with the largest ``line_id``. A run
     writes the latest reports of its own lines only. Merging the same lines
-    again gives the same table, so reruns are harmless.
+    again gives the same table.
     """
-    spark = lines.sparkSession
-    run, attempt = next_run(spark, root), new_attempt()
-    write_changes(latest_reports(lines), root, run, attempt, latest_per_md5)
-    commit_run(spark.range(1).select(F.lit(run).alias("run")), root, run, attempt)
-    return run
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_batch(latest_reports(batch), batch_id, f"{root}/latest")
+
+    each_batch(lines, add, f"{root}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
 
 
 def latest_reports_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The stored latest reports as of the last committed run."""
-    return read_merged(spark, root, latest_per_md5)
+    """The latest report of each md5 over all runs."""
+    latest = stored(spark, f"{root}/latest")
+    return latest and latest_per_md5(latest)
 
 
-def restate_shop_report(lines: DataFrame, root: str) -> int | None:
+def restate_shop_report(lines: DataFrame, root: str) -> None:
     """Take newly arrived files into the daily shop report.
 
     Recomputes the dates that the files hold lines of, and the dates on which
@@ -138,28 +78,23 @@ def restate_shop_report(lines: DataFrame, root: str) -> int | None:
     dates keep their stored row. The figures come from the visits stored by
     each run, a row per date, user and session.
     """
-    spark = lines.sparkSession
-    claimed = _claim(lines, root)
-    if claimed is None:
-        return None
-    run, attempt, files, batch = claimed
-    before, report = read_committed(spark, root, VISITS), daily_shop_report(spark, root)
-    new = write_part(daily_visits(parse_actions(batch)), root, VISITS, run, attempt)
-    dates, visits = new.select("date"), new
-    if before is not None:
-        visits = before.unionByName(new)
+
+    def restate(batch: DataFrame, batch_id: int) -> None:
+        append_batch(daily_visits(parse_actions(batch)), batch_id, f"{root}/visits")
+        visits = batch.sparkSession.read.parquet(f"{root}/visits").filter(F.col("batch") <= batch_id).distinct()
+        new, before = visits.filter(F.col("batch") == batch_id), visits.filter(F.col("batch") < batch_id)
         was = first_dates(before).withColumnRenamed("date", "was")
         moved = first_dates(new).join(was, "user_id").filter(F.col("date") < F.col("was"))
-        dates = dates.unionByName(moved.select(F.col("was").alias("date")))
-    dates = dates.distinct()
-    restated = shop_report(visits, dates)
-    if report is not None:
-        restated = restated.unionByName(report.join(dates, "date", "left_anti"))
-    write_part(restated, root, REPORT, run, attempt)
-    commit_run(files, root, run, attempt)
-    return run
+        dates = new.select("date").unionByName(moved.select(F.col("was").alias("date"))).distinct()
+        append_batch(shop_report(visits, dates), batch_id, f"{root}/report")
+
+    each_batch(lines, restate, f"{root}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
 
 
 def daily_shop_report(spark: SparkSession, root: str) -> DataFrame | None:
-    """The stored report as of the last committed run."""
-    return read_last_committed(spark, root, REPORT)
+    """The stored report: the newest row of each date."""
+    report = stored(spark, f"{root}/report")
+    if report is None:
+        return None
+    figures = F.struct(*[c for c in report.columns if c != "batch"])
+    return report.groupBy("date").agg(F.max_by(figures, "batch").alias("newest")).select("newest.*")

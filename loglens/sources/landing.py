@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import strip_cr
-from loglens.sources.store import commit_run, new_attempt, next_run, path_of, read_commits, read_committed, write_part
+from loglens.sources.files import path_of
+from loglens.streaming.tables import AVAILABLE_NOW, append_batch, each_batch, stored
 
-RAW = "raw"
 LINES = "lines"
 
 
@@ -22,45 +22,36 @@ def _relative(uri: Column, base: str) -> Column:
     return F.substr(F.regexp_replace(plain, r"^[^:/]+:(//[^/]*)?", ""), F.lit(len(base.rstrip("/")) + 2))
 
 
-def land_new_files(spark: SparkSession, folder: str, root: str) -> int | None:
+def land_new_files(spark: SparkSession, folder: str, root: str) -> None:
     """Append the lines of files in ``folder`` that no earlier run landed.
 
-    Returns the run number, or None when there is no new file; then nothing
-    changes. A run that was stopped is done again from the start by the next
-    one. Lines end at ``\\n`` or ``\\r\\n``; blank lines are kept.
+    Without new files nothing changes. A run that was stopped is done again
+    from the start by the next one and gives the same ids. Lines end at ``\\n``
+    or ``\\r\\n``; blank lines are kept.
     """
     base = path_of(spark, folder)
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    files = listed.select(F.col("path"), _relative(F.col("_metadata.file_path"), base).alias("file_name"))
-    commits = read_commits(spark, root)
-    if commits is not None:
-        files = files.join(commits, "file_name", "left_anti")
-    arrived = files.collect()
-    if not arrived:
-        return None
-    run, attempt = next_run(spark, root), new_attempt()
-    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text([f.path for f in arrived])
-    raw = write_part(
-        text.select(
-            _relative(F.col("_metadata.file_path"), base).alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("at"), strip_cr("value").alias("value"),
-        ),
-        root, RAW, run, attempt,
+    text = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    arriving = text.select(
+        _relative(F.col("_metadata.file_path"), base).alias("file_name"), F.col("_metadata.file_block_start").alias("block"), strip_cr("value").alias("value")
     )
-    landed = landed_lines(spark, root)
-    last = landed.agg(F.max("line_id")).first()[0] if landed is not None else None
-    blocks = raw.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
-    earlier = F.sum("n").over(Window.orderBy("file_name", "block")) - F.col("n")
-    blocks = blocks.withColumn("before", earlier).withColumn("file_start", F.min("before").over(Window.partitionBy("file_name")))
-    place = F.col("before") + F.col("at") - F.col("first")
-    lines = raw.join(blocks, ["file_name", "block"]).select(
-        "file_name", (place - F.col("file_start")).alias("line_number"), (place + F.lit(-1 if last is None else last) + 1).alias("line_id"), "value"
-    )
-    write_part(lines, root, LINES, run, attempt)
-    commit_run(spark.createDataFrame([(f.file_name,) for f in arrived], "file_name string"), root, run, attempt)
-    return run
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        table = stored(batch.sparkSession, f"{root}/{LINES}")
+        last = table.filter(F.col("batch") < batch_id).agg(F.max("line_id")).first()[0] if table is not None else None
+        raw = batch.withColumn("at", F.monotonically_increasing_id())
+        blocks = raw.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+        earlier = F.sum("n").over(Window.orderBy("file_name", "block")) - F.col("n")
+        blocks = blocks.withColumn("before", earlier).withColumn("file_start", F.min("before").over(Window.partitionBy("file_name")))
+        place = F.col("before") + F.col("at") - F.col("first")
+        lines = raw.join(blocks, ["file_name", "block"]).select(
+            "file_name", (place - F.col("file_start")).alias("line_number"), (place + F.lit(-1 if last is None else last) + 1).alias("line_id"), "value"
+        )
+        append_batch(lines, batch_id, f"{root}/{LINES}")
+
+    each_batch(arriving, land, f"{root}/checkpoint", trigger=AVAILABLE_NOW).awaitTermination()
 
 
 def landed_lines(spark: SparkSession, root: str) -> DataFrame | None:
     """``file_name, line_number, line_id, value`` of all landed files."""
-    return read_committed(spark, root, LINES)
+    table = stored(spark, f"{root}/{LINES}")
+    return table and table.drop("batch").dropDuplicates(["line_id"])

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
-from loglens.sources.store import write_once
+from loglens.sources.files import file_system
 
 
 def write_result_lines(lines: DataFrame, path: str, column: str = "value") -> None:
@@ -23,5 +25,22 @@ def write_with_quarantine(table: DataFrame, quarantine: DataFrame, table_path: s
 
 
 def write_all_or_nothing(table: DataFrame, path: str) -> None:
-    """Write ``table`` to ``path`` only if every row can be produced (see :func:`write_once`)."""
-    write_once(table, path)
+    """Write ``table`` to ``path`` only if every row can be produced; fail if ``path`` exists.
+
+    The data goes to a sibling staging folder made by this call and is renamed
+    into place after the write job has committed. On failure the staging folder
+    (and only it) is removed, so no partial output is left behind.
+    """
+    spark = table.sparkSession
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    fs, target = file_system(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
+    _, staged = file_system(spark, staging)
+    try:
+        table.write.mode("errorifexists").parquet(staging)
+        if not fs.rename(staged, target):
+            raise OSError(f"could not move {staging} to {path}")
+    finally:
+        if fs.exists(staged):
+            fs.delete(staged, True)

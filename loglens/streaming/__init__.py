@@ -2,8 +2,6 @@
 
 Input is a folder into which log files arrive as Parquet line tables
 (``line_id, file_name, value``). Every job keeps its progress in a checkpoint
-folder, so a stopped job restarts where it left off; outputs are written per
-micro-batch under the batch number into fresh folders and committed last (see
-:mod:`loglens.sources.store`). A replayed batch that already committed is
-skipped, and one that did not commits its new folders, so nothing counts twice.
+folder, so a stopped job restarts where it left off. Nothing counts twice (see
+:mod:`loglens.streaming.tables`).
 """

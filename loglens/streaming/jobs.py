@@ -14,17 +14,12 @@
   as a small delta, so a late line that splits an earlier step is accounted for
   exactly.
 * The ad blacklist keeps what it has counted per user and day in a table.
-
-A batch that was stopped part-way is done again after a restart, from the same
-lines, and appends the same rows with the same batch number. Readers count such
-a row once, so no record of finished batches is needed beside the checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,6 +35,7 @@ from loglens.sources.ads import parse_ads, parse_ads_timed
 from loglens.sources.dwell import parse_dwell
 from loglens.sources.reports import triage
 from loglens.sources.text import words
+from loglens.streaming.tables import append_batch, each_batch, stored
 
 LINE_SCHEMA = "line_id bigint, file_name string, value string"
 DAY_PREFIX = 10
@@ -55,27 +51,6 @@ def line_stream(
     return reader.parquet(folder)
 
 
-def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str, trigger: dict | None) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
-def _append(rows: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
-    rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(*partitions).parquet(path)
-
-
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows under ``path``, or None while nothing is stored there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def publish_changes(
     aggregate: DataFrame, keys: Sequence[str], out_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -83,14 +58,14 @@ def publish_changes(
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         values = [c for c in updates.columns if c not in keys]
-        _append(updates.select(F.struct(*keys).alias("key"), *values), batch_id, out_root)
+        append_batch(updates.select(F.struct(*keys).alias("key"), *values), batch_id, out_root)
 
-    return _start(aggregate, handle, checkpoint, "update", trigger)
+    return each_batch(aggregate, handle, checkpoint, "update", trigger)
 
 
 def latest_result(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The whole result of :func:`publish_changes` as of the last batch: the newest row of each key."""
-    changes = _stored(spark, out_root)
+    changes = stored(spark, out_root)
     if changes is None:
         return None
     values = [c for c in changes.columns if c not in ("key", "batch")]
@@ -123,14 +98,14 @@ def load_action_log(lines: DataFrame, out_root: str, checkpoint: str, trigger: d
 
 def loaded_actions(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The typed table of :func:`load_action_log`."""
-    stored = _stored(spark, out_root)
-    return stored and stored.filter("part = 'typed'").drop("part", *QUARANTINE_COLUMNS)
+    table = stored(spark, out_root)
+    return table and table.filter("part = 'typed'").drop("part", *QUARANTINE_COLUMNS)
 
 
 def quarantined_actions(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The invalid lines of :func:`load_action_log`."""
-    stored = _stored(spark, out_root)
-    return stored and stored.filter("part = 'quarantine'").select("line_id", *QUARANTINE_COLUMNS)
+    table = stored(spark, out_root)
+    return table and table.filter("part = 'quarantine'").select("line_id", *QUARANTINE_COLUMNS)
 
 
 def report_triage(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -210,7 +185,7 @@ def ad_blacklist(lines: DataFrame, out_root: str, checkpoint: str, limit: int =
         timed = parse_ads_timed(batch).filter(F.col("millis").isNotNull())
         ads = timed.select("*", F.struct(F.col("user").alias("user_id"), utc_day(F.col("millis")).alias("day")).alias("key")).persist()
         first = ads.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("line_id"))).filter(F.col("place") <= limit + 1)
-        counted = _stored(spark, f"{out_root}/users")
+        counted = stored(spark, f"{out_root}/users")
         if counted is None:
             first = first.withColumns({"before": F.lit(0), "out": F.lit(False)})
         else:
@@ -223,25 +198,25 @@ def ad_blacklist(lines: DataFrame, out_root: str, checkpoint: str, limit: int =
         beyond = F.when(~F.col("out") & (F.col("place") + F.col("before") == limit + 1), F.col("line_id"))
         judged = first.withColumn("cut", F.min(beyond).over(Window.partitionBy("user")))
         judged = judged.withColumn("passes", ~F.col("out") & (F.col("cut").isNull() | (F.col("line_id") < F.col("cut")))).persist()
-        _append(judged.filter("passes").select(*timed.columns), batch_id, f"{out_root}/passed")
+        append_batch(judged.filter("passes").select(*timed.columns), batch_id, f"{out_root}/passed")
         kept = judged.groupBy("key").agg(F.count_if("passes").alias("passed"), F.min(F.when(F.col("line_id") == F.col("cut"), F.col("line_id"))).alias("line_id"))
         users = ads.groupBy("key").agg(F.count("*").alias("lines")).join(kept, "key")
-        _append(users.select("key.*", "passed", (F.col("lines") - F.col("passed")).alias("dropped"), "line_id"), batch_id, f"{out_root}/users")
+        append_batch(users.select("key.*", "passed", (F.col("lines") - F.col("passed")).alias("dropped"), "line_id"), batch_id, f"{out_root}/users")
         judged.unpersist()
         ads.unpersist()
 
-    return _start(lines, handle, checkpoint, "append", trigger)
+    return each_batch(lines, handle, checkpoint, "append", trigger)
 
 
 def passed_ads(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The ad lines that :func:`ad_blacklist` passed on."""
-    stored = _stored(spark, f"{out_root}/passed")
-    return stored and stored.drop("batch").dropDuplicates(["line_id"])
+    table = stored(spark, f"{out_root}/passed")
+    return table and table.drop("batch").dropDuplicates(["line_id"])
 
 
 def blacklisted_users(spark: SparkSession, out_root: str) -> DataFrame | None:
     """``user_id, day, line_id, dropped``: the line that blacklisted each user, and their lines from it on."""
-    counted = _stored(spark, f"{out_root}/users")
+    counted = stored(spark, f"{out_root}/users")
     if counted is None:
         return None
     users = counted.distinct().groupBy("user_id").agg(F.min_by("day", "line_id").alias("day"), F.min("line_id").alias("line_id"), F.sum("dropped").alias("dropped"))
@@ -307,11 +282,11 @@ def page_conversion(lines: DataFrame, out_root: str, checkpoint: str, trigger: d
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark, path = batch.sparkSession, f"{out_root}/lines"
         placed = _with_level(parse_actions(batch).select(*columns)).withColumn("_day", day)
-        _append(placed.hint("rebalance", "_level", "_day"), batch_id, path, "_level", "_day")
-        stored = spark.read.schema(f"{columns_ddl}, _level int, _day int, batch bigint").parquet(path)
-        new = stored.filter(F.col("batch") == batch_id).dropDuplicates(["line_id"]).persist()
+        append_batch(placed.hint("rebalance", "_level", "_day"), batch_id, path, "_level", "_day")
+        table = spark.read.schema(f"{columns_ddl}, _level int, _day int, batch bigint").parquet(path)
+        new = table.filter(F.col("batch") == batch_id).dropDuplicates(["line_id"]).persist()
         days = [r[0] for r in new.select("_day").distinct().collect()]
-        earlier, touched = stored.filter(F.col("batch") < batch_id), F.col("_day").isin(days)
+        earlier, touched = table.filter(F.col("batch") < batch_id), F.col("_day").isin(days)
         ends = earlier.filter((F.col("_level") == 2) | ((F.col("_level") == 1) & touched))
         inner = earlier.filter((F.col("_level") == 0) & touched).select(*columns, minute)
         old = ends.join(new.select("session_id").distinct(), "session_id", "left_semi").select(*columns).unionByName(
@@ -320,15 +295,15 @@ def page_conversion(lines: DataFrame, out_root: str, checkpoint: str, trigger: d
         before = page_pair_counts(page_successors(old)).withColumn("n", -F.col("n"))
         after = page_pair_counts(page_successors(old.unionByName(new.select(*columns))))
         delta = before.unionByName(after).groupBy("page_id", "next_page_id").agg(F.sum("n").alias("n"))
-        _append(delta.filter(F.col("n") != 0), batch_id, f"{out_root}/pairs")
+        append_batch(delta.filter(F.col("n") != 0), batch_id, f"{out_root}/pairs")
         new.unpersist()
 
-    return _start(lines, handle, checkpoint, "append", trigger)
+    return each_batch(lines, handle, checkpoint, "append", trigger)
 
 
 def conversion_result(spark: SparkSession, out_root: str, funnel: Sequence[int] = FUNNEL) -> DataFrame | None:
     """Current conversion rows from the deltas of :func:`page_conversion`."""
-    deltas = _stored(spark, f"{out_root}/pairs")
+    deltas = stored(spark, f"{out_root}/pairs")
     if deltas is None:
         return None
     totals = deltas.distinct().groupBy("page_id", "next_page_id").agg(F.sum("n").alias("n")).filter(F.col("n") != 0)

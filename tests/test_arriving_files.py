@@ -5,6 +5,7 @@ from __future__ import annotations
 from loglens.plans import incremental
 from loglens.session import new_state_dir
 from loglens.sources.landing import land_new_files, landed_lines
+from loglens.streaming.jobs import line_stream
 from tests.helpers import LINE_SCHEMA, rows
 
 
@@ -26,7 +27,7 @@ def test_files_are_landed_once_in_order(spark, tmp_path):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        assert land_new_files(spark, str(folder), root) == 1
+        land_new_files(spark, str(folder), root)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     first = landed(spark, root)
@@ -35,10 +36,11 @@ def test_files_are_landed_once_in_order(spark, tmp_path):
     ids = [i for lines in first.values() for _, i, _ in lines]
     assert len(set(ids)) == 3004 and all([i for _, i, _ in lines] == sorted(i for _, i, _ in lines) for lines in first.values())
 
-    assert land_new_files(spark, str(folder), root) is None
+    land_new_files(spark, str(folder), root)
+    assert landed(spark, root) == first
     (folder / "dt=0").mkdir()
     (folder / "dt=0" / "late.log").write_bytes(b"new\n")
-    assert land_new_files(spark, str(folder), root) == 2
+    land_new_files(spark, str(folder), root)
     second = landed(spark, root)
     assert second.pop("dt=0/late.log")[0][1] > max(ids) and second == first
 
@@ -47,17 +49,21 @@ def visit(day: int, user: int, session: str, order: str = "null", pay: str = "nu
     return f"2024-01-0{day}_{user}_{session}_1_2024-01-0{day} 10:00:00_null_7_70_{order}_{order}_{pay}_{pay}_3"
 
 
-def test_shop_report_restates_changed_dates(spark):
+def test_shop_report_restates_changed_dates(spark, tmp_path):
     """A late line makes user 2 no longer new on day 3, a date without new lines."""
     root = new_state_dir(spark, "test-report")
     files = {"a": [visit(2, 1, "s1"), visit(2, 1, "s1", "5", "5"), "broken"], "b": [visit(3, 2, "s2"), visit(3, 1, "s3", "5")], "c": [visit(1, 2, "s4", pay="5,6")]}
     table = [(i, name, line) for name, lines in files.items() for i, line in enumerate(lines, ord(name) * 10)]
 
     def arrive(names: str):
-        return incremental.restate_shop_report(spark.createDataFrame([r for r in table if r[1] in names], LINE_SCHEMA), root)
+        for name in names:
+            spark.createDataFrame([r for r in table if r[1] == name], LINE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing" / name))
+        incremental.restate_shop_report(line_stream(spark, str(tmp_path / "landing")), root)
 
-    assert (arrive("a"), arrive("ab")) == (1, 2)
+    arrive("a")
+    arrive("b")
     second, third = ("2024-01-02", 1, 1, 1, 0, 2, 1, 1, 1), ("2024-01-03", 2, 1, 2, 0, 2, 1, 0, 0)
     assert rows(incremental.daily_shop_report(spark, root)) == [second, third]
-    assert (arrive("abc"), arrive("abc")) == (3, None)
+    arrive("c")
+    arrive("")
     assert rows(incremental.daily_shop_report(spark, root)) == [("2024-01-01", 1, 1, 1, 0, 1, 0, 1, 1), second, ("2024-01-03", 2, 0, 2, 0, 2, 1, 0, 0)]

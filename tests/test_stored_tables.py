@@ -1,4 +1,4 @@
-"""Run-based stored tables: exactly-once loading across stopped and repeated runs."""
+"""Stored tables: each line counts once across stopped and repeated runs."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.plans import categories, incremental, reports
-from loglens.sources import store
-from loglens.sources.actions import parse_actions
+from loglens.sources.actions import parse_actions, quarantine_actions
+from loglens.sources.sinks import write_all_or_nothing
+from loglens.streaming.jobs import line_stream
 from tests.helpers import rows
 
 # Action lines made up for the test, one day per arrival folder.
@@ -35,125 +36,101 @@ def _lines(spark, days):
     return spark.createDataFrame(rows_, "line_id bigint, file_name string, value string")
 
 
-def _fresh_root() -> str:
-    return os.path.join(tempfile.mkdtemp(prefix="store-"), "state")
+class Arrivals:
+    """A folder where lines land, and a job that takes them into a state folder of its own."""
 
+    def __init__(self, spark, job):
+        root = tempfile.mkdtemp(prefix="stored-")
+        self.spark, self.job, self.landing, self.root, self.landed = spark, job, os.path.join(root, "landing"), os.path.join(root, "state"), 0
 
-def test_incremental_load_survives_a_stopped_run(spark, monkeypatch):
-    root = _fresh_root()
-    first = _lines(spark, [("2025-03-01", DAY1)])
-    both = _lines(spark, [("2025-03-01", DAY1), ("2025-03-02", DAY2)])
-    assert incremental.load_new_action_files(first, root) == 1
+    def land(self, lines) -> None:
+        self.landed += 1
+        lines.coalesce(1).write.parquet(os.path.join(self.landing, str(self.landed)))
 
-    calls = {"n": 0}
-    original = incremental.commit_run
+    def run(self) -> None:
+        self.job(line_stream(self.spark, self.landing), self.root)
 
-    def failing_commit(df, r, run, attempt):
-        calls["n"] += 1
-        raise RuntimeError("stopped before commit")
 
-    monkeypatch.setattr(incremental, "commit_run", failing_commit)
-    with pytest.raises(RuntimeError):
-        incremental.load_new_action_files(both, root)
-    monkeypatch.setattr(incremental, "commit_run", original)
-    assert rows(incremental.loaded_actions(spark, root)) == rows(parse_actions(first))
+FIRST, SECOND = ("2025-03-01", DAY1), ("2025-03-02", DAY2)
 
-    assert incremental.load_new_action_files(both, root) == 2
-    assert incremental.load_new_action_files(both, root) is None
-    assert rows(incremental.loaded_actions(spark, root)) == rows(parse_actions(both))
-    assert [r.line_id for r in incremental.quarantined_actions(spark, root).collect()] == [3]
-    assert calls["n"] == 1
 
+def _stop_after_appending(monkeypatch, table: str) -> None:
+    """Makes the next batch fail once its rows of ``table`` are written."""
+    append = incremental.append_batch
 
-def test_daily_count_upsert_counts_each_file_once(spark):
-    root = _fresh_root()
-    first = _lines(spark, [("2025-03-01", DAY1)])
-    both = _lines(spark, [("2025-03-01", DAY1), ("2025-03-02", DAY2)])
-    for arrived in (first, first, both, both):
-        incremental.upsert_new_daily_counts(arrived, root)
-    expected = rows(categories.daily_category_counts(parse_actions(both)))
-    assert rows(incremental.current_daily_counts(spark, root)) == expected
+    def stopped(rows_, batch_id, path, *partitions):
+        append(rows_, batch_id, path, *partitions)
+        if path.endswith(table):
+            monkeypatch.setattr(incremental, "append_batch", append)
+            raise RuntimeError("stopped")
 
+    monkeypatch.setattr(incremental, "append_batch", stopped)
 
-def test_merged_reports_equal_the_latest_of_all_lines(spark, monkeypatch):
-    """Over several snapshots, with older lines and repeats coming later. Reports are made up."""
-    monkeypatch.setattr(store, "SNAPSHOT_EVERY", 2)
-    root = _fresh_root()
+
+def test_incremental_load_takes_each_file_once(spark):
+    """The later day arrives first; runs without new files change nothing."""
+    both = _lines(spark, [SECOND, FIRST])
+    arrivals = Arrivals(spark, incremental.load_new_action_files)
+    for day in (SECOND, FIRST):
+        arrivals.land(both.filter(F.col("file_name").contains(day[0])))
+        arrivals.run()
+        arrivals.run()
+    assert rows(incremental.loaded_actions(spark, arrivals.root)) == rows(parse_actions(both))
+    assert rows(incremental.quarantined_actions(spark, arrivals.root)) == rows(quarantine_actions(both))
+
+
+def test_incremental_load_survives_a_stopped_run(spark):
+    """A made-up line whose parsing fails is replaced before the repeated run."""
+    lines = _lines(spark, [FIRST, SECOND])
+    arrivals = Arrivals(spark, incremental.load_new_action_files)
+    arrivals.land(lines.filter("line_id <= 3"))
+    arrivals.run()
+    arrivals.land(lines.filter("line_id > 3"))
+    failing = line_stream(spark, arrivals.landing).withColumn("value", F.when(F.col("line_id") == 5, F.raise_error(F.lit("stopped"))).otherwise(F.col("value")))
+    with pytest.raises(Exception, match="stopped"):
+        incremental.load_new_action_files(failing, arrivals.root)
+    assert rows(incremental.loaded_actions(spark, arrivals.root)) == rows(parse_actions(lines.filter("line_id <= 3")))
+    arrivals.run()
+    assert rows(incremental.loaded_actions(spark, arrivals.root)) == rows(parse_actions(lines))
+    assert rows(incremental.quarantined_actions(spark, arrivals.root)) == rows(quarantine_actions(lines))
+
+
+def test_daily_count_upsert_counts_each_file_once(spark, monkeypatch):
+    """The second run is stopped after it has written its counts."""
+    both = _lines(spark, [SECOND, FIRST])
+    arrivals = Arrivals(spark, incremental.upsert_new_daily_counts)
+    arrivals.land(both.filter("line_id <= 2"))
+    arrivals.run()
+    arrivals.land(both.filter("line_id > 2"))
+    _stop_after_appending(monkeypatch, "counts")
+    with pytest.raises(Exception, match="stopped"):
+        arrivals.run()
+    arrivals.run()
+    arrivals.run()
+    assert rows(incremental.current_daily_counts(spark, arrivals.root)) == rows(categories.daily_category_counts(parse_actions(both)))
+
+
+def test_merged_reports_equal_the_latest_of_all_lines(spark):
+    """Older lines and repeats come later. Reports are made up."""
     values = ['{"md5":"%s","sha1":"%d","sha256":"c","scans":{}}' % ("abcde"[i * 7 % 5], i) for i in range(20)]
     lines = _lines(spark, [("2025-03-01", values)])
-    assert incremental.latest_reports_table(spark, root) is None
-    for run, ids in enumerate([(11, 15), (1, 5), (16, 20), (16, 20), (6, 10)], 1):
-        assert incremental.merge_report_lines(lines.filter(F.col("line_id").between(*ids)), root) == run
-    assert rows(incremental.latest_reports_table(spark, root)) == rows(reports.latest_reports(lines))
-    assert spark.read.parquet(store.part_path(root, store.CHANGES, 5, "*")).count() == 5
+    arrivals = Arrivals(spark, incremental.merge_report_lines)
+    assert incremental.latest_reports_table(spark, arrivals.root) is None
+    for ids in [(11, 15), (1, 5), (16, 20), (16, 20), (6, 10)]:
+        arrivals.land(lines.filter(F.col("line_id").between(*ids)))
+        arrivals.run()
+    assert rows(incremental.latest_reports_table(spark, arrivals.root)) == rows(reports.latest_reports(lines))
     assert "SortAggregate" not in reports.latest_reports(lines)._jdf.queryExecution().executedPlan().toString()
 
 
-def test_write_once_leaves_nothing_on_failure(spark):
+def test_write_all_or_nothing_leaves_nothing_on_failure(spark):
     folder = tempfile.mkdtemp(prefix="once-")
     target = os.path.join(folder, "out")
     bad = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("x"))
     with pytest.raises(Exception):
-        store.write_once(bad, target)
+        write_all_or_nothing(bad, target)
     assert os.listdir(folder) == []
-    store.write_once(spark.range(3), target)
+    write_all_or_nothing(spark.range(3), target)
     assert spark.read.parquet(target).count() == 3
     with pytest.raises(FileExistsError):
-        store.write_once(spark.range(3), target)
-
-
-def test_committed_runs_ignore_uncommitted_parts(spark):
-    root = _fresh_root()
-    store.write_part(spark.range(2), root, "part", 1, "first")
-    assert store.last_run(spark, root) == 0
-    assert store.read_committed(spark, root, "part") is None
-    store.write_part(spark.range(3), root, "part", 1, "second")
-    store.commit_run(spark.range(1), root, 1, "second")
-    assert store.committed(spark, root) == {1: "second"}
-    assert store.read_committed(spark, root, "part").count() == 3
-    with pytest.raises(Exception):
-        store.write_part(spark.range(3), root, "part", 1, "second")
-
-
-def test_stopped_attempt_leaves_its_files(spark, monkeypatch):
-    root = _fresh_root()
-    lines = _lines(spark, [("2025-03-01", DAY1)])
-
-    def failing_commit(df, r, run, attempt):
-        raise RuntimeError("stopped before commit")
-
-    original = incremental.commit_run
-    monkeypatch.setattr(incremental, "commit_run", failing_commit)
-    with pytest.raises(RuntimeError):
-        incremental.load_new_action_files(lines, root)
-    monkeypatch.setattr(incremental, "commit_run", original)
-    incremental.load_new_action_files(lines, root)
-    attempts = os.listdir(os.path.join(root, "typed", "run=1"))
-    assert len(attempts) == 2
-    assert rows(incremental.loaded_actions(spark, root)) == rows(parse_actions(lines))
-
-
-def test_late_files_are_loaded_once_and_counted_on_their_day(spark):
-    root_load, root_counts = _fresh_root(), _fresh_root()
-    later_first = _lines(spark, [("2025-03-02", DAY2)])
-    both = _lines(spark, [("2025-03-02", DAY2), ("2025-03-01", DAY1)])
-    for arrived in (later_first, both, both):
-        incremental.load_new_action_files(arrived, root_load)
-        incremental.upsert_new_daily_counts(arrived, root_counts)
-    assert rows(incremental.loaded_actions(spark, root_load)) == rows(parse_actions(both))
-    expected = rows(categories.daily_category_counts(parse_actions(both)))
-    assert rows(incremental.current_daily_counts(spark, root_counts)) == expected
-
-
-def test_finding_the_last_run_looks_at_few_runs(spark, monkeypatch):
-    looked: list[int] = []
-
-    def attempt(spark, root, run):
-        looked.append(run)
-        return "done" if run <= last else None
-
-    monkeypatch.setattr(store, "committed_attempt", attempt)
-    for last in (0, 1, 2, 3, 1000, 4097):
-        looked.clear()
-        assert store.last_run(spark, "anywhere") == last
-        assert len(looked) <= 26
+        write_all_or_nothing(spark.range(3), target)

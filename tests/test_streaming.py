@@ -179,7 +179,7 @@ def test_ad_blacklist_over_batches_and_a_repeated_batch(spark, monkeypatch):
     def run():
         jobs.ad_blacklist(jobs.line_stream(spark, landing, 1), out, f"{root}/ck", limit=3, trigger=ONCE).awaitTermination()
 
-    append = jobs._append
+    append = jobs.append_batch
 
     def stopped(rows, batch_id, path, *partitions):
         append(rows, batch_id, path, *partitions)
@@ -189,10 +189,10 @@ def test_ad_blacklist_over_batches_and_a_repeated_batch(spark, monkeypatch):
     for i in range(3):
         _arrive(spark, landing, f"b{i}", 100 * i, [*log[30 * i : 30 * i + 30], "no ad line", "x p c a 1"])
         if i == 1:
-            monkeypatch.setattr(jobs, "_append", stopped)
+            monkeypatch.setattr(jobs, "append_batch", stopped)
             with pytest.raises(Exception, match="stopped"):
                 run()
-            monkeypatch.setattr(jobs, "_append", append)
+            monkeypatch.setattr(jobs, "append_batch", append)
         run()
     users, passed = _blacklist([(100 * (i // 30) + i % 30, value) for i, value in enumerate(log)], 3)
     assert rows(jobs.blacklisted_users(spark, out)) == users and len(users) > 2
