@@ -192,6 +192,8 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{KINDS[i].name}") for i in range(4)]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind].name}")
+
     base = F.sha2(written(F.filter("spans", lambda s: s["kind"] < 4)), 256)
-    return found.select("doc_id", *counts, base.alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *(count(kind) for kind in range(4)), base.alias("base_sha256"), written(F.col("spans")).alias("spans"))

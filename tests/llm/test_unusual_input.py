@@ -126,3 +126,11 @@ def test_personal_data_matches_plain_patterns(spark, monkeypatch):
 def test_many_addresses_in_one_text(spark):
     text = spark.createDataFrame([("10.2.3.4 " * 40_000,)], "text string")
     assert personal_data.mask_personal_data(text).first().text == "<ip> " * 40_000
+
+
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    """Addresses and numbers are made up for the test."""
+    rows = [(1, "a@b.example c@d.example 10.0.0.1"), (2, "4111 1111 1111 1111"), (3, "+1 (555) 555-0100 or e@f.example"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data.personal_data_spans(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found} == {1: (2, 1, 0, 0), 2: (0, 0, 1, 0), 3: (1, 0, 0, 1), 4: (0, 0, 0, 0)}
