@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.sessions import with_successor
+from loglens.operators.similar_sets import similar_sets
+from loglens.session import shared_dir
 from loglens.sources.reports import fingerprint, parse_reports, triage
 
 LEAST_SIMILARITY = 0.6
@@ -149,30 +151,17 @@ def similar_reports(lines: DataFrame, least: float = LEAST_SIMILARITY) -> DataFr
 
     Similarity is the number of engines that detect in both reports over the
     number of those that detect in at least one. Equal sets of engines are
-    compared once for all their reports. Two sets can only be similar if one of
-    the first engines of each is the same, rare engines coming first, and if
-    their sizes are close; only such sets are compared.
+    compared once for all their reports.
     """
+    shared_dir(lines.sparkSession)
     usable = _usable(lines).filter(F.col("engines").isNotNull())
     detecting = F.transform(F.filter("engines", lambda e: e["detected"]), lambda e: e["engine"])
-    sets = usable.select("line_id", F.array_sort(detecting).alias("engines")).filter(F.size("engines") > 0).withColumn("set", F.sha2(F.to_json("engines"), 256)).checkpoint()
-    distinct = sets.groupBy("set").agg(F.first("engines").alias("engines"))
-
-    members = distinct.select("set", F.size("engines").alias("size"), F.explode("engines").alias("engine"))
-    ranks = members.groupBy("engine").agg(F.count("*").alias("sets"))
-    ordered = members.join(ranks, "engine").groupBy("set", "size").agg(F.sort_array(F.collect_list(F.struct("sets", "engine"))).alias("engines"))
-    ordered = ordered.select("set", "size", F.transform("engines", lambda e: e["engine"]).alias("engines"))
-    # without this many engines, what is left of a set is too small to be similar
-    first = F.col("size") - F.ceil(F.col("size") * least - 1e-9).cast("int") + 1
-    keyed = ordered.select("set", "size", "engines", F.explode(F.slice("engines", F.lit(1), first)).alias("engine"))
-    a, b = (keyed.select("engine", *(F.col(c).alias(f"{c}_{side}") for c in ("set", "size", "engines"))) for side in "ab")
-    near = (F.col("set_a") < F.col("set_b")) & (F.col("size_a") >= F.col("size_b") * least - 1e-9) & (F.col("size_b") >= F.col("size_a") * least - 1e-9)
-    both = F.size(F.array_intersect("engines_a", "engines_b"))
-    similarity = both / (F.col("size_a") + F.col("size_b") - both)
-    pairs = a.join(b, "engine").filter(near).dropDuplicates(["set_a", "set_b"]).select("set_a", "set_b", similarity.alias("similarity")).filter(F.col("similarity") >= least)
-    pairs = pairs.unionByName(distinct.select(F.col("set").alias("set_a"), F.col("set").alias("set_b"), F.lit(1.0).alias("similarity")))
-
-    one = sets.select(F.col("set").alias("set_a"), F.col("line_id").alias("one"))
-    other = sets.select(F.col("set").alias("set_b"), F.col("line_id").alias("other"))
-    found = pairs.join(one, "set_a").join(other, "set_b").filter((F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other")))
-    return found.select(F.least("one", "other").alias("line_a"), F.greatest("one", "other").alias("line_b"), "similarity")
+    reports = usable.select("line_id", F.array_sort(detecting).alias("engines")).filter(F.size("engines") > 0).checkpoint()
+    sets = reports.groupBy("engines").agg(F.count("*").alias("reports")).withColumn("set", F.monotonically_increasing_id()).checkpoint()
+    members = reports.join(sets, "engines").select("set", "line_id").checkpoint()
+
+    same = sets.filter("reports > 1").select(F.col("set").alias("set_a"), F.col("set").alias("set_b"), F.lit(1.0).alias("similarity"))
+    pairs = similar_sets(sets.select("set", F.col("engines").alias("items")), least).unionByName(same)
+    one, other = (members.select(F.col("set").alias(f"set_{side}"), F.col("line_id").alias(f"line_{side}")) for side in "ab")
+    found = pairs.join(one, "set_a").join(other, "set_b").filter((F.col("set_a") != F.col("set_b")) | (F.col("line_a") < F.col("line_b")))
+    return found.select(F.least("line_a", "line_b").alias("line_a"), F.greatest("line_a", "line_b").alias("line_b"), "similarity")

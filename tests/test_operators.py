@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from loglens.operators import similar_sets
 from loglens.operators.counting import (
     count_by,
     kind_events,
@@ -93,3 +96,16 @@ def test_path_segments_concatenate_to_session_paths(actions):
     for r in sorted(sessions.session_path_segments(actions).collect(), key=lambda r: (r.session_id, r.segment)):
         pieces.setdefault(r.session_id, []).extend(r.pages)
     assert pieces == whole
+
+
+def test_similar_sets_finds_every_pair(spark, monkeypatch):
+    """Small blocks and strips, so that sets meet within blocks and across them."""
+    monkeypatch.setattr(similar_sets, "BLOCK_SETS", 40)
+    monkeypatch.setattr(similar_sets, "STRIP", 7)
+    chance = random.Random(5)
+    sets = {i: frozenset(chance.sample("abcdefghijkl", chance.randint(1, 12))) for i in range(300)}
+    sets = {i: s for i, s in sets.items() if s not in [sets[k] for k in range(i)]}
+    found = similar_sets.similar_sets(spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "set long, items array<string>"), 0.6).collect()
+    expected = {(i, k): len(a & b) / len(a | b) for i, a in sets.items() for k, b in sets.items() if i < k and 5 * len(a & b) >= 3 * len(a | b)}
+    assert len(found) == len(expected) > 1000
+    assert {(min(r.set_a, r.set_b), max(r.set_a, r.set_b)): r.similarity for r in found} == expected
