@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from itertools import combinations
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens import jobs
-from loglens.plans import routes, traffic_sql as sql
+from loglens.plans import routes, searches, traffic_sql as sql
 from loglens.plans.actions_sql import ACTION_ROWS
 from tests.conftest import duck, duck_rows, spark_rows, tables_dir
 from tests.helpers import line_table, rows
@@ -128,3 +129,11 @@ def test_text_never_counts_as_a_detecting_engine(spark):
     report = '{"md5":"a","sha1":"b","sha256":"c","scans":{%s}}'
     lines = line_table(spark, [report % scans, report % '"A":{"detected":true},"A":{"detected":false}', report % r'"A":"{\"detected\":true}"'])
     assert rows(jobs.reports.report_detections(lines)) == [(1, 5, 1), (2, 1, 0), (3, 1, 0)]
+
+
+def test_links_of_long_keywords_do_not_repeat_them(spark):
+    long = "abcdefghij" * 300
+    keywords = [long, long[:1500] + "X" + long[1501:], long[1:], "other"]
+    links = searches._links(spark.createDataFrame([(k,) for k in keywords], "keyword string")).where("a != b").collect()
+    linked = {hashlib.sha256(k.encode()).hexdigest() for k in keywords[:3]}
+    assert {end for link in links for end in link} == linked
