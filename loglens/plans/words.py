@@ -8,13 +8,13 @@ words ship one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.ranking import top_k
 from loglens.sources.text import tokens, words
 
-FREQUENT_SHARE = 0.01
+FREQUENT_SHARE = 0.001
 
 
 def word_count(lines: DataFrame) -> DataFrame:
@@ -60,6 +60,26 @@ def heavy_hitters(lines: DataFrame, share: float = 0.001, buckets: int | None =
     return counts.filter(F.col("n") >= cut).select("word", F.col("n").alias("estimate"))
 
 
+def _words_of_documents(texts: DataFrame) -> DataFrame:
+    """``doc_id, word, n``: how often each document has each of its words.
+
+    Only texts are shuffled, not their words: sorted, a document's words are
+    counted by where each run of equal ones ends.
+    """
+    lines = F.transform("texts", lambda text: F.split(F.regexp_replace(text, r"\r(\n|\z)", "$1"), r"[ \n]"))
+    found = texts.groupBy("doc_id").agg(F.collect_list("text").alias("texts"))
+    found = found.select("doc_id", F.sort_array(F.filter(F.flatten(lines), lambda word: word != "")).alias("words"))
+
+    def ends_run(at: Column) -> Column:
+        return (at > 0) & ((at == F.size("words")) | (F.get("words", at - 1) != F.get("words", at)))
+
+    found = found.select("doc_id", "words", F.filter(F.sequence(F.lit(0), F.size("words")), ends_run).alias("ends"))
+    counts = F.transform(
+        "ends", lambda end, i: F.struct(F.get("words", end - 1).alias("word"), (end - F.coalesce(F.get("ends", i - 1), F.lit(0))).cast("long").alias("n"))
+    )
+    return found.select("doc_id", F.inline(counts))
+
+
 def document_word_weights(documents: DataFrame) -> DataFrame:
     """How characteristic each word is of each document: ``doc_id, word, n, documents, weight``.
 
@@ -67,19 +87,15 @@ def document_word_weights(documents: DataFrame) -> DataFrame:
     text over those with the word. Null texts count nowhere.
 
     Words in at least ``FREQUENT_SHARE`` of the documents are looked up in each
-    task, so the rows of a word found nearly everywhere stay spread out. They
-    are few: at most the average number of different words of a document
-    divided by that share, however many documents there are.
+    task, so their rows, which are most, need no shuffle. They are few: at most
+    the average number of different words of a document divided by that share,
+    however many documents there are.
     """
-    texts = documents.filter(F.col("text").isNotNull())
-    lines = F.regexp_replace("text", r"\r(\n|\z)", "$1")
-    tokens = texts.select("doc_id", F.explode(F.split(lines, r"[ \n]")).alias("word")).filter(F.col("word") != "")
-    counts = tokens.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    texts = documents.filter(F.col("text").isNotNull()).select("doc_id", "text")
+    counts = _words_of_documents(texts)
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
     total = texts.agg(F.count(F.lit(1))).scalar()
-    frequent = spread.filter(F.col("documents") >= FREQUENT_SHARE * total).withColumnRenamed("documents", "_known")
-    # what is known already gets a key of its own, which no word equals, so that the second join deals it out evenly
-    key = F.when(F.col("_known").isNull(), F.col("word")).otherwise(F.concat(F.lit("\n"), F.col("doc_id")))
-    keyed = counts.join(F.broadcast(frequent), "word", "left").withColumn("_key", key)
-    found = keyed.join(spread.withColumnRenamed("word", "_key"), "_key", "left").withColumn("documents", F.coalesce("_known", "documents"))
+    frequent = F.col("documents") >= FREQUENT_SHARE * total
+    known = F.broadcast(spread.filter(frequent))
+    found = counts.join(known, "word").unionByName(counts.join(known, "word", "left_anti").join(spread.filter(~frequent), "word"))
     return found.select("doc_id", "word", "n", "documents", (F.col("n") * F.ln(total / F.col("documents"))).alias("weight"))

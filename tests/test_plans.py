@@ -9,7 +9,7 @@ import re
 import pytest
 
 from loglens import jobs
-from loglens.plans import pagerank
+from loglens.plans import pagerank, words
 from tests.conftest import tables_dir
 
 
@@ -84,3 +84,13 @@ def test_page_rank_fails_without_convergence(spark):
     )
     with pytest.raises(RuntimeError, match="still change"):
         pagerank.page_rank(actions, relative_error=1e-12, steps_per_table=1, max_tables=1)
+
+
+def test_word_weights_shuffle_texts_and_not_their_words(spark):
+    rows = [(1, "b a b\na"), (1, "a\r\n c"), (2, "a"), (3, None), (4, " "), (None, "a")]
+    weights = words.document_word_weights(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {(r.doc_id, r.word): (r.n, r.documents) for r in weights.collect()}
+    assert found == {(1, "a"): (3, 3), (1, "b"): (2, 1), (1, "c"): (1, 1), (2, "a"): (1, 3), (None, "a"): (1, 3)}
+    shown = plan(weights)
+    assert "hashpartitioning(doc_id" in shown
+    assert not re.search(r"hashpartitioning\(doc_id#\w+, word", shown)
