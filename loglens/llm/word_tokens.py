@@ -10,12 +10,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 
 from loglens.llm.worker import kept
 
 RECENT_CHUNKS = 400_000
+TEXTS_AT_ONCE = 100
 BEYOND_LATIN = re.compile("[^\x00-\xff]")
 #: Chunks of one Latin word, then punctuation: the tokenizer splits them between the two only.
 PLAIN = re.compile(r"([A-Za-zß-öø-ÿÀ-ÖØ-Þ]*)([!-&(-/:-@\[-`{-~]*)")
@@ -81,6 +83,14 @@ class WordTokenizer:
 
     def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each whole text; a null text is empty."""
+        texts = iter(texts)
+        encoded: list[bytes] = []
+        # the chunks of a few texts at a time take little memory
+        while some := list(islice(texts, TEXTS_AT_ONCE)):
+            encoded += self._encode(some)
+        return encoded
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self._known) > RECENT_CHUNKS:
             self._known, self._older = {"": b""}, self._known
         known = self._known

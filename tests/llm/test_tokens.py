@@ -3,6 +3,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyarrow import orc
 
 from loglens.llm import byte_tokens, packing, token_files
-from loglens.llm.word_tokens import tokenizer_file
+from loglens.llm.word_tokens import WordTokenizer, tokenizer_file
 
 
 def as_bytes(ids) -> bytes:
@@ -137,3 +138,17 @@ def test_token_files_of_no_documents(spark, no_documents, tmp_path):
     path = str(tmp_path / "none")
     token_files.write_token_files(no_documents, path, tokenizer_file())
     assert token_files.token_positions(spark, path).count() == 0
+
+
+def test_many_texts_are_split_a_few_at_a_time(word_library):
+    text = " ".join(f"word{i}" for i in range(300))
+    words = WordTokenizer(tokenizer_file())
+    assert words.encode_all([text, None]) == [as_bytes(word_library(text)), b""]
+    tracemalloc.start()
+    try:
+        found = words.encode_all([text] * 3000)
+        size, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 3000 and set(found) == {as_bytes(word_library(text))}
+    assert peak - size < 20_000_000
