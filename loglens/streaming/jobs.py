stream_page_conversion: shuffle a batch's lines once per use

Symptom: Each batch shuffled its own lines up to eight times to find the earlier lines beside them and to count page steps.
Evidence: 1.4 million lines lead to 682 MB of shuffle written, 60 exchanges and 2249 JVM CPU seconds per input GB. Spark does not share an exchange above a cached table, nor one above dropDuplicates, so each use repeated it.
Fix: The stored lines of a batch are read without a cache, one row per line id is kept by an aggregate whose exchange can be shared, and the steps before and after a batch are counted in one pass. The touched days are noted while the lines are written.
Effect: at 1 GB of input CPU 1438 -> 938 s, shuffle 8.30 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 11.15 -> 1.30 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 279 -> 302 MB; at 6 GB of input CPU 5130 -> 4325 s, shuffle 49.01 -> 25.05 GB, spill 0.70 -> 0.00 GB, read 66.99 -> 7.94 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 705 -> 805 MB; with hot keys, at 1 GB of input CPU 1751 -> 1042 s, shuffle 8.74 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 1.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 279 -> 302 MB.

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -263,6 +263,12 @@ def _with_level(actions: DataFrame) -> DataFrame:
     return ends.unionByName(marked.filter("not _end").withColumn("_level", F.lit(0))).drop("_end")
 
 
+def _one_per_id(actions: DataFrame) -> DataFrame:
+    """One row of each ``line_id``. Unlike ``dropDuplicates``, this lets a plan shuffle rows once that it needs in several places."""
+    others = [c for c in actions.columns if c != "line_id"]
+    return actions.groupBy("line_id").agg(F.min(F.struct(*others)).alias("row")).select("line_id", "row.*")
+
+
 def page_conversion(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Funnel conversion kept exact while sessions span batches and lines arrive late.
 
@@ -271,8 +277,9 @@ def page_conversion(lines: DataFrame, out_root: str, checkpoint: str, trigger: d
     minute of that day or of another day. So a batch reads back the touched
     minutes and such first and last lines; the stored lines are partitioned by
     this level and by day. Steps between lines that are apart in truth occur
-    both before and after, and cancel out. The result is the sum of all
-    deltas, see :func:`conversion_result`.
+    both before and after, and cancel out. Both are counted in one pass, in
+    which each session occurs with the sign -1 as it was and 1 as it is now. The
+    result is the sum of all deltas, see :func:`conversion_result`.
     """
     columns = ["session_id", "action_time", "line_id", "page_id"]
     columns_ddl = "session_id string, action_time string, line_id bigint, page_id bigint"
@@ -281,22 +288,21 @@ def page_conversion(lines: DataFrame, out_root: str, checkpoint: str, trigger: d
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark, path = batch.sparkSession, f"{out_root}/lines"
-        placed = _with_level(parse_actions(batch).select(*columns)).withColumn("_day", day)
-        append_batch(placed.hint("rebalance", "_level", "_day"), batch_id, path, "_level", "_day")
+        placed, seen = _with_level(parse_actions(batch).select(*columns)).withColumn("_day", day), Observation()
+        placed = placed.observe(seen, F.collect_set("_day").alias("days")).hint("rebalance", "_level", "_day")
+        append_batch(placed, batch_id, path, "_level", "_day")
         table = spark.read.schema(f"{columns_ddl}, _level int, _day int, batch bigint").parquet(path)
-        new = table.filter(F.col("batch") == batch_id).dropDuplicates(["line_id"]).persist()
-        days = [r[0] for r in new.select("_day").distinct().collect()]
-        earlier, touched = table.filter(F.col("batch") < batch_id), F.col("_day").isin(days)
+        new = _one_per_id(table.filter(F.col("batch") == batch_id).select(*columns))
+        earlier, touched = table.filter(F.col("batch") < batch_id), F.col("_day").isin(seen.get["days"])
         ends = earlier.filter((F.col("_level") == 2) | ((F.col("_level") == 1) & touched))
         inner = earlier.filter((F.col("_level") == 0) & touched).select(*columns, minute)
         old = ends.join(new.select("session_id").distinct(), "session_id", "left_semi").select(*columns).unionByName(
             inner.join(new.select("session_id", minute).distinct(), ["session_id", "_minute"], "left_semi").select(*columns)
-        ).dropDuplicates(["line_id"])
-        before = page_pair_counts(page_successors(old)).withColumn("n", -F.col("n"))
-        after = page_pair_counts(page_successors(old.unionByName(new.select(*columns))))
-        delta = before.unionByName(after).groupBy("page_id", "next_page_id").agg(F.sum("n").alias("n"))
+        )
+        signed = _one_per_id(old).withColumn("sign", F.explode(F.array(F.lit(-1), F.lit(1)))).unionByName(new.withColumn("sign", F.lit(1)))
+        steps = page_successors(signed.withColumn("session_id", F.struct("session_id", "sign")), keep=["sign"])
+        delta = page_pair_counts(steps, ["sign"]).groupBy("page_id", "next_page_id").agg(F.sum(F.col("sign") * F.col("n")).alias("n"))
         append_batch(delta.filter(F.col("n") != 0), batch_id, f"{out_root}/pairs")
-        new.unpersist()
 
     return each_batch(lines, handle, checkpoint, "append", trigger)
 

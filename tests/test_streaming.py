@@ -144,6 +144,56 @@ def test_late_lines_in_a_long_session(spark):
     assert rows(jobs.conversion_result(spark, f"{root}/out")) == rows(expected)
 
 
+def _visits(pages, session="s"):
+    return [f"2025-03-01_1_{session}_{page}_2025-03-01 10:{minute:02d}:00_null_7_70_null_null_null_null_3" for minute, page in enumerate(pages)]
+
+
+def test_conversion_counts_repeated_ids_and_repeated_batches_once(spark, monkeypatch):
+    """Made-up lines; one comes twice with the same id, and the second batch is stopped between its two tables."""
+    root = tempfile.mkdtemp(prefix="stream-twice-")
+    landing, append = os.path.join(root, "landing"), jobs.append_batch
+
+    def run():
+        jobs.page_conversion(jobs.line_stream(spark, landing), f"{root}/out", f"{root}/ck", trigger=ONCE).awaitTermination()
+
+    def stopped(rows_, batch_id, path, *partitions):
+        if path.endswith("pairs"):
+            raise RuntimeError("stopped")
+        append(rows_, batch_id, path, *partitions)
+
+    first, second = _visits([1, 2, 1, 2, 3]), [*_visits([4, 1, 2, 3]), "", "broken"]
+    _arrive(spark, landing, "a", 1, first)
+    _arrive(spark, landing, "a-again", 2, first[1:2])
+    run()
+    _arrive(spark, landing, "b", 100, second)
+    monkeypatch.setattr(jobs, "append_batch", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    monkeypatch.setattr(jobs, "append_batch", append)
+    run()
+    everything = [(start + i, "f", v) for start, values in ((1, first), (100, second)) for i, v in enumerate(values)]
+    expected = funnel.page_conversion(parse_actions(spark.createDataFrame(everything, jobs.LINE_SCHEMA)))
+    assert rows(jobs.conversion_result(spark, f"{root}/out")) == rows(expected)
+
+
+def test_conversion_reads_stored_lines_once_per_batch(spark, monkeypatch):
+    """A batch's own lines, the ends of earlier ones and the lines between these are each read in one place of the plan."""
+    root = tempfile.mkdtemp(prefix="stream-plan-")
+    landing, append, plans = os.path.join(root, "landing"), jobs.append_batch, []
+
+    def watched(rows_, batch_id, path, *partitions):
+        if path.endswith("pairs"):
+            rows_.collect()
+            plans.append(rows_._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        append(rows_, batch_id, path, *partitions)
+
+    monkeypatch.setattr(jobs, "append_batch", watched)
+    for i in range(2):
+        _arrive(spark, landing, f"b{i}", 100 * i, _visits([1, 2, 3], "s") + _visits([1, 1, 1, 2], "t") * 3)
+        jobs.page_conversion(jobs.line_stream(spark, landing), f"{root}/out", f"{root}/ck", trigger=ONCE).awaitTermination()
+    assert plans[1].count("FileScan") <= 3 and "InMemoryTableScan" not in plans[1]
+
+
 def test_results_over_several_batches(spark):
     root = tempfile.mkdtemp(prefix="stream-many-")
     landing = os.path.join(root, "landing")
