@@ -22,6 +22,17 @@ def _relative(uri: Column, base: str) -> Column:
     return F.substr(F.regexp_replace(plain, r"^[^:/]+:(//[^/]*)?", ""), F.lit(len(base.rstrip("/")) + 2))
 
 
+def _last_id_before(table: DataFrame | None, batch_id: int) -> int:
+    """The largest id of earlier batches, or -1. The batch before has it, unless that one had no lines."""
+    if table is None:
+        return -1
+    for batches in (F.col("batch") == batch_id - 1, F.col("batch") < batch_id):
+        last = table.filter(batches).agg(F.max("line_id")).first()[0]
+        if last is not None:
+            return last
+    return -1
+
+
 def land_new_files(spark: SparkSession, folder: str, root: str) -> None:
     """Append the lines of files in ``folder`` that no earlier run landed.
 
@@ -36,15 +47,14 @@ def land_new_files(spark: SparkSession, folder: str, root: str) -> None:
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        table = stored(batch.sparkSession, f"{root}/{LINES}")
-        last = table.filter(F.col("batch") < batch_id).agg(F.max("line_id")).first()[0] if table is not None else None
+        last = _last_id_before(stored(batch.sparkSession, f"{root}/{LINES}"), batch_id)
         raw = batch.withColumn("at", F.monotonically_increasing_id())
         blocks = raw.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
         earlier = F.sum("n").over(Window.orderBy("file_name", "block")) - F.col("n")
         blocks = blocks.withColumn("before", earlier).withColumn("file_start", F.min("before").over(Window.partitionBy("file_name")))
         place = F.col("before") + F.col("at") - F.col("first")
         lines = raw.join(blocks, ["file_name", "block"]).select(
-            "file_name", (place - F.col("file_start")).alias("line_number"), (place + F.lit(-1 if last is None else last) + 1).alias("line_id"), "value"
+            "file_name", (place - F.col("file_start")).alias("line_number"), (place + F.lit(last) + 1).alias("line_id"), "value"
         )
         append_batch(lines, batch_id, f"{root}/{LINES}")
 

@@ -45,6 +45,26 @@ def test_files_are_landed_once_in_order(spark, tmp_path):
     assert second.pop("dt=0/late.log")[0][1] > max(ids) and second == first
 
 
+def test_ids_go_on_from_the_last_run_with_lines(spark, tmp_path, monkeypatch):
+    """The third run brings only an empty file. The last id is sought in the run before; older lines are not read if it has any."""
+    root, folder, plans, frame = new_state_dir(spark, "test-landing"), tmp_path / "logs", [], type(spark.range(1))
+    folder.mkdir()
+    first = frame.first
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return first(df)
+
+    monkeypatch.setattr(frame, "first", watched)
+    for name, text in (("d", "one\ntwo\n"), ("c", "same\nsame\n"), ("b", ""), ("a", "\nlast")):
+        plans.clear()
+        (folder / name).write_text(text)
+        land_new_files(spark, str(folder), root)
+        if name == "c":
+            assert len(plans) == 1 and "EqualTo(batch,0)" in plans[0]
+    assert landed(spark, root) == {"d": [(0, 0, "one"), (1, 1, "two")], "c": [(0, 2, "same"), (1, 3, "same")], "a": [(0, 4, ""), (1, 5, "last")]}
+
+
 def visit(day: int, user: int, session: str, order: str = "null", pay: str = "null") -> str:
     return f"2024-01-0{day}_{user}_{session}_1_2024-01-0{day} 10:00:00_null_7_70_{order}_{order}_{pay}_{pay}_3"
 
